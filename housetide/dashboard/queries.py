@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from housetide.dashboard import selections, summaries, trends
-from housetide.plans.queries import price_report_rows
+from housetide.plans.layers import price_report_rows
 from housetide.sources.inputs import Inputs
 from housetide.sources.scratch import materialize
 

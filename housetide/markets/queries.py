@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from housetide.markets import affordability, health, indexes, rollups, similarity, sketches
-from housetide.plans.queries import cleaned_rows, price_report_rows
+from housetide.plans.layers import cleaned_rows, price_report_rows
 from housetide.series.weekly import weekly_prices
 from housetide.sources.inputs import Inputs
 from housetide.sources.scratch import run_folder, write_table

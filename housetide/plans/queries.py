@@ -5,33 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from housetide.plans import marts
-from housetide.plans.cleaning import clean
-from housetide.plans.reports import PEAK_METRICS, PRICE_METRICS, price_report_of_feed
+from housetide.plans.layers import cleaned_rows, lake_star
+from housetide.plans.reports import PEAK_METRICS, PRICE_METRICS
 from housetide.plans.staging import stage
-from housetide.plans.star import Star, fact_table, star_of_feed
-from housetide.schema import METRICS
+from housetide.plans.star import fact_table
 from housetide.sources.inputs import Inputs
 from housetide.sources.warehouse import Warehouse
 
 
-def cleaned_rows(spark: SparkSession, data_dir: str, metrics: Sequence[str] = METRICS) -> DataFrame:
-    """The cleaned lake with the given metrics, as input to further analysis."""
-    inputs = Inputs(spark, data_dir)
-    return clean(inputs.lake(), inputs.states(), metrics)
-
-
-def lake_star(spark: SparkSession, data_dir: str, metrics: Sequence[str] = METRICS) -> Star:
-    """The lake's star schema with the given metrics, as input to further analysis."""
-    inputs = Inputs(spark, data_dir)
-    return star_of_feed(inputs.lake(), inputs.states(), metrics)
-
-
-def price_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly price report, neither sorted nor stored, as input to further analysis."""
-    inputs = Inputs(spark, data_dir)
-    return price_report_of_feed(inputs.lake(), inputs.states())
-
-
 def staged_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake under standard names and exact types, exposed as a view."""
     return marts.as_view(marts.STAGED_VIEW, stage(Inputs(spark, data_dir).lake()))

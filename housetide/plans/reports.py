@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from housetide.functions.numbers import exact_mean, percent
-from housetide.plans.star import Star, labelled_facts, star_of_feed
+from housetide.plans.star import Star, labelled_facts
 from housetide.schema import CLEANED_TYPES, METRO, ONE_WEEK, ddl
 
 REPORT_KEY = ("period_begin", "period_end", "state_name", "region_type", "region_name", "duration")
@@ -82,8 +82,3 @@ def price_report(star: Star) -> DataFrame:
             *(means[measure].cast("double").alias(measure) for measure in MEASURES),
         )
     )
-
-
-def price_report_of_feed(feed: DataFrame, states: DataFrame) -> DataFrame:
-    """The weekly price report straight from feed rows, without storing a fact table."""
-    return price_report(star_of_feed(feed, states, PRICE_METRICS))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from housetide.functions import names
 from housetide.functions.numbers import percent
 from housetide.plans import cleaning, marts, reports, star
-from housetide.plans.queries import cleaned_rows, lake_star, price_report_rows
+from housetide.plans.layers import cleaned_rows, lake_star, price_report_rows
 from housetide.plans.staging import stage, with_standard_names
 from housetide.schema import COUNT_METRICS, DECIMAL_METRICS, LAKE_KEY, ONE_WEEK
 from housetide.sources.inputs import Inputs

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from housetide.operators.relations import stack
-from housetide.plans.queries import cleaned_rows
+from housetide.plans.layers import cleaned_rows
 from housetide.plans.star import Star, assemble_star, fact_table
 from housetide.quality import audit, constraints, continuity, lines, reconciliation, values
 from housetide.schema import LAKE_KEY
