@@ -59,12 +59,11 @@ def nine_places(column: str) -> Column:
     return F.expr(f"IF({already_short}, {column}, double(CAST({column} AS {EXACT})))")
 
 
-def exact_mean(column: str) -> Column:
-    """Mean of an exact column, rounded once to nine places with halves away from zero.
+def exact_mean(total: str, count: str) -> Column:
+    """An exact total over a count, rounded once to nine places with halves away from zero.
 
     Most report groups hold one row, and those skip the slow decimal division.
     """
-    total, count = f"sum({column})", f"count({column})"
     return F.expr(f"IF({count} > 1, CAST({total} / {count} AS {EXACT}), {total})")
 
 

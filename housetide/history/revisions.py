@@ -3,7 +3,7 @@
 Rows with an incomplete key cannot be followed over time and are ignored throughout.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from housetide.functions.keys import all_present
@@ -84,12 +84,11 @@ def figure_versions(deliveries: DataFrame) -> DataFrame:
 
 
 def _comparisons(deliveries: DataFrame) -> DataFrame:
-    """Each pair of successive deliveries, once for either side. The window has a row per week."""
-    previous = F.lag("delivered_at").over(Window.orderBy("delivered_at"))
+    """Each pair of successive delivery times, of which there is one a week, once for either side."""
     return materialize(
-        deliveries.select("delivered_at")
-        .distinct()
-        .withColumn("previous_at", previous)
-        .where("previous_at IS NOT NULL")
+        deliveries.selectExpr("sort_array(collect_set(delivered_at)) AS times")
+        .selectExpr("times", "posexplode(times) AS (position, delivered_at)")
+        .where("position > 0")
+        .selectExpr("delivered_at", "get(times, position - 1) AS previous_at")
         .withColumn("side_at", F.explode(F.array("previous_at", "delivered_at")))
     )

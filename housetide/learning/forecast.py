@@ -15,14 +15,17 @@ from housetide.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+_ANGLE_NOW = yearly_angle("week_no")
+_ANGLE_THEN = yearly_angle("week_no + ahead")
+
 # What may explain how far the log price ``ahead`` weeks on lies from the current level.
 _FEATURES = {
     "latest_move": "log_price - level",
     "quarter_move": "level - quarter_level",
     "drift": "(level - year_level) * ahead / 26",
     "years_ahead": "ahead / 52",
-    "season_sine": f"(sin({yearly_angle('week_no + ahead')}) - sin({yearly_angle('week_no')})) / 8",
-    "season_cosine": f"(cos({yearly_angle('week_no + ahead')}) - cos({yearly_angle('week_no')})) / 8",
+    "season_sine": f"(sin({_ANGLE_THEN}) - sin({_ANGLE_NOW})) / 8",
+    "season_cosine": f"(cos({_ANGLE_THEN}) - cos({_ANGLE_NOW})) / 8",
 }
 # Moves in log price beyond this are taken for errors in the feed.
 _LARGEST_MOVE = 0.25
@@ -55,7 +58,7 @@ def forecast_prices(
         }
     )
     learner = LinearRegression(solver="normal", regParam=1e-3)
-    move = learn_score(learner, with_features(examples, _FEATURES, _LARGEST_MOVE), list(_FEATURES))
+    move = learn_score(learner, with_features(examples, _FEATURES, _LARGEST_MOVE), _FEATURES)
 
     target_week = F.date_add(F.lit(cutoff), 7 * F.col("horizon"))
     origins = (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from housetide.functions.keys import all_present
 from housetide.functions.numbers import clamp, is_positive, positive
 from housetide.learning.linear import learn_score, with_features
+from housetide.operators.joins import join_on
 
 log = logging.getLogger(__name__)
 
@@ -27,11 +28,14 @@ _HINTS = {
 _FEATURES = _HINTS | {f"lacks_{name}": f"{hint} IS NULL" for name, hint in _HINTS.items()}
 # A gap between the two log prices beyond this is taken for an error in the feed.
 _LARGEST_GAP = 0.5
+# A region's own offset is shrunk as if it had this many more rows that need none.
+_PRIOR_ROWS = 10
 
 
 def estimate_prices(feed: DataFrame, held_out_days: int = 3) -> DataFrame:
     """Estimate each missing sale price as a learned factor of the asking price.
 
+    One regression serves all regions, and each region adds the offset by which it usually misses.
     Priced rows that begin in the first ``held_out_days`` of a month are kept out of training and
     estimated too, with their ``actual_price``, to show how good the estimates are.
     """
@@ -42,12 +46,14 @@ def estimate_prices(feed: DataFrame, held_out_days: int = 3) -> DataFrame:
 
     teaches = all_present("actual_price") & (F.dayofmonth("period_begin") > held_out_days)
     known_gap = clamp(F.expr("ln(actual_price) - ln(median_new_listing_price)"), _LARGEST_GAP)
-    gap = learn_score(
-        LinearRegression(solver="normal", regParam=1e-4),
-        rows.where(teaches).withColumn("label", known_gap),
-        list(_FEATURES),
+    examples = rows.where(teaches).withColumn("label", known_gap)
+    usual_gap = learn_score(LinearRegression(solver="normal", regParam=1e-4), examples, _FEATURES)
+    offsets = examples.groupBy("region_id").agg(
+        (F.sum(F.col("label") - usual_gap) / (F.count("*") + _PRIOR_ROWS)).alias("offset")
     )
-    return rows.where(~teaches).select(
+
+    gap = usual_gap + F.coalesce("offset", F.lit(0.0))
+    return join_on(rows.where(~teaches), offsets, ["region_id"], "left").select(
         "period_begin",
         "period_end",
         "region_id",

@@ -1,6 +1,6 @@
 """Linear models that are trained with MLlib and applied as plain column arithmetic."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -21,12 +21,13 @@ def with_features(rows: DataFrame, features: Mapping[str, str], limit: float) ->
 
 
 def learn_score(
-    learner: LinearRegression | LogisticRegression, examples: DataFrame, features: Sequence[str]
+    learner: LinearRegression | LogisticRegression, examples: DataFrame, features: Collection[str]
 ) -> Column:
     """Fit to the examples' ``label`` and return the linear score; 0 if there are no examples."""
     if examples.isEmpty():
         return F.lit(0.0)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     model = learner.fit(assembler.transform(examples).select("features", "label"))
-    terms = (F.col(name) * weight for name, weight in zip(features, model.coefficients.toArray().tolist()))
+    weights = model.coefficients.toArray().tolist()
+    terms = (F.col(name) * weight for name, weight in zip(features, weights))
     return sum(terms, F.lit(model.intercept))

@@ -39,6 +39,6 @@ def price_fall_risk(spark: SparkSession, data_dir: str, split: date = date(2025,
 
 def impute_sale_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates for missing sale prices, and for held-out ones that prove them."""
-    estimates = imputation.estimate_prices(Inputs(spark, data_dir).lake())
+    estimates = materialize(imputation.estimate_prices(Inputs(spark, data_dir).lake()))
     imputation.report_errors(estimates)
     return estimates

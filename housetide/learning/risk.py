@@ -39,7 +39,7 @@ def fall_probabilities(feed: DataFrame, split: date, weeks_ahead: int = 12) -> D
     log_odds = learn_score(
         LogisticRegression(regParam=1e-3, tol=1e-4),
         training.withColumn("label", F.col("fell").cast("double")),
-        list(_FEATURES),
+        _FEATURES,
     )
     return examples.where(F.col("week_start") >= split).select(
         "region_id",

@@ -3,7 +3,9 @@
 Periods are the publisher's rolling windows of one, four or twelve weeks, not calendar periods.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from housetide.functions.numbers import exact_mean, percent
@@ -13,12 +15,8 @@ from housetide.schema import CLEANED_TYPES, METRO, ONE_WEEK, ddl
 REPORT_KEY = ("period_begin", "period_end", "state_name", "region_type", "region_name", "duration")
 
 # The fact columns that each kind of report reads.
-PEAK_METRICS = (
-    "median_sale_price",
-    "adj_avg_homes_sold",
-    "active_listings",
-    "pct_active_listings_with_price_drops",
-)
+_PRICE_DROPS = "pct_active_listings_with_price_drops"
+PEAK_METRICS = ("median_sale_price", "adj_avg_homes_sold", "active_listings", _PRICE_DROPS)
 PRICE_METRICS = (*PEAK_METRICS, "median_sale_ppsf", "median_days_on_market")
 
 # The measures of the weekly price report.
@@ -45,17 +43,12 @@ def metro_facts(star: Star, duration: str) -> DataFrame:
 
 def peak_report(star: Star, duration: str) -> DataFrame:
     """Each metro's highest price, sales, listings and price-drop percentage per window."""
-    return (
-        metro_facts(star, duration)
-        .groupBy(*REPORT_KEY)
-        .agg(
-            F.max("median_sale_price").alias("max_median_sale_price"),
-            F.max("adj_avg_homes_sold").alias("max_avg_homes_sold"),
-            F.max("active_listings").alias("max_active_listings"),
-            percent(F.max("pct_active_listings_with_price_drops")).alias(
-                "max_active_listings_with_price_drops"
-            ),
-        )
+    peaks = [f"max({metric}) AS {metric}" for metric in PEAK_METRICS]
+    return _report_groups(star, duration, peaks).agg(
+        F.max("median_sale_price").alias("max_median_sale_price"),
+        F.max("adj_avg_homes_sold").alias("max_avg_homes_sold"),
+        F.max("active_listings").alias("max_active_listings"),
+        percent(F.max(_PRICE_DROPS)).alias("max_active_listings_with_price_drops"),
     )
 
 
@@ -64,21 +57,39 @@ def price_report(star: Star) -> DataFrame:
 
     ``count_regions`` counts the facts behind a row, not distinct regions.
     """
+
+    def mean(metric: str) -> Column:
+        return exact_mean(f"sum({metric})", f"sum({metric}_count)")
+
+    totals = [f"sum({metric}) AS {metric}" for metric in PRICE_METRICS]
+    counts = [f"count({metric}) AS {metric}_count" for metric in PRICE_METRICS]
     means = {
-        "avg_median_sale_price": exact_mean("median_sale_price"),
-        "avg_median_sale_ppsf": exact_mean("median_sale_ppsf"),
-        "avg_active_listings": F.avg("active_listings"),
-        "avg_active_listings_with_price_drops": percent(
-            exact_mean("pct_active_listings_with_price_drops")
-        ),
-        "avg_median_days_on_market": exact_mean("median_days_on_market"),
-        "avg_homes_sold": exact_mean("adj_avg_homes_sold"),
+        "avg_median_sale_price": mean("median_sale_price"),
+        "avg_median_sale_ppsf": mean("median_sale_ppsf"),
+        "avg_active_listings": F.expr("sum(active_listings) / sum(active_listings_count)"),
+        "avg_active_listings_with_price_drops": percent(mean(_PRICE_DROPS)),
+        "avg_median_days_on_market": mean("median_days_on_market"),
+        "avg_homes_sold": mean("adj_avg_homes_sold"),
     }
+    return _report_groups(star, ONE_WEEK, ["count(*) AS facts", *totals, *counts]).agg(
+        F.sum("facts").alias("count_regions"),
+        *(means[measure].cast("double").alias(measure) for measure in MEASURES),
+    )
+
+
+def _report_groups(star: Star, duration: str, partials: Sequence[str]) -> GroupedData:
+    """``metro_facts`` grouped by the report key, with ``partials`` per region in place of facts.
+
+    A metro may be filed as thousands of sub-markets under one id. Aggregating first leaves it one
+    row per period, so the join that names it has no hot key and multiplies few rows.
+    """
+    metro_types = star.region_types.where(F.col("region_type") == METRO)
     return (
-        metro_facts(star, ONE_WEEK)
+        star.fact.where(F.col("duration") == duration)
+        .join(metro_types, "region_type_id")
+        .groupBy("period_begin", "period_end", "duration", "region_type", "state_code", "region_id")
+        .agg(*map(F.expr, partials))
+        .join(star.regions, "region_id", "left")
+        .join(star.states, "state_code", "left")
         .groupBy(*REPORT_KEY)
-        .agg(
-            F.count("*").alias("count_regions"),
-            *(means[measure].cast("double").alias(measure) for measure in MEASURES),
-        )
     )

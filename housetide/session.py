@@ -26,9 +26,9 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def tune(spark: SparkSession) -> SparkSession:
     """Apply settings that change speed but never results, where the user has not set them."""
     settings = {
-        # Fused code for 40-column rows outgrows the 8000 bytes that the JVM compiles to machine
-        # code. With this limit Spark splits such stages instead, and they run 2 to 4 times faster.
-        "spark.sql.codegen.hugeMethodLimit": 8000,
+        # Fused code for 40-column rows makes methods that the JVM compiles late or never. With
+        # this limit Spark splits such stages into small methods, which run 2 to 4 times faster.
+        "spark.sql.codegen.hugeMethodLimit": 3000,
         # List the folders of a partitioned table with one task per core, not one per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
             spark.sparkContext.defaultParallelism

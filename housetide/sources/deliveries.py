@@ -17,9 +17,11 @@ def latest_delivery(deliveries: DataFrame) -> DataFrame:
 
 def write_deliveries(deliveries: DataFrame, location: str) -> None:
     """Write each delivery to its own folder, replacing only an earlier copy of the same one."""
-    stamp = F.regexp_replace(F.col("delivered_at").cast("string"), "[^0-9]", "")
-    writer = deliveries.withColumn(_FOLDER, stamp).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(location, mode="overwrite", partitionBy=_FOLDER)
+    (
+        deliveries.withColumn(_FOLDER, F.col("delivered_at"))
+        .write.option("partitionOverwriteMode", "dynamic")
+        .parquet(location, mode="overwrite", partitionBy=_FOLDER)
+    )
 
 
 def delivery_folders(spark: SparkSession, location: str) -> list[Entry]:

@@ -1,5 +1,6 @@
 """Working folders on the storage that the whole cluster shares."""
 
+import logging
 import tempfile
 from functools import cache
 from uuid import uuid4
@@ -8,12 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from housetide.sources.storage import Storage
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A location below the shared folder that no other run uses."""
-    return f"{_shared_folder(spark).rstrip('/')}/housetide/{purpose}-{uuid4().hex}"
+    location = f"{_shared_folder(spark).rstrip('/')}/housetide/{purpose}-{uuid4().hex}"
+    log.info("Using %s", location)
+    return location
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -2,10 +2,12 @@
 
 import math
 
-ROWS_PER_FILE = 2_000_000
+BYTES_PER_FILE = 100_000_000
+# A feed row takes about 50 bytes once it is compressed.
+ROWS_PER_FILE = BYTES_PER_FILE // 50
 MIN_FILES = 8
 
 
 def files_for(row_count: int) -> int:
-    """Files of about 100 MB each, but enough of them to write a small load in parallel."""
+    """Files of the usual size, but enough of them to write a small load in parallel."""
     return max(MIN_FILES, math.ceil(row_count / ROWS_PER_FILE))

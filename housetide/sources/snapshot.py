@@ -14,6 +14,8 @@ log = logging.getLogger(__name__)
 _CELL_SCHEMA = ddl(dict.fromkeys(FEED_COLUMNS, "string"))
 _HEADER_PATTERN = "(?i)^" + "\t".join(f'({name}|"{name}")' for name in FEED_COLUMNS) + r"\z"
 _NO_HEADER = "NO_HEADER"
+# With spare tasks, two large files seldom hash to the same one.
+_TASKS_PER_CORE = 4
 
 
 def is_feed_header(line: str) -> Column:
@@ -69,6 +71,7 @@ def land_snapshot(lines: DataFrame, location: str) -> None:
     A file whose first line is absent or blank gets a stand-in, so that its first row is not
     taken for the header.
     """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
     is_first = F.col("line_no") == 1
     headers = (
         lines.select("file_name")
@@ -79,10 +82,11 @@ def land_snapshot(lines: DataFrame, location: str) -> None:
     (
         lines.where(~is_first)
         .unionByName(headers, allowMissingColumns=True)
-        .repartition("file_name")
+        .repartition(_TASKS_PER_CORE * cores, "file_name")
         .sortWithinPartitions("file_name", F.asc_nulls_first("line_no"))
         .select("file_name", "line_text")
         .write.option("maxRecordsPerFile", 0)
+        .option("zlib.compress.level", "BEST_SPEED")
         .partitionBy("file_name")
         .text(location, compression="gzip")
     )

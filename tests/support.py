@@ -1,9 +1,14 @@
 """Building small inputs and comparing results."""
 
+import gzip
+import io
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from housetide.definitions import definition
 from housetide.schema import FEED_TYPES, WEEKS_IN_DURATION
+from housetide.sources.lake import Lake
 
 TABLES = ("market_lake", "market_deliveries", "snapshot_lines", "state_lookup", "dashboard_filters")
 
@@ -53,6 +59,11 @@ def feed_row(week: int = 0, price: float | None = 300_000.0, **values: object) -
     } | values
 
 
+def delivered(number: int, week: int = 0, price: float | None = 1.0, **values: object) -> dict:
+    """A ``feed_row`` that came with the given weekly delivery."""
+    return feed_row(week, price, delivered_at=delivery_time(number), **values)
+
+
 def feed(spark: SparkSession, rows: Iterable[Mapping], schema: pa.Schema = FEED) -> DataFrame:
     """Rows as a DataFrame of the feed's columns; those not given are null."""
     spark_types = {arrow_type: name for name, arrow_type in _ARROW_TYPES.items()}
@@ -64,6 +75,57 @@ def deliveries(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     return feed(spark, rows, DELIVERY)
 
 
+def lake_of(spark: SparkSession, folder: Path, rows: Iterable[Mapping]) -> Lake:
+    feed(spark, rows).write.parquet(str(folder / "lake"))
+    return Lake(spark, str(folder / "lake"))
+
+
+def snapshot_line(row: Mapping) -> str:
+    return "\t".join("" if row.get(name) is None else str(row[name]) for name in FEED_TYPES)
+
+
+def write_snapshot(path: Path, rows: Iterable[Mapping]) -> str:
+    lines = ["\t".join(FEED_TYPES).upper(), *map(snapshot_line, rows)]
+    path.write_bytes(gzip.compress("\n".join(lines).encode()))
+    return str(path)
+
+
+class Crash(Exception):
+    """Stands for the sudden end of a process."""
+
+
+def crash_on_call(owner: type, method: str, after: int = 0) -> AbstractContextManager:
+    """Let a method work ``after`` times, and then raise ``Crash`` in its place."""
+    original, calls = getattr(owner, method), count()
+
+    def failing(*arguments: object, **options: object) -> object:
+        if next(calls) >= after:
+            raise Crash
+        return original(*arguments, **options)
+
+    return patch.object(owner, method, failing)
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    earlier = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run a query and return the plan that adaptive execution settled on."""
+    rows.toArrow()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns as sorted tuples, nulls first."""
     return sorted(map(tuple, rows.select(*columns or "*").collect()), key=_sort_key)
