@@ -12,9 +12,11 @@ from housetide.jobs.compaction import compact
 from housetide.jobs.ingest import ingest
 from housetide.jobs.publish import CONSOLIDATED, publish
 from housetide.jobs.refresh import refresh
+from housetide.quality.lines import validate_lines
 from housetide.session import start_session
 from housetide.sources.deliveries import stream_deliveries
 from housetide.sources.lake import Lake
+from housetide.sources.snapshot import read_snapshot
 from housetide.sources.warehouse import DEFAULT_DATABASE, Warehouse
 from housetide.streaming.arrivals import load_arrivals
 
@@ -32,6 +34,8 @@ _OPTIONS = {
     "table": {"default": CONSOLIDATED, "help": "the name of the consolidated table"},
     "states": {"required": True, "help": "the list of states, as a CSV file with a header"},
     "reload-null-keys": {"action": "store_true", "help": "always append rows with a null key part"},
+    "quarantine": {"required": True, "help": "a new folder for the faulty lines"},
+    "accepted": {"required": True, "help": "a new folder for the other lines, as typed rows"},
     "data-dir": {"required": True, "help": "the folder of input tables"},
     "output": {"help": "a new folder for the result as Parquet; without it, rows are shown"},
 }
@@ -65,6 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     add("ingest", _ingest, "snapshot", *_LAKE, "reload-null-keys")
     add("publish", _publish, *_LAKE, *_WAREHOUSE, "table")
     add("build", _build, *_WAREHOUSE, "table", "states")
+    add("validate", _validate, "snapshot", "quarantine", "accepted")
     add("arrivals", _arrivals, "landing", "progress", *_LAKE)
     add("compact", _compact, *_LAKE, "target")
     query = add("query", _query, "data-dir", "output")
@@ -94,6 +99,13 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     build(_warehouse(spark, options), options.states, options.table)
 
 
+def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Sort a snapshot's lines into faulty ones and typed rows, and count the faults."""
+    lines = read_snapshot(spark, options.snapshot).lines
+    faults = validate_lines(lines, options.quarantine, options.accepted)
+    faults.groupBy("fault").count().show()
+
+
 def _arrivals(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the new rows of all deliveries that landed since the last call."""
     deliveries = stream_deliveries(spark, options.landing)

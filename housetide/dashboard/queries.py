@@ -19,7 +19,7 @@ def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten leading metros by price, price per square foot, sales, listings and days on market."""
+    """The ten leading metros by price, price per square foot, sales, listings and days listed."""
     return summaries.rank_metros(price_report_rows(spark, data_dir))
 
 

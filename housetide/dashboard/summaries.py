@@ -45,7 +45,9 @@ def summarize_states(report: DataFrame) -> DataFrame:
     )
 
 
-def rank_states(report: DataFrame, measures: Sequence[str] = MEASURES, count: int = 10) -> DataFrame:
+def rank_states(
+    report: DataFrame, measures: Sequence[str] = MEASURES, count: int = 10
+) -> DataFrame:
     """The leading states on each measure; ties go to the lower name."""
     return _leaders(report.where(all_present("state_name")), ["state_name"], measures, count)
 

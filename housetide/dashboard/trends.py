@@ -68,16 +68,14 @@ def listings_against_peers(report: DataFrame) -> DataFrame:
         .rangeBetween(-4, -4)
     )
     prior = F.col("prior_listings")
+    size_band = F.when(prior < MEDIUM_FROM, "small").when(prior < LARGE_FROM, "medium")
     quarters = (
         report.where(all_present(*METRO_KEY, "period_begin") & (F.col("avg_active_listings") > 0))
         .groupBy(*METRO_KEY, period_start("period_begin", "quarter").alias("quarter_start"))
         .agg(F.avg("avg_active_listings").alias("listings"))
         .withColumn("prior_listings", F.max("listings").over(a_year_earlier))
         .where(prior.isNotNull())
-        .withColumn(
-            "size_band",
-            F.when(prior < MEDIUM_FROM, "small").when(prior < LARGE_FROM, "medium").otherwise("large"),
-        )
+        .withColumn("size_band", size_band.otherwise("large"))
     )
     bands = quarters.groupBy("quarter_start", "size_band").agg(
         (F.count("*") - 1).alias("peer_count"),

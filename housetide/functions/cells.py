@@ -13,6 +13,8 @@ _SPELLINGS = {
     "double": "[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?",
     "timestamp_ntz": "[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?",
 }
+# A quote that starts a cell, the cell's text, and a quote that ends it.
+_QUOTED_CELL = r'"(?<![^\t]")([^\t]*)"(?![^\t])'
 
 
 def typed_cell(column: str, data_type: str) -> Column:
@@ -23,13 +25,13 @@ def typed_cell(column: str, data_type: str) -> Column:
     return F.expr(f"IF({well_spelled}, try_cast({column} AS {data_type}), NULL)")
 
 
-def unquoted(cell: Column) -> Column:
-    """A cell without the double quotes that enclose it, if any do."""
-    length = F.length(cell)
-    enclosed = cell.startswith('"') & cell.endswith('"') & (length > 1)
-    return F.when(enclosed, F.substring(cell, 2, length - 2)).otherwise(cell)
+def cells_of(line: str) -> Column:
+    """A line split at every tab, without the double quotes that enclose a cell."""
+    text = F.col(line)
+    unquoted = F.when(text.contains('"'), F.regexp_replace(text, _QUOTED_CELL, "$1"))
+    return F.split(unquoted.otherwise(text), "\t")
 
 
 def is_blank(line: str) -> Column:
     """True for a line that is empty or holds only spaces and tabs."""
-    return F.ltrim(line, F.lit(" \t")) == ""
+    return F.btrim(line, F.lit(" \t")) == ""

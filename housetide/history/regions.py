@@ -32,7 +32,8 @@ def identity_groups(feed: DataFrame) -> DataFrame:
         .selectExpr("region_id", "nullif(region_name, '') AS name")
         .distinct()
     )
-    owners = labels.where(all_present("name")).groupBy("name").agg(F.min("region_id").alias("owner"))
+    named = labels.where(all_present("name"))
+    owners = named.groupBy("name").agg(F.min("region_id").alias("owner"))
     labels = join_on(labels, owners, ["name"], "left")
     roots = connected_components(labels.select("region_id", "owner"))
     regions = (

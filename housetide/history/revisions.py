@@ -84,7 +84,7 @@ def figure_versions(deliveries: DataFrame) -> DataFrame:
 
 
 def _comparisons(deliveries: DataFrame) -> DataFrame:
-    """Each pair of successive delivery times, of which there is one a week, once for either side."""
+    """Each pair of successive delivery times, once for either side. There is one time a week."""
     return materialize(
         deliveries.selectExpr("sort_array(collect_set(delivered_at)) AS times")
         .selectExpr("times", "posexplode(times) AS (position, delivered_at)")

@@ -16,19 +16,21 @@ from housetide.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+Relations = dict[str, DataFrame]
+
 
 def load_states(states_csv: str, warehouse: Warehouse) -> DataFrame:
     """Replace the state lookup table with the content of a CSV file."""
     return warehouse.replace(marts.STATE_LOOKUP, read_states(warehouse.spark, states_csv))
 
 
-def expose_views(feed: DataFrame, states: DataFrame) -> dict[str, DataFrame]:
+def expose_views(feed: DataFrame, states: DataFrame) -> Relations:
     """Make the staged and cleaned layers available to SQL in this session."""
     views = {marts.STAGED_VIEW: stage(feed), marts.CLEANED_VIEW: clean(feed, states)}
     return {name: marts.as_view(name, rows) for name, rows in views.items()}
 
 
-def build(warehouse: Warehouse, states_csv: str, source: str = CONSOLIDATED) -> dict[str, DataFrame]:
+def build(warehouse: Warehouse, states_csv: str, source: str = CONSOLIDATED) -> Relations:
     """Rebuild every model from the ``source`` table and return them by name.
 
     Models of one layer are written side by side. A failure raises before the next layer starts,
@@ -48,20 +50,23 @@ def build(warehouse: Warehouse, states_csv: str, source: str = CONSOLIDATED) ->
     )
     built |= first_layer["dimensions"] | {marts.FACT: first_layer["fact"]}
 
-    star = Star(built[marts.FACT], built["dim_region"], built["dim_region_type"], built["dim_state"])
+    star = Star(
+        fact=built[marts.FACT],
+        regions=built["dim_region"],
+        region_types=built["dim_region_type"],
+        states=built["dim_state"],
+    )
     built |= _store(warehouse, {table: derive(star) for table, derive in marts.REPORTS.items()})
     log.info("Built %d models in %s", len(built), warehouse.location)
     return built
 
 
-def _build_dimensions(
-    warehouse: Warehouse, feed: DataFrame, states: DataFrame
-) -> dict[str, DataFrame]:
+def _build_dimensions(warehouse: Warehouse, feed: DataFrame, states: DataFrame) -> Relations:
     members = dimension_members(feed, states)
     return _store(warehouse, {table: derive(members) for table, derive in marts.DIMENSIONS.items()})
 
 
-def _store(warehouse: Warehouse, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def _store(warehouse: Warehouse, tables: Relations) -> Relations:
     writes = {
         table: partial(warehouse.replace, table, marts.in_table_order(table, rows))
         for table, rows in tables.items()

@@ -4,19 +4,16 @@ Ingest only inserts. A revised figure for a known key is ignored, and a new key
 its rows, however old its period.
 """
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from housetide.functions.keys import all_present
 from housetide.operators.joins import without_keys_of
-from housetide.schema import FEED_COLUMNS, LAKE_KEY
-from housetide.session import side_by_side
+from housetide.schema import LAKE_KEY
 from housetide.sources.lake import Append, Lake
-from housetide.sources.sizing import BYTES_PER_FILE, MIN_FILES
-from housetide.sources.snapshot import inspect_snapshot, read_cells, with_types
-from housetide.sources.storage import Storage
+from housetide.sources.sizing import MIN_FILES, files_for
+from housetide.sources.snapshot import feed_rows, read_snapshot, with_columns_parsed
 
 
 class Load(NamedTuple):
@@ -41,26 +38,18 @@ def ingest(snapshot: str, lake: Lake, match_null_keys: bool = True) -> Load:
         return load_snapshot(snapshot, lake, match_null_keys)
 
 
-def load_snapshot(snapshot: str, lake: Lake, match_null_keys: bool = True) -> Load:
-    """``ingest`` for a caller that is already writing to the lake."""
-    actions = {
-        "rows_read": partial(inspect_snapshot, lake.spark, snapshot),
-        "append": partial(lake.append, _rows_to_load(snapshot, lake, match_null_keys)),
-    }
-    return Load(**side_by_side(lake.spark, actions))
+def load_snapshot(location: str, lake: Lake, match_null_keys: bool = True) -> Load:
+    """``ingest`` for a caller that is already writing to the lake.
 
-
-def _rows_to_load(snapshot: str, lake: Lake, match_null_keys: bool) -> DataFrame:
-    """The snapshot's new rows, typed and spread over as many partitions as they need files.
-
-    A gzip file is read by one task, so that task converts only the four key cells. The other 36
-    are converted after the shuffle: on all cores, and for new rows only.
+    A snapshot mostly repeats history, so beyond the key only the cells of new rows are converted.
     """
-    cells = with_types(read_cells(lake.spark, snapshot), LAKE_KEY)
+    snapshot = read_snapshot(lake.spark, location)
+    lines = snapshot.data_lines()
     if not lake.is_empty():
         lake.check_columns()
-        cells = new_rows(cells, lake.read(), match_null_keys)
+        keyed = with_columns_parsed(lines, LAKE_KEY)
+        lines = new_rows(keyed, lake.read(), match_null_keys).select("line_text")
     # How much of a large snapshot is new shows only at run time, so Spark sizes those files.
-    is_large = Storage(lake.spark, snapshot).size(snapshot) > MIN_FILES * BYTES_PER_FILE
-    cells = cells.hint("rebalance") if is_large else cells.repartition(MIN_FILES)
-    return with_types(cells, [name for name in FEED_COLUMNS if name not in LAKE_KEY])
+    is_large = files_for(snapshot.row_count) > MIN_FILES
+    lines = lines.hint("rebalance") if is_large else lines.repartition(MIN_FILES)
+    return Load(snapshot.row_count, lake.append(feed_rows(lines)))

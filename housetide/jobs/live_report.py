@@ -95,7 +95,7 @@ class LiveReport:
 
 
 def _affected_rows(turnover: DataFrame, members: DataFrame) -> DataFrame:
-    """The report rows that may change, as a scope: a ``name`` with one ``week`` or ``all_weeks``."""
+    """The report rows that may change, as a scope: a ``name`` in one ``week`` or ``all_weeks``."""
     retyped = _on_one_side(members.where(F.col("region_type") == METRO), ["region_type_id"])
     regions = (
         turnover.where(F.col("duration") == ONE_WEEK)

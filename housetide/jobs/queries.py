@@ -38,7 +38,7 @@ _SMALL_FILES = 26
 
 def scan_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot's gzip files read into the feed's schema, with bad cells as nulls."""
-    return read_snapshot(spark, Inputs(spark, data_dir).snapshot_files())
+    return read_snapshot(spark, Inputs(spark, data_dir).snapshot_files()).rows()
 
 
 def load_seed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +125,8 @@ def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of everything stored after a weekly run that stopped midway and was retried."""
     inputs = Inputs(spark, data_dir)
-    snapshot, lake, states_csv = inputs.snapshot_files(), inputs.growable_lake(), inputs.states_file()
-    warehouse = Warehouse.for_one_run(spark)
+    snapshot, states_csv = inputs.snapshot_files(), inputs.states_file()
+    lake, warehouse = inputs.growable_lake(), Warehouse.for_one_run(spark)
     refresh(snapshot, lake, warehouse, states_csv, stop_after="ingest")
     reopened = Lake(spark, lake.location, lake.archive)
     stored = refresh(snapshot, reopened, warehouse, states_csv)

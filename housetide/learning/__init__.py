@@ -1 +1 @@
-"""Models learned from the feed. Each one that predicts is judged on rows it has not seen."""
+"""Models learned from the feed. Each one that predicts is tested on rows it has not seen."""

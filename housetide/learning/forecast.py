@@ -84,7 +84,7 @@ def forecast_prices(
 def report_errors(forecasts: DataFrame) -> Row:
     """Log and return the mean absolute log error of the model and of assuming no change."""
     errors = forecasts.selectExpr(
-        "count(actual_price) AS judged",
+        "count(actual_price) AS compared",
         "avg(abs(ln(forecast_price / actual_price))) AS model",
         "avg(abs(ln(naive_price / actual_price))) AS no_change",
     ).first()

@@ -67,7 +67,7 @@ def estimate_prices(feed: DataFrame, held_out_days: int = 3) -> DataFrame:
 def report_errors(estimates: DataFrame) -> Row:
     """Log and return the median relative error on held-out rows, beside the asking price's."""
     errors = estimates.selectExpr(
-        "count(actual_price) AS judged",
+        "count(actual_price) AS compared",
         "percentile_approx(abs(estimated_price / actual_price - 1), 0.5) AS model",
         "percentile_approx(abs(median_new_listing_price / actual_price - 1), 0.5) AS asking_price",
     ).first()

@@ -1,4 +1,4 @@
-"""The models, trained and judged on a folder of input tables."""
+"""The models, trained and evaluated on a folder of input tables."""
 
 from datetime import date
 
@@ -30,7 +30,9 @@ def price_forecast(
     return forecasts
 
 
-def price_fall_risk(spark: SparkSession, data_dir: str, split: date = date(2025, 6, 2)) -> DataFrame:
+def price_fall_risk(
+    spark: SparkSession, data_dir: str, split: date = date(2025, 6, 2)
+) -> DataFrame:
     """The probability of a lower price in twelve weeks, for each week from a split date on."""
     scored = risk.fall_probabilities(Inputs(spark, data_dir).lake(), split)
     risk.report_quality(scored)

@@ -48,7 +48,9 @@ def sales_weighted_medians(cleaned: DataFrame) -> DataFrame:
         .where("median_sale_price > 0 AND adj_avg_homes_sold > 0")
         .withColumn("period_year", F.year("period_begin"))
         .groupBy(*keys, F.col("median_sale_price").cast("double").alias("price"))
-        .agg(F.count("*").alias("row_count"), F.sum("adj_avg_homes_sold").cast(_WEIGHT).alias("sold"))
+        .agg(
+            F.count("*").alias("row_count"), F.sum("adj_avg_homes_sold").cast(_WEIGHT).alias("sold")
+        )
     )
     reaches_half = f"2 * CAST(weight_below + sold AS {_WEIGHT}) >= group_weight"
     return (

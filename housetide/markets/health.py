@@ -61,15 +61,16 @@ def health_scores(cleaned: DataFrame) -> DataFrame:
     """
     metros = materialize(_yearly_signs(cleaned))
     norms = metros.groupBy("period_year").agg(
-        *(F.expr(f"struct(avg({sign}) AS mean, stddev_pop({sign}) AS spread) AS {sign}_norm") for sign in HEALTH_SIGNS)
+        *(F.avg(sign).alias(f"{sign}_mean") for sign in HEALTH_SIGNS),
+        *(F.stddev_pop(sign).alias(f"{sign}_spread") for sign in HEALTH_SIGNS),
     )
     scored = (
         join_on(metros, norms, ["period_year"])
         .withColumns({sign: _standard_score(sign) for sign in HEALTH_SIGNS})
         .withColumn("signs", F.array_compact(F.array(*HEALTH_SIGNS)))
         .where("size(signs) > 0")
-        .withColumn("overall", F.expr("aggregate(signs, 0D, (sum, sign) -> sum + sign) / size(signs)"))
-        .withColumn("health_score", F.expr("50 * (1 + tanh(overall))"))
+        .withColumn("total", F.expr("aggregate(signs, 0D, (total, sign) -> total + sign)"))
+        .withColumn("health_score", F.expr("50 * (1 + tanh(total / size(signs)))"))
     )
     state = ["period_year", "state_name"]
     figures = [*HEALTH_SIGNS, "health_score"]
@@ -101,7 +102,7 @@ def _yearly_signs(cleaned: DataFrame) -> DataFrame:
 
 
 def _standard_score(sign: str) -> Column:
-    deviation = F.expr(f"({sign} - {sign}_norm.mean) / greatest({sign}_norm.spread, 1e-6)")
+    deviation = F.expr(f"({sign} - {sign}_mean) / greatest({sign}_spread, 1e-6)")
     return clamp(deviation, _STRONGEST_SIGN)
 
 

@@ -56,6 +56,6 @@ def closest_movers(cleaned: DataFrame, min_weeks: int = 26) -> DataFrame:
         .where(all_present("move"))
         .selectExpr("state_name AS pool", "region_id AS id", "week_no AS time", "move AS value")
     )
-    return best_partners(moves, min_weeks).selectExpr(
-        "pool AS state_name", "id AS region_id", "partner_id", "correlation", "overlap AS common_weeks"
+    return best_partners(moves, min_weeks).withColumnsRenamed(
+        {"pool": "state_name", "id": "region_id", "overlap": "common_weeks"}
     )

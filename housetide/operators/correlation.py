@@ -44,12 +44,9 @@ def best_partners(values: DataFrame, min_overlap: int, block_size: int = BLOCK_S
 
     found = (
         join_on(series, pools, ["pool"])
-        .selectExpr(
-            "*", "pmod(xxhash64(id), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other"
-        )
-        .selectExpr(
-            "pool", "id", "series", "block", "least(block, other) AS low", "greatest(block, other) AS high"
-        )
+        .withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
+        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .groupBy("pool", "low", "high")
         .applyInArrow(search_tile, _PARTNER_SCHEMA)
     )
@@ -67,7 +64,9 @@ def _partners_in_tile(tile: pa.Table, min_overlap: int) -> pa.Table:
     correlation, overlap = _correlations(grid[left], grid[right], min_overlap)
     correlation[left[:, None] == right] = -np.inf
 
-    def best(own: np.ndarray, others: np.ndarray, scores: np.ndarray, sizes: np.ndarray) -> pa.Table:
+    def best(
+        own: np.ndarray, others: np.ndarray, scores: np.ndarray, sizes: np.ndarray
+    ) -> pa.Table:
         rows = np.flatnonzero(np.isfinite(scores).any(axis=1))
         columns = scores[rows].round(_DECIMALS).argmax(axis=1) if len(rows) else rows
         return pa.table(

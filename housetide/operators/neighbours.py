@@ -41,7 +41,7 @@ def nearest_neighbours(
         # Of many equal points only the lowest ids can be anyone's neighbours. The others take no
         # part in the search, which could never cut them apart.
         searchable = materialize(top_rows(points, ["point"], ["id"], count + 1))
-        twins = searchable.where(F.col("rank_no") <= count).selectExpr("point", "id AS neighbour_id")
+        twins = searchable.where(f"rank_no <= {count}").selectExpr("point", "id AS neighbour_id")
         found = (
             join_on(points.join(searchable, "id", "left_anti"), twins, ["point"])
             .selectExpr("id", "neighbour_id", "0D AS distance")
@@ -62,7 +62,9 @@ def _search_cells(points: DataFrame, dimensions: int, count: int, cell_size: int
         )
 
     at_home = materialize(_search(_as_residents(placed, asking=True), count))
-    farthest = at_home.groupBy("id").agg(F.expr(f"IF(count(*) = {count}, max(distance), NULL) AS far"))
+    farthest = at_home.groupBy("id").agg(
+        F.when(F.count("*") == count, F.max("distance")).alias("far")
+    )
     # The margin keeps rounding from hiding a neighbour that lies exactly on the radius.
     visitors = placed.join(farthest, "id", "left").selectExpr(
         "id", "point", "cell AS home", "'' AS cell", "nvl(far, radius) * (1 + 1e-9) AS radius"
@@ -116,9 +118,8 @@ def _cuts(placed: DataFrame, dimensions: int, cell_size: int) -> DataFrame:
             "array_remove(array_distinct(quantiles), highest) AS inner_cuts",
             "IF(lowest + width / 2 < highest, lowest + width / 2, lowest) AS middle",
         )
-        .selectExpr(
-            "cell", "axis", "IF(size(inner_cuts) > 0, inner_cuts, array(middle)) AS cuts", "diameter"
-        )
+        .withColumn("cuts", F.expr("IF(size(inner_cuts) > 0, inner_cuts, array(middle))"))
+        .select("cell", "axis", "cuts", "diameter")
     )
 
 

@@ -15,4 +15,5 @@ def stack(relations: Mapping[str, DataFrame], label: str = "relation") -> DataFr
 
 def row_counts(relations: Mapping[str, DataFrame]) -> DataFrame:
     """One row per relation with its name and ``row_count``."""
-    return stack({name: rows.selectExpr("count(*) AS row_count") for name, rows in relations.items()})
+    counts = {name: rows.selectExpr("count(*) AS row_count") for name, rows in relations.items()}
+    return stack(counts)

@@ -1,4 +1,4 @@
--- Decimal means are rounded in whole billionths, because a decimal division would go through doubles.
+-- Decimal means are rounded in whole billionths, because a decimal division goes through doubles.
 WITH totals AS (
   SELECT
     period_begin, period_end, state_name, region_type, region_name, duration,

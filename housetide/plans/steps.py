@@ -58,7 +58,8 @@ def extract_state_code(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every region name in the lake with the state that its code stands for, if any."""
-    return cleaning.with_state(extract_state_code(spark, data_dir), Inputs(spark, data_dir).states())
+    states = Inputs(spark, data_dir).states()
+    return cleaning.with_state(extract_state_code(spark, data_dir), states)
 
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,16 @@
 """Checking a text snapshot for lines that lenient reading would silently damage."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from housetide.functions.cells import MISSING_MARK, is_blank, typed_cell, unquoted
-from housetide.schema import FEED_COLUMNS, FEED_TYPES, LAKE_KEY
+from housetide.functions.cells import MISSING_MARK, is_blank
+from housetide.schema import FEED_COLUMNS, LAKE_KEY
 from housetide.session import side_by_side
 from housetide.sources.scratch import materialize, write_table
-from housetide.sources.snapshot import is_feed_header
+from housetide.sources.snapshot import cell_of, is_feed_header, with_columns_parsed
 
 FAULT_COLUMNS = ("file_name", "line_no", "fault", "cell_count", "bad_column")
 
@@ -18,11 +18,11 @@ FAULT_COLUMNS = ("file_name", "line_no", "fault", "cell_count", "bad_column")
 def validate_lines(lines: DataFrame, quarantine: str, accepted: str) -> DataFrame:
     """Sort lines into a quarantine and a table of typed rows, and list the faults found.
 
-    Parsing costs far more than writing, so each line is judged once for both outputs.
+    Parsing costs far more than writing, so each line is inspected once for both outputs.
     """
-    judged = materialize(judge_lines(lines))
-    faulty = judged.where("fault IS NOT NULL").select(*FAULT_COLUMNS, "line_text")
-    sound = judged.where("fault IS NULL AND line_no != 1").selectExpr(*FEED_COLUMNS)
+    inspected = materialize(inspect_lines(lines))
+    faulty = inspected.where("fault IS NOT NULL").select(*FAULT_COLUMNS, "line_text")
+    sound = inspected.where("fault IS NULL AND line_no != 1").selectExpr(*FEED_COLUMNS)
     written = side_by_side(
         lines.sparkSession,
         {
@@ -33,24 +33,22 @@ def validate_lines(lines: DataFrame, quarantine: str, accepted: str) -> DataFram
     return written["faulty"].select(*FAULT_COLUMNS)
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def inspect_lines(lines: DataFrame) -> DataFrame:
     """Each line's typed cells and its first ``fault``, if any; only faulty lines keep their text.
 
     Line 1 can only have a ``bad_header``. Other lines may be ``blank``, have the wrong
     ``cell_count``, a ``bad_cell`` that is no value of its type, or a ``missing_key``. For the last
     two, ``bad_column`` names the leftmost column concerned.
     """
-    cells = lines.withColumn("cells", F.transform(F.split("line_text", "\t"), unquoted)).selectExpr(
-        "file_name",
-        "line_no",
-        "line_text",
-        "size(cells) AS cell_count",
-        *(f"get(cells, {position}) AS {name}_text" for position, name in enumerate(FEED_COLUMNS)),
-    )
-    typed = cells.withColumns(
-        {name: typed_cell(f"{name}_text", data_type) for name, data_type in FEED_TYPES.items()}
-    )
-    unreadable = f"{{name}} IS NULL AND {{name}}_text NOT IN ('', '{MISSING_MARK}')"
+    unreadable = {
+        name: f"{name} IS NULL AND {cell_of(name)} NOT IN ('', '{MISSING_MARK}')"
+        for name in FEED_COLUMNS
+    }
+    findings = {
+        "cell_count": F.size("cells"),
+        "bad_cell": _first_that_holds(unreadable),
+        "missing_key": _first_that_holds({name: f"{name} IS NULL" for name in LAKE_KEY}),
+    }
     fault = (
         F.when(F.col("line_no") == 1, F.when(~is_feed_header("line_text"), "bad_header"))
         .when(is_blank("line_text"), "blank")
@@ -58,27 +56,17 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("bad_cell").isNotNull(), "bad_cell")
         .when(F.col("missing_key").isNotNull(), "missing_key")
     )
+    bad_column = "CASE fault WHEN 'bad_cell' THEN bad_cell WHEN 'missing_key' THEN missing_key END"
     return (
-        typed.selectExpr(
-            "*",
-            f"{_leftmost(FEED_COLUMNS, unreadable)} AS bad_cell",
-            f"{_leftmost(LAKE_KEY, '{name} IS NULL')} AS missing_key",
-        )
+        with_columns_parsed(lines)
+        .withColumns(findings)
         .withColumn("fault", fault)
-        .selectExpr(
-            "file_name",
-            "line_no",
-            "fault",
-            "cell_count",
-            "CASE fault WHEN 'bad_cell' THEN bad_cell WHEN 'missing_key' THEN missing_key END "
-            "AS bad_column",
-            "IF(fault IS NULL, NULL, line_text) AS line_text",
-            *FEED_COLUMNS,
-        )
+        .withColumn("bad_column", F.expr(bad_column))
+        .withColumn("line_text", F.expr("IF(fault IS NULL, NULL, line_text)"))
+        .selectExpr(*FAULT_COLUMNS, "line_text", *FEED_COLUMNS)
     )
 
 
-def _leftmost(columns: Iterable[str], condition: str) -> str:
-    """SQL for the name of the first column that meets a condition on ``{name}``."""
-    cases = " ".join(f"WHEN {condition.format(name=name)} THEN '{name}'" for name in columns)
-    return f"CASE {cases} END"
+def _first_that_holds(conditions: Mapping[str, str]) -> Column:
+    cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in conditions.items())
+    return F.expr(f"CASE {cases} END")

@@ -26,6 +26,7 @@ def reconcile_price_change(feed: DataFrame, tolerance: float = YOY_TOLERANCE) ->
     figures = F.struct(
         F.col("median_sale_price").alias("price"), finite("median_sale_price_yoy").alias("change")
     )
+    close_enough = F.expr("round(abs(computed_factor - published_factor), 9)") < tolerance
     return (
         feed.where(all_present("region_id", "duration", "period_end"))
         .where(is_positive("median_sale_price"))
@@ -42,7 +43,7 @@ def reconcile_price_change(feed: DataFrame, tolerance: float = YOY_TOLERANCE) ->
             "highest.price / prior_price AS computed_factor",
             "1 + highest.change AS published_factor",
         )
-        .withColumn("agrees", F.expr("round(abs(computed_factor - published_factor), 9)") < tolerance)
+        .withColumn("agrees", close_enough)
     )
 
 

@@ -27,7 +27,7 @@ def value_rules() -> dict[str, Column]:
 
 
 def check_rules(rows: DataFrame, rules: Mapping[str, Column], quarantine: str) -> DataFrame:
-    """Write the failing rows with their ``broken_rules``, and count checks and failures per rule."""
+    """Write the failing rows with their ``broken_rules``; count checks and failures per rule."""
     broken = F.array_compact(F.array(*(F.when(~holds, name) for name, holds in rules.items())))
     any_broken = reduce(or_, (~holds for holds in rules.values()))
     write_table(rows.where(any_broken).withColumn("broken_rules", broken), quarantine)

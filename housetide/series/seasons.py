@@ -29,7 +29,7 @@ _PARTS_SCHEMA = (
 
 
 def monthly_profile(prices: DataFrame, min_weeks: int = 40) -> DataFrame:
-    """Each region's usual price per month, relative to its mean in years of ``min_weeks`` prices."""
+    """Each region's usual price per month over its yearly mean, in years of enough prices."""
     same_year = Window.partitionBy("region_id", "year")
     return (
         prices.repartition("region_id")
@@ -62,7 +62,8 @@ def adjusted_series(feed: DataFrame) -> DataFrame:
     }
     return (
         decompose(per_region_week(feed, **figures), list(figures))
-        .selectExpr("*", "expm1(log_trend) AS trend", "exp(log_trend) * expm1(log_season) AS season")
+        .withColumn("trend", F.expm1("log_trend"))
+        .withColumn("season", F.exp("log_trend") * F.expm1("log_season"))
         .selectExpr(
             "region_id",
             "metric_name",

@@ -10,7 +10,7 @@ from housetide.schema import ONE_WEEK
 
 
 def per_region_week(feed: DataFrame, **figures: Column) -> DataFrame:
-    """Aggregate one-week rows by ``region_id`` and Monday, given as ``week_start`` and ``week_no``."""
+    """Aggregate one-week rows by ``region_id`` and Monday, as ``week_start`` and ``week_no``."""
     return (
         feed.where((F.col("duration") == ONE_WEEK) & all_present("region_id", "period_begin"))
         .groupBy("region_id", monday_of("period_begin").alias("week_start"))
@@ -20,7 +20,7 @@ def per_region_week(feed: DataFrame, **figures: Column) -> DataFrame:
 
 
 def weekly_prices(feed: DataFrame, **other_figures: Column) -> DataFrame:
-    """Each region's highest usable sale price per week as ``price``, for the weeks that have one."""
+    """Each region's highest usable sale price per week as ``price``, in weeks that have one."""
     priced = feed.where(is_positive("median_sale_price"))
     return per_region_week(priced, price=F.max("median_sale_price"), **other_figures)
 

@@ -4,12 +4,12 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from housetide.schema import FEED_COLUMNS, FEED_SCHEMA
 from housetide.sources.lock import exclusive
+from housetide.sources.scratch import write_table
 from housetide.sources.storage import Storage
 
 log = logging.getLogger(__name__)
@@ -87,16 +87,14 @@ class Lake:
 
         The rows are computed once and may depend on the lake itself.
         """
-        append_id = uuid4().hex
-        stage = self._stage(append_id)
-        rows.write.parquet(f"{stage}/rows")
-        row_count = self.spark.read.schema(rows.schema).parquet(f"{stage}/rows").count()
+        stage = self._storage.new_path(f"{self.location}/{_STAGE_PREFIX}")
+        row_count = write_table(rows, f"{stage.path}/rows").count()
         if row_count:
-            self._storage.write_text(f"{stage}/{_SEAL}")
-            self._move_in(append_id)
-        self._storage.discard(stage)
+            self._storage.write_text(f"{stage.path}/{_SEAL}")
+            self._move_in(stage.token)
+        stage.discard()
         log.info("Appended %d rows to %s", row_count, self.location)
-        return Append(append_id, row_count)
+        return Append(stage.token, row_count)
 
     def _reader(self) -> DataFrameReader:
         if self._unfinished_appends():

@@ -4,7 +4,6 @@ import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from threading import Event, Thread
-from uuid import uuid4
 
 from housetide.sources.storage import Storage
 
@@ -23,23 +22,22 @@ def exclusive(storage: Storage, folder: str, lease: float = LEASE_SECONDS) -> It
     at least one backs off, also on object stores without atomic creation. The holder renews its
     claim while it works. The claim of a killed run is ignored once ``lease`` seconds have passed.
     """
-    name = f"_lock-{uuid4().hex}"
-    claim = f"{folder}/{name}"
+    claim = storage.new_path(f"{folder}/_lock-")
     released = Event()
 
     def renew() -> None:
         while not released.wait(lease / 5):
-            storage.write_text(claim)
+            storage.write_text(claim.path)
 
-    storage.write_text(claim)
+    storage.write_text(claim.path)
     renewal = Thread(target=renew, daemon=True)
     renewal.start()
     try:
         for other in storage.glob(f"{folder}/_lock-*"):
-            if other.name != name and time.time() - other.modified < lease:
+            if claim.token not in other.name and time.time() - other.modified < lease:
                 raise LocationBusyError(f"another run holds {other.path}")
         yield
     finally:
         released.set()
         renewal.join()
-        storage.discard(claim)
+        claim.discard()

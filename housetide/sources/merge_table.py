@@ -102,7 +102,7 @@ class MergeTable:
         self._version = version
 
     def superseded_folders(self) -> list[str]:
-        """Folders that hold no current rows. Readers may still use them, so none is removed here."""
+        """Folders without current rows, for a retention job to remove once no reader uses them."""
         current = tuple(self._version["folders"].values())
         folders = self._storage.glob(f"{self.location}/data/*/{_PARTITION}=*")
         return [folder.path for folder in folders if not folder.path.endswith(current)]

@@ -2,6 +2,7 @@
 
 import logging
 import tempfile
+from collections.abc import Mapping
 from functools import cache
 from uuid import uuid4
 
@@ -15,32 +16,38 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
-    """A location below the shared folder that no other run uses."""
-    location = f"{_shared_folder(spark).rstrip('/')}/housetide/{purpose}-{uuid4().hex}"
-    log.info("Using %s", location)
+    """A new location below the shared folder, for output that outlives the application."""
+    location = f"{_own_folder(spark)}/{purpose}-{uuid4().hex}"
+    log.info("Writing to %s", location)
     return location
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, int] | None = None) -> DataFrame:
     """Compute rows once and read them back from shared storage.
 
     This cuts the lineage in a way that survives lost executors. It also tells the planner the
     rows' true size, so it broadcasts them only if they are under the session's threshold. The
     copy is removed when the application ends.
     """
-    spark = rows.sparkSession
-    location = run_folder(spark, "rows")
-    copy = write_table(rows, location)
-    Storage(spark, location).discard_on_exit(location)
+    folder = _own_folder(rows.sparkSession)
+    scratch = Storage(rows.sparkSession, folder).new_path(f"{folder}/rows-")
+    copy = write_table(rows, scratch.path, options)
+    scratch.discard_on_exit()
     return copy
 
 
-def write_table(rows: DataFrame, location: str) -> DataFrame:
-    """Replace the Parquet table at a location and return it as read back."""
-    rows.write.parquet(location, mode="overwrite")
+def write_table(
+    rows: DataFrame, location: str, options: Mapping[str, int] | None = None
+) -> DataFrame:
+    """Write Parquet to a location that must not exist yet, and return it as read back."""
+    rows.write.options(**options or {}).parquet(location, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def _own_folder(spark: SparkSession) -> str:
+    return f"{_shared_folder(spark).rstrip('/')}/housetide"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

@@ -2,9 +2,8 @@
 
 import math
 
-BYTES_PER_FILE = 100_000_000
-# A feed row takes about 50 bytes once it is compressed.
-ROWS_PER_FILE = BYTES_PER_FILE // 50
+# About 100 MB of Parquet.
+ROWS_PER_FILE = 2_000_000
 MIN_FILES = 8
 
 

@@ -1,68 +1,90 @@
 """The publisher's snapshot: gzip, tab-separated files with one header line each."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from housetide.functions.cells import is_blank, typed_cell
-from housetide.schema import FEED_COLUMNS, FEED_TYPES, ddl
+from housetide.functions.cells import cells_of, is_blank, typed_cell
+from housetide.schema import FEED_COLUMNS, FEED_TYPES
+from housetide.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-_CELL_SCHEMA = ddl(dict.fromkeys(FEED_COLUMNS, "string"))
 _HEADER_PATTERN = "(?i)^" + "\t".join(f'({name}|"{name}")' for name in FEED_COLUMNS) + r"\z"
 _NO_HEADER = "NO_HEADER"
+# Small row groups let many tasks share the lines of one file.
+_SPLITTABLE = {"parquet.block.size": 8 * 2**20}
 # With spare tasks, two large files seldom hash to the same one.
 _TASKS_PER_CORE = 4
 
 
-def is_feed_header(line: str) -> Column:
-    """True for a line that names the feed's columns in order, in any case, quoted or not."""
-    return F.col(line).rlike(_HEADER_PATTERN)
+class Snapshot(NamedTuple):
+    """All ``lines`` as ``file_name``, ``line_no`` and ``line_text``, and how many are rows."""
 
+    lines: DataFrame
+    row_count: int
 
-def read_snapshot(spark: SparkSession, location: str) -> DataFrame:
-    """Read a file or folder into the feed's schema, by position; a bad cell becomes null."""
-    inspect_snapshot(spark, location)
-    return with_types(read_cells(spark, location))
+    def data_lines(self) -> DataFrame:
+        """The ``line_text`` of every line that is neither a file's first nor blank."""
+        return self.lines.where((F.col("line_no") > 1) & ~is_blank("line_text")).select("line_text")
 
+    def rows(self) -> DataFrame:
+        """The data lines in the feed's schema."""
+        return feed_rows(self.data_lines())
 
-def read_cells(spark: SparkSession, location: str) -> DataFrame:
-    """One row of 40 text cells per line, without headers and blank lines.
 
-    Short lines are padded with nulls and surplus cells are ignored.
+def read_snapshot(spark: SparkSession, location: str) -> Snapshot:
+    """Read a file or folder, log its number of rows, and warn about unexpected headers.
+
+    A gzip file can only be read by one task, and the publisher may put all history in one. So
+    that task does nothing but unpack the lines, once, into a form that every core can parse.
     """
-    return _reader(spark).csv(location, _CELL_SCHEMA, sep="\t", header=True, escape='"')
+    unpacked = materialize(_text_lines(spark, location), _SPLITTABLE)
+    summary = _part_summary(unpacked)
+    parts = summary.toArrow().sort_by("first_byte").to_pandas()
+
+    starts = parts[parts.first_byte == 0]
+    for file_name in starts.file_name[~starts.starts_with_header]:
+        log.warning("The header of %s differs from the feed's columns", file_name)
+    row_count = int(parts.filled_lines.sum() - starts.starts_filled.sum())
+    log.info("Read %d rows from %s", row_count, location)
 
+    lines_before = parts.groupby("file_name").lines.cumsum() - parts.lines
+    parts["origin"] -= lines_before + 1
+    numbering = spark.createDataFrame(pa.table(parts), summary.schema)
+    lines = unpacked.join(numbering, ["file_name", "first_byte"]).selectExpr(
+        "file_name", "position - origin AS line_no", "line_text"
+    )
+    return Snapshot(lines, row_count)
 
-def with_types(cells: DataFrame, columns: Iterable[str] = FEED_COLUMNS) -> DataFrame:
-    """Convert the given text columns to the feed's types."""
-    return cells.withColumns({name: typed_cell(name, FEED_TYPES[name]) for name in columns})
 
+def feed_rows(lines: DataFrame) -> DataFrame:
+    """Each ``line_text`` as a row of the feed."""
+    return with_columns_parsed(lines).selectExpr(*FEED_COLUMNS)
 
-def inspect_snapshot(spark: SparkSession, location: str) -> int:
-    """Count and log a snapshot's rows, and warn about each file with an unexpected header.
 
-    Cells are read by position, so a changed header may mean that figures land in wrong columns.
-    This pass splits no line into cells and brings back one row per file.
+def with_columns_parsed(lines: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
+    """Add a line's ``cells``, and the given feed columns read from them by position.
+
+    A cell that is missing or is no value of its column's type gives null.
     """
-    files = (
-        _reader(spark)
-        .text(location)
-        .where(~is_blank("value"))
-        .groupBy("_metadata.file_path", "_metadata.file_block_start")
-        .agg(F.first(is_feed_header("value")).alias("as_expected"), F.count("*").alias("lines"))
+    return lines.withColumn("cells", cells_of("line_text")).withColumns(
+        {name: typed_cell(cell_of(name), FEED_TYPES[name]) for name in columns}
     )
-    row_count = 0
-    for file in files.collect():
-        has_header = file.file_block_start == 0
-        row_count += file.lines - has_header
-        if has_header and not file.as_expected:
-            log.warning("The header of %s differs from the feed's columns", file.file_path)
-    log.info("Read %d rows from %s", row_count, location)
-    return row_count
+
+
+def cell_of(column: str) -> str:
+    """SQL for the text of a feed column among ``cells``."""
+    return f"get(cells, {FEED_COLUMNS.index(column)})"
+
+
+def is_feed_header(line: str) -> Column:
+    """True for a line that names the feed's columns in order, in any case, quoted or not."""
+    return F.col(line).rlike(_HEADER_PATTERN)
 
 
 def land_snapshot(lines: DataFrame, location: str) -> None:
@@ -92,5 +114,26 @@ def land_snapshot(lines: DataFrame, location: str) -> None:
     )
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=False)
+def _text_lines(spark: SparkSession, location: str) -> DataFrame:
+    return (
+        spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=False)
+        .text(location)
+        .selectExpr(
+            "_metadata.file_path AS file_name",
+            "_metadata.file_block_start AS first_byte",
+            "monotonically_increasing_id() AS position",
+            "value AS line_text",
+        )
+    )
+
+
+def _part_summary(lines: DataFrame) -> DataFrame:
+    """One row per file, or per part of an uncompressed file that several tasks have read."""
+    is_filled = ~is_blank("line_text")
+    return lines.groupBy("file_name", "first_byte").agg(
+        F.min("position").alias("origin"),
+        F.count("*").alias("lines"),
+        F.count_if(is_filled).alias("filled_lines"),
+        F.min_by(is_filled, "position").alias("starts_filled"),
+        F.min_by(is_feed_header("line_text"), "position").alias("starts_with_header"),
+    )

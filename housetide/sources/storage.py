@@ -1,6 +1,9 @@
 """File operations that Spark's readers and writers do not offer."""
 
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +16,15 @@ class Entry(NamedTuple):
     modified: float
 
 
+class OwnPath(NamedTuple):
+    """A path ending in a random ``token`` of this run: the only kind that can be removed."""
+
+    path: str
+    token: str
+    discard: Callable[[], bool]
+    discard_on_exit: Callable[[], bool]
+
+
 class Storage:
     """The Hadoop file system that holds a location, with the session's credentials."""
 
@@ -38,7 +50,8 @@ class Storage:
         entries = []
         for status in self._files.globStatus(self._path(pattern)) or ():
             path = status.getPath().toString()
-            entries.append(Entry(path, path.rpartition("/")[2], status.getModificationTime() / 1000))
+            modified = status.getModificationTime() / 1000
+            entries.append(Entry(path, path.rpartition("/")[2], modified))
         return sorted(entries)
 
     def size(self, path: str) -> int:
@@ -70,10 +83,13 @@ class Storage:
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
-    def discard(self, own_path: str) -> None:
-        """Remove a file or folder that the caller itself created in this run."""
-        self._files.delete(self._path(own_path), True)
-
-    def discard_on_exit(self, own_path: str) -> None:
-        """Like ``discard``, but when the application ends."""
-        self._files.deleteOnExit(self._path(own_path))
+    def new_path(self, prefix: str) -> OwnPath:
+        """A path that starts with ``prefix`` and that nothing else uses."""
+        token = uuid4().hex
+        path = self._path(prefix + token)
+        return OwnPath(
+            prefix + token,
+            token,
+            discard=partial(self._files.delete, path, True),
+            discard_on_exit=partial(self._files.deleteOnExit, path),
+        )

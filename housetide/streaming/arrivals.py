@@ -48,7 +48,8 @@ def monitor_lateness(deliveries: DataFrame, location: str, lake_rows: DataFrame)
         unseen = materialize(new_rows(_first_deliveries(keys), lake_rows))
         first_seen.merge(unseen, _first_deliveries, batch)
 
-    drain(deliveries.where(all_present(*LAKE_KEY)).select(*LAKE_KEY, "delivered_at"), location, record)
+    keyed = deliveries.where(all_present(*LAKE_KEY))
+    drain(keyed.select(*LAKE_KEY, "delivered_at"), location, record)
     delay = F.datediff("delivered_at", "period_end")
     lateness = F.when(delay <= ON_TIME_DAYS, "on_time").when(delay <= LATE_DAYS, "late")
     return (

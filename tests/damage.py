@@ -82,8 +82,8 @@ def _damage_feed(rows: list[dict], chance: random.Random) -> list[dict]:
     for row in chance.sample(rows, len(rows) // 4):
         for name in chance.sample(_DOUBLES, 5):
             row[name] = chance.choice(_ODD_NUMBERS)
-    rivals = [row | _one_change(row, rows, chance) for row in chance.choices(rows, k=len(rows) // 4)]
-    return rows + rivals
+    originals = chance.choices(rows, k=len(rows) // 4)
+    return rows + [row | _one_change(row, rows, chance) for row in originals]
 
 
 def _one_change(row: dict, rows: list[dict], chance: random.Random) -> dict:

@@ -106,7 +106,8 @@ def test_published_files_cover_separate_ranges_of_names(spark, tmp_path, warehou
 
 
 def test_a_range_read_opens_no_other_month(spark, tmp_path, warehouse):
-    table = publish(lake_of(spark, tmp_path, [feed_row(week, week) for week in range(12)]), warehouse)
+    lake = lake_of(spark, tmp_path, [feed_row(week, week) for week in range(12)])
+    table = publish(lake, warehouse)
     for file in data_files(table_folder(warehouse)):
         if "2024-02-01" not in str(file):
             file.write_text("corrupted on purpose, so that opening it fails")

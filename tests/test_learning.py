@@ -29,9 +29,9 @@ def with_prices_tripled(spark, tables, where):
 def test_forecast_beats_no_change_without_seeing_later_weeks(spark, sample_tables):
     result = queries.price_forecast(spark, str(sample_tables))
     forecasts = result.toPandas()
-    judged = forecasts.dropna()
-    errors = np.log(judged[["forecast_price", "naive_price"]].div(judged.actual_price, axis=0))
-    assert len(judged) >= 300
+    compared = forecasts.dropna()
+    errors = np.log(compared[["forecast_price", "naive_price"]].div(compared.actual_price, axis=0))
+    assert len(compared) >= 300
     assert errors.forecast_price.abs().mean() < 0.9 * errors.naive_price.abs().mean()
 
     prices = defined_result("weekly_prices", sample_tables).to_pandas().sort_values("week_start")
@@ -40,7 +40,7 @@ def test_forecast_beats_no_change_without_seeing_later_weeks(spark, sample_table
     assert values(result, "region_id", "naive_price", "horizon") == [
         (region, price, horizon) for region, price in expected for horizon in range(1, 9)
     ]
-    assert judged.merge(prices).eval("price == actual_price").all()
+    assert compared.merge(prices).eval("price == actual_price").all()
 
     altered = with_prices_tripled(spark, sample_tables, "period_begin >= '2025-12-15'")
     again = forecast_prices(weekly_prices(altered), CUTOFF).drop("actual_price")
@@ -123,10 +123,11 @@ def test_each_distinct_profile_gets_a_segment_however_rare_it_is(spark, kinds):
 
 
 def test_sale_to_list_effects_match_numpy(spark, damaged_tables):
-    predictors = ["median_days_on_market", "weeks_of_supply", "percent_active_listings_with_price_drops"]
+    price_drops = "percent_active_listings_with_price_drops"
+    predictors = ["median_days_on_market", "weeks_of_supply", price_drops]
     rows = pd.read_parquet(damaged_tables / "market_lake.parquet")
     usable = np.isfinite(rows[[*predictors, "average_sale_to_list_ratio"]]).all(axis=1)
-    rows = rows[usable & (rows.duration == "1 weeks") & rows[predictors[2]].between(0, 1)]
+    rows = rows[usable & (rows.duration == "1 weeks") & rows[price_drops].between(0, 1)]
     fits = values(queries.sale_to_list_drivers(spark, str(damaged_tables)))
     assert [fit[0] for fit in fits] == ["county", "metro"]
     for region_type, *fit in fits:

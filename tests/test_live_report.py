@@ -42,6 +42,10 @@ def live(spark, states, tmp_path):
     return report
 
 
+def prices(live):
+    return values(live.report.read(), "region_name", "avg_median_sale_price")
+
+
 def assert_up_to_date(live):
     rebuilt = price_report(star_of_feed(live.lake.read(), live.states))
     assert values(live.report.read()) == values(rebuilt)
@@ -51,7 +55,7 @@ def test_rows_are_inserted_and_deleted_and_other_years_are_left_alone(spark, liv
     before = set(live.report.read().inputFiles())
     live.apply(feed(spark, DELIVERY), "first")
     assert_up_to_date(live)
-    assert ("Old Alder", 1.0) not in values(live.report.read(), "region_name", "avg_median_sale_price")
+    assert ("Old Alder", 1.0) not in prices(live)
     after = set(live.report.read().inputFiles())
     assert ["period=2022-01-01" in file for file in before & after] == [True]
 
@@ -68,4 +72,4 @@ def test_a_new_name_reaches_earlier_weeks_even_if_the_job_dies_twice(spark, stat
     restarted = LiveReport(live.lake, states, str(tmp_path / "live"))
     restarted.apply(renamed, "first")
     assert_up_to_date(restarted)
-    assert ("Beech", 3.0) in values(restarted.report.read(), "region_name", "avg_median_sale_price")
+    assert ("Beech", 3.0) in prices(restarted)

@@ -58,8 +58,9 @@ def test_windows_that_start_together_share_their_id(star):
 
 
 def test_price_report(star):
-    columns = ["avg_median_sale_price", "avg_active_listings", "avg_active_listings_with_price_drops"]
-    assert values(price_report(star), "state_name", "region_name", "count_regions", *columns) == [
+    columns = ["state_name", "region_name", "count_regions", "avg_median_sale_price"]
+    columns += ["avg_active_listings", "avg_active_listings_with_price_drops"]
+    assert values(price_report(star), *columns) == [
         (None, "Birch", 1, None, 20, None),
         ("District of Columbia", "Elm", 1, 550_000, 70, 5),
         ("Texas", "Alder", 2, 255_000, 75, 11.1728395),
@@ -110,6 +111,7 @@ def test_a_figure_too_large_for_a_decimal_fails_staging(spark):
 
 
 def test_stored_price_report_is_listed_newest_first(spark, damaged_tables):
-    weeks = [r.period_begin for r in queries.sale_price_weekly(spark, str(damaged_tables)).collect()]
+    report = queries.sale_price_weekly(spark, str(damaged_tables))
+    weeks = [row.period_begin for row in report.collect()]
     assert weeks[-1] is None
     assert weeks == sorted(weeks, key=lambda week: week or datetime.min, reverse=True)

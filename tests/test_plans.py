@@ -19,7 +19,7 @@ def lake_scan(plan):
     return next(line for line in plan.splitlines() if "market_lake.parquet" in line)
 
 
-def test_the_price_report_prunes_filters_and_thins_duplicates_before_shuffling(spark, sample_tables):
+def test_the_price_report_prunes_and_thins_its_rows_before_shuffling(spark, sample_tables):
     plan = plan_of(spark, sample_tables, "group_avg_count")
     assert "EqualTo(duration,1 weeks)" in lake_scan(plan)
     assert "_yoy" not in lake_scan(plan)
@@ -45,7 +45,7 @@ def test_series_read_four_columns_and_aggregate_before_any_window(spark, sample_
         "state_weighted_median_price",
     ],
 )
-def test_nothing_is_broadcast_paired_or_gathered_when_all_counts_as_large(spark, sample_tables, name):
+def test_large_inputs_are_neither_broadcast_nor_paired_nor_gathered(spark, sample_tables, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(spark, sample_tables, name)
     assert not re.search("Broadcast|CartesianProduct|SinglePartition|EvalPython", plan)

@@ -13,14 +13,14 @@ from tests.support import feed, feed_row, lake_of, snapshot_line, values
 
 def test_repeated_keys_are_written_with_their_counts(spark, tmp_path):
     rows = feed(spark, [feed_row(region_id=region) for region in (1, 1, 1, 2, None, None)])
-    assert values(uniqueness(rows, ["region_id"], str(tmp_path))) == [(6, 2, 1, 3, False)]
-    assert values(spark.read.parquet(str(tmp_path))) == [(1, 3)]
+    assert values(uniqueness(rows, ["region_id"], f"{tmp_path}/repeats")) == [(6, 2, 1, 3, False)]
+    assert values(spark.read.parquet(f"{tmp_path}/repeats")) == [(1, 3)]
 
 
 def test_failing_rows_are_quarantined_with_every_rule_they_break(spark, tmp_path):
     rows = [feed_row(), feed_row(price=None), feed_row(price=math.nan, region_type="Metro")]
-    check_rules(feed(spark, rows), value_rules(), str(tmp_path))
-    broken = values(spark.read.parquet(str(tmp_path)), "broken_rules")
+    check_rules(feed(spark, rows), value_rules(), f"{tmp_path}/quarantine")
+    broken = values(spark.read.parquet(f"{tmp_path}/quarantine"), "broken_rules")
     assert broken == [(["known_type", "price_positive"],)]
 
 

@@ -45,7 +45,7 @@ def test_landing_restores_each_file_line_by_line(spark, sample_tables, tmp_path)
 def test_snapshot_round_trip(spark, tmp_path):
     rows = [feed_row(0), feed_row(0), feed_row(1, None, region_id=2**40, region_name=" Öst, NA")]
     snapshot = write_snapshot(tmp_path / "week.tsv.gz", rows)
-    assert_same_rows(read_snapshot(spark, snapshot).toArrow(), feed(spark, rows).toArrow())
+    assert_same_rows(read_snapshot(spark, snapshot).rows().toArrow(), feed(spark, rows).toArrow())
 
 
 def test_a_changed_header_is_reported_and_cells_are_read_by_position(spark, tmp_path, caplog):
@@ -54,12 +54,20 @@ def test_a_changed_header_is_reported_and_cells_are_read_by_position(spark, tmp_
     for name, header in {"quoted.tsv": quoted, "reordered.tsv": reordered}.items():
         (tmp_path / name).write_text(f"{header}\n \t\n{snapshot_line(feed_row())}\tsurplus\n")
     with caplog.at_level(logging.INFO, "housetide"):
-        rows = read_snapshot(spark, str(tmp_path))
+        rows = read_snapshot(spark, str(tmp_path)).rows()
     assert values(rows, "region_id") == [(10,), (10,)]
     assert "Read 2 rows" in caplog.text
     assert "reordered.tsv" in caplog.text and "quoted.tsv" not in caplog.text
 
 
+def test_lines_are_numbered_across_the_parts_of_an_uncompressed_file(spark, tmp_path):
+    (tmp_path / "plain.tsv").write_text("\n".join(map(str, range(1, 3001))))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3k"}):
+        snapshot = read_snapshot(spark, str(tmp_path))
+    assert snapshot.row_count == 2999
+    assert values(snapshot.lines, "line_no", "line_text") == [(n, str(n)) for n in range(1, 3001)]
+
+
 def test_materialized_rows_live_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get(SHARED_FOLDER_SETTING, "") in file for file in files)
