@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from housetide.history import regions, revisions
+from housetide.series.weekly import weekly_prices
 from housetide.sources.inputs import Inputs
 from housetide.sources.scratch import run_folder, write_table
 
@@ -24,6 +25,11 @@ def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(history, run_folder(spark, "revision-history"))
 
 
+def revision_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how far prices are revised at each age, to tell when they can be trusted."""
+    return revisions.revisions_by_age(Inputs(spark, data_dir).deliveries())
+
+
 def region_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table of the names that each region id went by, with their validity spans."""
     history = regions.name_versions(Inputs(spark, data_dir).lake())
@@ -33,3 +39,9 @@ def region_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region ids that are one place through chains of renaming and renumbering."""
     return regions.identity_groups(Inputs(spark, data_dir).lake())
+
+
+def linked_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One unbroken weekly price series per place, across all the ids that it has had."""
+    lake_rows = Inputs(spark, data_dir).lake()
+    return regions.joined_histories(weekly_prices(lake_rows), regions.identity_groups(lake_rows))

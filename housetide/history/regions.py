@@ -46,3 +46,12 @@ def identity_groups(feed: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"), F.sum("names_owned").alias("name_count")
     )
     return join_on(regions.select("region_id", "group_id"), groups, ["group_id"])
+
+
+def joined_histories(prices: DataFrame, groups: DataFrame) -> DataFrame:
+    """One weekly series per identity group; where its ids overlap, the highest of their prices."""
+    return (
+        prices.join(groups.select("region_id", "group_id"), "region_id")
+        .groupBy("group_id", "week_start")
+        .agg(F.max("price").alias("price"), F.count("*").alias("reporting_ids"))
+    )

@@ -3,7 +3,7 @@
 Rows with an incomplete key cannot be followed over time and are ignored throughout.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from housetide.functions.keys import all_present
@@ -13,9 +13,16 @@ from housetide.schema import CONTENT_COLUMNS, LAKE_KEY
 from housetide.sources.scratch import materialize
 
 
-def priced_rows(rows: DataFrame) -> DataFrame:
-    """The rows with a whole key and a usable sale price."""
-    return rows.where(all_present(*LAKE_KEY) & is_positive("median_sale_price"))
+def delivered_prices(deliveries: DataFrame) -> DataFrame:
+    """The key, ``delivered_at`` and ``price`` of every row with a whole key and a usable price."""
+    priced = _priced_rows(deliveries)
+    return priced.selectExpr(*LAKE_KEY, "delivered_at", "median_sale_price AS price")
+
+
+def latest_prices(prices: DataFrame) -> DataFrame:
+    """Of ``delivered_prices``, each key's highest in the last delivery that has one."""
+    latest = F.max(F.struct("delivered_at", "price")).alias("latest")
+    return prices.groupBy(*LAKE_KEY).agg(latest).select(*LAKE_KEY, "latest.*")
 
 
 def changed_keys(deliveries: DataFrame) -> DataFrame:
@@ -53,15 +60,12 @@ def changed_keys(deliveries: DataFrame) -> DataFrame:
 def stale_prices(lake_rows: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Keys whose highest stored price differs from the highest in their latest priced delivery."""
     stored = (
-        priced_rows(lake_rows)
+        _priced_rows(lake_rows)
         .groupBy(*LAKE_KEY)
         .agg(F.max("median_sale_price").alias("stored_price"))
     )
-    current = (
-        priced_rows(deliveries)
-        .groupBy(*LAKE_KEY)
-        .agg(F.max(F.struct("delivered_at", "median_sale_price")).alias("latest"))
-        .selectExpr(*LAKE_KEY, "latest.median_sale_price AS current_price", "latest.delivered_at")
+    current = latest_prices(delivered_prices(deliveries)).selectExpr(
+        *LAKE_KEY, "price AS current_price", "delivered_at"
     )
     return (
         stored.join(current, list(LAKE_KEY))
@@ -83,6 +87,43 @@ def figure_versions(deliveries: DataFrame) -> DataFrame:
     return versions(figures, LAKE_KEY, "delivered_at", ["price", "listings"])
 
 
+def successive_prices(prices: DataFrame) -> DataFrame:
+    """Each key's highest ``price`` per delivery, beside that of its last priced delivery before."""
+    in_time = Window.partitionBy(*LAKE_KEY).orderBy("delivered_at")
+    return (
+        prices.groupBy(*LAKE_KEY, "delivered_at")
+        .agg(F.max("price").alias("price"))
+        .select(
+            *LAKE_KEY,
+            "delivered_at",
+            F.lag("delivered_at").over(in_time).alias("previous_at"),
+            "price",
+            F.lag("price").over(in_time).alias("previous_price"),
+        )
+        .where(all_present("previous_price"))
+        .withColumn("price_factor", F.expr("price / previous_price"))
+    )
+
+
+def revisions_by_age(deliveries: DataFrame) -> DataFrame:
+    """How often and how far a repeated price changed, by whole weeks since its period ended."""
+    change = F.expr("nullif(abs(price_factor - 1), 0)")
+    return (
+        successive_prices(delivered_prices(deliveries))
+        .groupBy(F.expr("floor(datediff(delivered_at, period_end) / 7) AS weeks_old"))
+        .agg(
+            F.count("*").alias("repeated_prices"),
+            F.count(change).alias("revised_prices"),
+            F.avg(change).alias("mean_change"),
+            F.max(change).alias("largest_change"),
+        )
+    )
+
+
+def _priced_rows(rows: DataFrame) -> DataFrame:
+    return rows.where(all_present(*LAKE_KEY) & is_positive("median_sale_price"))
+
+
 def _comparisons(deliveries: DataFrame) -> DataFrame:
     """Each pair of successive delivery times, once for either side. There is one time a week."""
     return materialize(

@@ -153,7 +153,7 @@ def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts per month around compacting the lake from many small files."""
     rows = Inputs(spark, data_dir).lake()
     lake = Lake(spark, run_folder(spark, "lake"))
-    rows.repartition(_SMALL_FILES, "last_updated").write.parquet(lake.location)
+    rows.write.option("maxRecordsPerFile", rows.count() // _SMALL_FILES + 1).parquet(lake.location)
     compacted = Lake(spark, run_folder(spark, "compacted"))
     compact(lake, compacted)
     counts = _per_month({"rows_before": rows, "rows_after": compacted.read()})

@@ -1,11 +1,11 @@
-"""Accounting for every row that cleaning drops."""
+"""Accounting for the rows that cleaning drops, or keeps without a state."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from housetide.functions.names import names_a_state
+from housetide.functions.names import names_a_state, state_code, state_part
 from housetide.operators.joins import join_on
-from housetide.plans.cleaning import candidates, survivors
+from housetide.plans.cleaning import candidates, having_state, survivors, with_state
 from housetide.sources.scratch import materialize, write_table
 
 _ORIGIN = ("source_file", "source_row")
@@ -45,3 +45,24 @@ def audit_cleaning(lake_rows: DataFrame, states: DataFrame, dropped_location: st
             F.expr("count_if(unknown_state) AS kept_unknown_state"),
         )
     )
+
+
+def names_without_state(feed: DataFrame, states: DataFrame) -> DataFrame:
+    """The region names whose state code the list lacks, with the state that was probably meant.
+
+    A state is suggested where the name has its code in another case, or spells the state out.
+    """
+    names = having_state(feed).groupBy("region_name").agg(F.count("*").alias("row_count"))
+    located = with_state(names.withColumn("state_code", state_code("region_name")), states)
+    as_written = F.array(F.upper("state_code"), F.upper(F.trim(state_part("region_name"))))
+    spellings = states.selectExpr(
+        "explode(array(upper(state_code_id), upper(state_name))) AS spelling",
+        "state_name AS suggestion",
+    )
+    return (
+        located.where("state_name IS NULL")
+        .withColumn("spelling", F.explode(as_written))
+        .join(spellings, "spelling", "left")
+        .groupBy("region_name", "state_code", "row_count")
+        .agg(F.min("suggestion").alias("suggested_state"))
+    )

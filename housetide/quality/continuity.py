@@ -1,11 +1,12 @@
-"""Whether each series, a region's figures of one window length, keeps arriving every week."""
+"""Whether figures keep arriving every week. A series is a region's rows of one window length."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from housetide.functions.dates import monday_of
 from housetide.functions.keys import all_present
-from housetide.schema import WEEKS_IN_DURATION
+from housetide.functions.numbers import is_positive
+from housetide.schema import LAKE_KEY, WEEKS_IN_DURATION
 
 SERIES_KEY = ("region_id", "duration")
 STALE_AFTER_DAYS = 14
@@ -44,6 +45,17 @@ def freshness(feed: DataFrame, stale_after_days: int = STALE_AFTER_DAYS) -> Data
     )
 
 
+def delivery_summaries(deliveries: DataFrame) -> DataFrame:
+    """The size, reach and completeness of each delivery, which give a cut-off download away."""
+    return deliveries.groupBy("delivered_at").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("region_id").alias("region_count"),
+        F.to_date(F.max("period_end")).alias("latest_end"),
+        F.count_if(~all_present(*LAKE_KEY)).alias("incomplete_keys"),
+        (F.count_if(is_positive("median_sale_price")) / F.count("*")).alias("priced_share"),
+    )
+
+
 def _series_rows(feed: DataFrame) -> DataFrame:
     known_duration = F.col("duration").isin(*WEEKS_IN_DURATION)
     return feed.where(all_present("region_id", "period_end") & known_duration)

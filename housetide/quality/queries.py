@@ -77,6 +77,17 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_cleaning(inputs.lake(), inputs.states(), run_folder(spark, "dropped"))
 
 
+def unmatched_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The region names that reports show without a state, each with a likely correction."""
+    inputs = Inputs(spark, data_dir)
+    return audit.names_without_state(inputs.lake(), inputs.states())
+
+
+def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery's size, regions, newest period and completeness, to check before loading."""
+    return continuity.delivery_summaries(Inputs(spark, data_dir).deliveries())
+
+
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of weeks that are missing from each region's series."""
     return continuity.missing_weeks(Inputs(spark, data_dir).lake())

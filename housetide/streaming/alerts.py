@@ -1,9 +1,9 @@
 """Alerts on prices that the publisher revises after issuing them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from housetide.history.revisions import priced_rows
+from housetide.history.revisions import delivered_prices, latest_prices, successive_prices
 from housetide.schema import KEY_SCHEMA, LAKE_KEY
 from housetide.sources.merge_table import MergeTable
 from housetide.sources.storage import Storage
@@ -30,38 +30,15 @@ def raise_revision_alerts(
     last_prices = MergeTable(spark, f"{location}/prices", _PRICE_SCHEMA)
     alerts = f"{location}/alerts"
     Storage(spark, alerts).make_folder(alerts)
+    is_alarming = F.expr("abs(price - previous_price)") * (100 / percent) > F.col("previous_price")
 
     def compare(prices: DataFrame, batch: int) -> None:
         periods = last_prices.periods_of(prices)
         if periods and not last_prices.has_applied(batch):
             known = last_prices.read(periods).unionByName(prices)
-            _revisions(known, percent).write.parquet(f"{alerts}/batch={batch}", mode="overwrite")
-            last_prices.replace(_last_prices(known), periods, batch)
+            revisions = successive_prices(known).where(is_alarming)
+            revisions.write.parquet(f"{alerts}/batch={batch}", mode="overwrite")
+            last_prices.replace(latest_prices(known), periods, batch)
 
-    prices = priced_rows(deliveries).selectExpr(
-        *LAKE_KEY, "delivered_at", "median_sale_price AS price"
-    )
-    drain(prices, location, compare)
+    drain(delivered_prices(deliveries), location, compare)
     return spark.read.schema(_ALERT_SCHEMA).parquet(alerts, recursiveFileLookup=True)
-
-
-def _revisions(prices: DataFrame, percent: float) -> DataFrame:
-    in_time = Window.partitionBy(*LAKE_KEY).orderBy("delivered_at")
-    return (
-        prices.groupBy(*LAKE_KEY, "delivered_at")
-        .agg(F.max("price").alias("price"))
-        .select(
-            *LAKE_KEY,
-            "delivered_at",
-            F.lag("delivered_at").over(in_time).alias("previous_at"),
-            "price",
-            F.lag("price").over(in_time).alias("previous_price"),
-        )
-        .where(F.expr("abs(price - previous_price)") * (100 / percent) > F.col("previous_price"))
-        .withColumn("price_factor", F.expr("price / previous_price"))
-    )
-
-
-def _last_prices(prices: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("delivered_at", "price")).alias("latest")
-    return prices.groupBy(*LAKE_KEY).agg(latest).select(*LAKE_KEY, "latest.*")

@@ -31,7 +31,8 @@ def load_arrivals(deliveries: DataFrame, location: str, lake: Lake) -> DataFrame
             lake.append(added.hint("rebalance"))
 
     drain(deliveries, location, append_new)
-    return lake.read(DELIVERY_SCHEMA).where(all_present("delivered_at"))
+    without_archive = Lake(lake.spark, lake.location)
+    return without_archive.read(DELIVERY_SCHEMA).where(all_present("delivered_at"))
 
 
 def monitor_lateness(deliveries: DataFrame, location: str, lake_rows: DataFrame) -> DataFrame:

@@ -4,8 +4,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from housetide.sources.merge_table import MergeTable
-
 
 def drain(stream: DataFrame, location: str, apply: Callable[[DataFrame, int], None]) -> None:
     """Pass everything that arrived since the checkpoint to ``apply``, batch by batch.
@@ -19,12 +17,3 @@ def drain(stream: DataFrame, location: str, apply: Callable[[DataFrame, int], No
         .start()
         .awaitTermination()
     )
-
-
-def drain_into(
-    stream: DataFrame, location: str, schema: str, resolve: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Merge each batch into a table, where ``resolve`` leaves one row per key; return the table."""
-    table = MergeTable(stream.sparkSession, f"{location}/table", schema)
-    drain(stream, location, lambda rows, batch: table.merge(rows, resolve, batch))
-    return table.read()

@@ -11,7 +11,7 @@ from housetide.plans.cleaning import candidates, survivors, with_state
 from housetide.plans.staging import with_exact_types
 from housetide.schema import CLEANED_TYPES, KEY_SCHEMA, LAKE_KEY, ddl
 from housetide.sources.merge_table import MergeTable
-from housetide.streaming.batches import drain, drain_into
+from housetide.streaming.batches import drain
 
 _FIGURES_SCHEMA = (
     f"{KEY_SCHEMA}, price double, listings bigint, "
@@ -37,13 +37,20 @@ def maintain_latest_figures(deliveries: DataFrame, location: str) -> DataFrame:
         F.col("delivered_at").alias("first_delivered_at"),
         F.col("delivered_at").alias("last_delivered_at"),
     )
-    return drain_into(figures, location, _FIGURES_SCHEMA, _latest_figures)
+    table = MergeTable(deliveries.sparkSession, f"{location}/table", _FIGURES_SCHEMA)
+    drain(figures, location, lambda rows, batch: table.merge(rows, _latest_figures, batch))
+    return table.read()
 
 
 def maintain_cleaned(deliveries: DataFrame, location: str, states: DataFrame) -> DataFrame:
     """The cleaning model of all rows so far; a new row replaces a duplicate that it outranks."""
-    rivals = with_exact_types(candidates(deliveries, states))
-    return drain_into(rivals, location, ddl(CLEANED_TYPES), survivors)
+    table = MergeTable(deliveries.sparkSession, f"{location}/table", ddl(CLEANED_TYPES))
+
+    def update(rows: DataFrame, batch: int) -> None:
+        table.merge(with_exact_types(candidates(rows, states)), survivors, batch)
+
+    drain(deliveries, location, update)
+    return table.read()
 
 
 def maintain_state_weeks(deliveries: DataFrame, location: str, states: DataFrame) -> DataFrame:
