@@ -3,10 +3,12 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 from housetide.catalog import named_queries
+from housetide.functions.dates import clock_value
 from housetide.jobs.build import build
 from housetide.jobs.compaction import compact
 from housetide.jobs.ingest import ingest
@@ -14,7 +16,7 @@ from housetide.jobs.publish import CONSOLIDATED, publish
 from housetide.jobs.refresh import refresh
 from housetide.quality.lines import validate_lines
 from housetide.session import start_session
-from housetide.sources.deliveries import stream_deliveries
+from housetide.sources.deliveries import land_deliveries, stream_deliveries
 from housetide.sources.lake import Lake
 from housetide.sources.snapshot import read_snapshot
 from housetide.sources.warehouse import DEFAULT_DATABASE, Warehouse
@@ -25,6 +27,7 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 _OPTIONS = {
     "snapshot": {"required": True, "help": "a gzip, tab-separated file or a folder of them"},
     "landing": {"required": True, "help": "the folder in which Parquet deliveries arrive"},
+    "at": {"required": True, "type": datetime.fromisoformat, "help": "the download's time in UTC"},
     "progress": {"required": True, "help": "where the stream keeps its checkpoint"},
     "lake": {"required": True, "help": "the folder of the Parquet lake"},
     "archive": {"help": "Parquet history that counts as part of the lake but is only read"},
@@ -44,6 +47,7 @@ _WAREHOUSE = ("warehouse", "database")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, in the active Spark session if there is one."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, query in named_queries().items():
@@ -70,6 +74,7 @@ def _parser() -> argparse.ArgumentParser:
     add("publish", _publish, *_LAKE, *_WAREHOUSE, "table")
     add("build", _build, *_WAREHOUSE, "table", "states")
     add("validate", _validate, "snapshot", "quarantine", "accepted")
+    add("deliver", _deliver, "snapshot", "landing", "at")
     add("arrivals", _arrivals, "landing", "progress", *_LAKE)
     add("compact", _compact, *_LAKE, "target")
     query = add("query", _query, "data-dir", "output")
@@ -106,6 +111,12 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     faults.groupBy("fault").count().show()
 
 
+def _deliver(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Land a snapshot as a typed delivery for the streaming jobs."""
+    rows = read_snapshot(spark, options.snapshot).rows()
+    land_deliveries(rows.withColumn("delivered_at", clock_value(options.at)), options.landing)
+
+
 def _arrivals(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the new rows of all deliveries that landed since the last call."""
     deliveries = stream_deliveries(spark, options.landing)

@@ -1,4 +1,7 @@
-"""Answering the selections that users saved in the dashboard."""
+"""Answering selections of states, metros and dates: one at a time, or all saved ones at once."""
+
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +12,37 @@ _LISTS_REGIONS = "coalesce(array_size(region_names), 0) > 0"
 _LISTS_STATES = "coalesce(array_size(state_names), 0) > 0"
 
 
+def narrowed(
+    report: DataFrame,
+    state_names: Collection[str] = (),
+    region_names: Collection[str] = (),
+    date_from: date | None = None,
+    date_to: date | None = None,
+) -> DataFrame:
+    """The report rows that pass one selection. Its conditions reach a stored report's scan."""
+    if state_names:
+        report = report.where(F.col("state_name").isin(list(state_names)))
+    if region_names:
+        report = report.where(F.col("region_name").isin(list(region_names)))
+    if date_from:
+        report = report.where(F.to_date("period_begin") >= date_from)
+    if date_to:
+        report = report.where(F.to_date("period_begin") <= date_to)
+    return report
+
+
+def metro_columns(report: DataFrame, metros: Sequence[tuple[str, str]], measure: str) -> DataFrame:
+    """A weekly measure with one column per metro, each given as a region name and a state name."""
+    region_names, state_names = zip(*metros)
+    return (
+        narrowed(report, state_names, region_names)
+        .withColumn("metro", F.concat_ws(", ", "region_name", "state_name"))
+        .groupBy("period_begin")
+        .pivot("metro", [", ".join(metro) for metro in metros])
+        .agg(F.avg(measure))
+    )
+
+
 def selected_rows(report: DataFrame, selections: DataFrame) -> DataFrame:
     """Each selection's ``filter_id`` with every report row that passes it.
 

@@ -23,6 +23,7 @@ RANK_DECIMALS = 4
 
 
 def means_of(measures: Sequence[str] = MEASURES) -> list[Column]:
+    """Aggregates that average each measure under its own name."""
     return [F.expr(f"avg({measure}) AS {measure}") for measure in measures]
 
 

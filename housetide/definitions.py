@@ -16,6 +16,7 @@ _STAND_IN = re.compile(r"^-- with (\w+) = (\w+)$", re.MULTILINE)
 
 
 def has_definition(name: str) -> bool:
+    """False for queries whose result plain SQL cannot state, such as estimates and models."""
     return name in _files()
 
 

@@ -1,5 +1,7 @@
 """Calendar arithmetic on zone-free timestamps."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ WEEKS_PER_YEAR = DAYS_PER_YEAR / 7
 _FIRST_MONDAY = "DATE'1970-01-05'"
 
 
+def clock_value(moment: datetime) -> Column:
+    """A zone-free literal. ``F.lit`` would read the moment in this machine's zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def period_start(column: str, grain: str) -> Column:
     """First day of the calendar ``week``, ``month``, ``quarter`` or ``year`` of a column."""
     return F.trunc(F.to_date(column), grain)
@@ -32,6 +39,7 @@ def week_number(monday: str) -> Column:
 
 
 def monday_of_week_number(column: str) -> Column:
+    """The inverse of ``week_number``."""
     return F.expr(f"date_add({_FIRST_MONDAY}, int(7 * {column}))")
 
 

@@ -17,6 +17,8 @@ from housetide.sources.snapshot import feed_rows, read_snapshot, with_columns_pa
 
 
 class Load(NamedTuple):
+    """What one ingest read and what it appended."""
+
     rows_read: int
     append: Append
 

@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from housetide.functions.dates import month_of
+from housetide.functions.dates import clock_value, month_of
 from housetide.jobs.ingest import new_rows
 from housetide.schema import FEED_COLUMNS
 from housetide.sources.lake import Lake
@@ -34,7 +34,8 @@ def publish_new_rows(
     """Add the delivered rows whose key the table lacks, and return them.
 
     Only the delivery's months are searched for known keys, and only months that gain rows are
-    rewritten. Rewriting them, rather than adding files, keeps each month clustered.
+    rewritten. Rewriting them, rather than adding files, keeps each month clustered. If the job
+    dies while Spark swaps their folders, ``publish`` restores the table from the lake.
     """
     stored = warehouse.table(table)
     delivered = with_month(delivery.selectExpr(*FEED_COLUMNS))
@@ -59,13 +60,14 @@ def read_range(
     begin = F.col("period_begin")
     return consolidated.where(
         F.col(MONTH).between(start.date().replace(day=1), last_day)
-        & (begin >= _clock_value(start))
-        & (begin < _clock_value(end))
+        & (begin >= clock_value(start))
+        & (begin < clock_value(end))
         & F.col("region_name").isin(list(region_names))
     ).drop(MONTH)
 
 
 def with_month(rows: DataFrame) -> DataFrame:
+    """Add the table's partition column."""
     return rows.withColumn(MONTH, month_of("period_begin"))
 
 
@@ -90,7 +92,3 @@ def _months_of(rows: DataFrame) -> set[date | None]:
 def _in_months(months: set[date | None]) -> Column:
     dated = F.col(MONTH).isin(sorted(months - {None}))
     return dated | F.col(MONTH).isNull() if None in months else dated
-
-
-def _clock_value(moment: datetime) -> Column:
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -15,7 +15,7 @@ from housetide.operators.ranking import first_row
 from housetide.session import runs_in_tasks
 from housetide.sources.scratch import materialize
 
-BLOCK_SIZE = 512
+BLOCK_SIZE = 1024
 
 # Correlations are compared at this many decimals, so that rounding cannot break a tie.
 _DECIMALS = 9

@@ -1,4 +1,4 @@
--- Casting through text rounds a double's shortest spelling, and makes NaN and infinities null.
+-- Casting through text starts from a double's shortest spelling; NaN and infinities become null.
 SELECT
   period_begin, period_end, region_type, region_type_id, region_name, region_id, duration,
   active_listings,

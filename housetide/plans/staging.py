@@ -13,6 +13,7 @@ _SHORT_WORDS = {"percent": "pct", "adjusted": "adj", "average": "avg"}
 
 
 def staged_name(feed_column: str) -> str:
+    """What the models call a column of the feed."""
     return "_".join(_SHORT_WORDS.get(word, word) for word in feed_column.split("_"))
 
 

@@ -24,6 +24,8 @@ FACT_ID_PARTS = ("period_begin", "state_code", "region_id")
 
 
 class Star(NamedTuple):
+    """The fact and its dimensions, stored or lazy."""
+
     fact: DataFrame
     regions: DataFrame
     region_types: DataFrame
@@ -31,10 +33,12 @@ class Star(NamedTuple):
 
 
 def region_dimension(cleaned: DataFrame) -> DataFrame:
+    """Every region id with each of its names."""
     return cleaned.select(*REGION_COLUMNS).distinct()
 
 
 def region_type_dimension(cleaned: DataFrame) -> DataFrame:
+    """Every region type id with each of its labels."""
     return cleaned.select(*REGION_TYPE_COLUMNS).distinct()
 
 
@@ -72,6 +76,7 @@ def dimension_members(feed: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def assemble_star(cleaned: DataFrame, members: DataFrame) -> Star:
+    """A star with the facts of ``cleaned`` and the dimensions of ``members``."""
     return Star(
         fact_table(cleaned),
         region_dimension(members),

@@ -1,18 +1,22 @@
 """Typed deliveries as Parquet, one folder each, and such folders as a stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from housetide.schema import DELIVERY_SCHEMA
-from housetide.sources.storage import Entry, Storage
+from housetide.sources.storage import Storage
 
 _FOLDER = "delivery"
 
 
 def latest_delivery(deliveries: DataFrame) -> DataFrame:
     """The rows with the greatest ``delivered_at``."""
-    newest = deliveries.select(F.max("delivered_at")).scalar()
-    return deliveries.where(F.col("delivered_at") == newest)
+    return deliveries.where(F.col("delivered_at") == _latest_time(deliveries))
+
+
+def earlier_deliveries(deliveries: DataFrame) -> DataFrame:
+    """The rows of all deliveries but the latest."""
+    return deliveries.where(F.col("delivered_at") < _latest_time(deliveries))
 
 
 def write_deliveries(deliveries: DataFrame, location: str) -> None:
@@ -24,14 +28,23 @@ def write_deliveries(deliveries: DataFrame, location: str) -> None:
     )
 
 
-def delivery_folders(spark: SparkSession, location: str) -> list[Entry]:
-    """The folders that ``write_deliveries`` left, oldest delivery first."""
-    return Storage(spark, location).glob(f"{location}/{_FOLDER}=*")
+def land_deliveries(deliveries: DataFrame, landing: str) -> None:
+    """Add deliveries to a landing folder, oldest first.
 
+    They are written out of sight and then moved in, so that a stream sees each one whole.
+    """
+    storage = Storage(deliveries.sparkSession, landing)
+    incoming = storage.new_path(f"{landing}/_incoming-")
+    write_deliveries(deliveries, incoming.path)
+    for folder in storage.glob(f"{incoming.path}/{_FOLDER}=*"):
+        storage.move(folder.path, f"{landing}/{folder.name}")
+    incoming.discard()
 
-def stream_deliveries(spark: SparkSession, landing: str) -> DataFrame:
-    """The files that appear below a landing folder, as a stream with the declared schema.
 
-    Write a delivery elsewhere and move its folder in, so that it arrives whole.
-    """
+def stream_deliveries(spark: SparkSession, landing: str) -> DataFrame:
+    """The files that appear below a landing folder, as a stream with the declared schema."""
     return spark.readStream.schema(DELIVERY_SCHEMA).parquet(landing, recursiveFileLookup=True)
+
+
+def _latest_time(deliveries: DataFrame) -> Column:
+    return deliveries.select(F.max("delivered_at")).scalar()

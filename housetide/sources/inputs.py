@@ -24,6 +24,7 @@ class Inputs:
         self.data_dir = data_dir
 
     def location(self, table: str) -> str:
+        """Where a table lies."""
         return f"{self.data_dir}/{table}.parquet"
 
     def lake(self) -> DataFrame:

@@ -39,9 +39,11 @@ class MergeTable:
             self._version = {"number": 0, "grain": grain, "batch": None, "folders": {}}
 
     def exists(self) -> bool:
+        """True once a first write has been published."""
         return self._version["number"] > 0
 
     def has_applied(self, batch: int | str | None) -> bool:
+        """True if ``batch`` made the current version."""
         return batch is not None and batch == self._version["batch"]
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:

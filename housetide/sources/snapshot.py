@@ -15,7 +15,6 @@ from housetide.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 _HEADER_PATTERN = "(?i)^" + "\t".join(f'({name}|"{name}")' for name in FEED_COLUMNS) + r"\z"
-_NO_HEADER = "NO_HEADER"
 # Small row groups let many tasks share the lines of one file.
 _SPLITTABLE = {"parquet.block.size": 8 * 2**20}
 # With spare tasks, two large files seldom hash to the same one.
@@ -53,6 +52,7 @@ def read_snapshot(spark: SparkSession, location: str) -> Snapshot:
     row_count = int(parts.filled_lines.sum() - starts.starts_filled.sum())
     log.info("Read %d rows from %s", row_count, location)
 
+    # Positions are consecutive within a part, so an offset per part turns them into line numbers.
     lines_before = parts.groupby("file_name").lines.cumsum() - parts.lines
     parts["origin"] -= lines_before + 1
     numbering = spark.createDataFrame(pa.table(parts), summary.schema)
@@ -90,16 +90,15 @@ def is_feed_header(line: str) -> Column:
 def land_snapshot(lines: DataFrame, location: str) -> None:
     """Store downloaded lines as the gzip files they came from: one per name, in line order.
 
-    A file whose first line is absent or blank gets a stand-in, so that its first row is not
-    taken for the header.
+    A file without a line 1 gets an empty one, so that its first row is not taken for the header.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
     is_first = F.col("line_no") == 1
     headers = (
         lines.select("file_name")
         .distinct()
-        .join(lines.where(is_first & ~is_blank("line_text")), "file_name", "left")
-        .select("file_name", F.coalesce("line_text", F.lit(_NO_HEADER)).alias("line_text"))
+        .join(lines.where(is_first), "file_name", "left")
+        .select("file_name", F.coalesce("line_text", F.lit("")).alias("line_text"))
     )
     (
         lines.where(~is_first)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from housetide.history.revisions import delivered_prices, latest_prices, successive_prices
-from housetide.schema import KEY_SCHEMA, LAKE_KEY
+from housetide.schema import KEY_SCHEMA
 from housetide.sources.merge_table import MergeTable
 from housetide.sources.storage import Storage
 from housetide.streaming.batches import drain

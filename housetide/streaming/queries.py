@@ -5,10 +5,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from housetide.sources.deliveries import delivery_folders, stream_deliveries, write_deliveries
+from housetide.sources.deliveries import (
+    earlier_deliveries,
+    land_deliveries,
+    latest_delivery,
+    stream_deliveries,
+)
 from housetide.sources.inputs import Inputs
 from housetide.sources.scratch import run_folder
-from housetide.sources.storage import Storage
 from housetide.streaming import alerts, arrivals, current
 
 StreamJob = Callable[[DataFrame, str], DataFrame]
@@ -50,14 +54,8 @@ def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replay(inputs: Inputs, job: StreamJob) -> DataFrame:
     """Land the backlog of deliveries and run the job; then land the newest and resume it."""
-    spark = inputs.spark
-    folder = run_folder(spark, "stream")
-    storage, landing = Storage(spark, folder), f"{folder}/landing"
-    write_deliveries(inputs.deliveries(), f"{folder}/downloads")
-    downloads = delivery_folders(spark, f"{folder}/downloads")
-    storage.make_folder(landing)
-    for wave in (downloads[:-1], downloads[-1:]):
-        for download in wave:
-            storage.move(download.path, f"{landing}/{download.name}")
-        result = job(stream_deliveries(spark, landing), f"{folder}/job")
+    folder, deliveries = run_folder(inputs.spark, "stream"), inputs.deliveries()
+    for wave in (earlier_deliveries(deliveries), latest_delivery(deliveries)):
+        land_deliveries(wave, f"{folder}/landing")
+        result = job(stream_deliveries(inputs.spark, f"{folder}/landing"), f"{folder}/job")
     return result

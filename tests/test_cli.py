@@ -1,15 +1,17 @@
 from housetide.cli import main
-from tests.support import delivered, deliveries, feed_row, values, write_snapshot
+from tests.support import feed_row, values, write_snapshot
 
 
 def test_the_stages_can_be_run_one_by_one(spark, tmp_path, states_csv):
     snapshot = write_snapshot(tmp_path / "week.gz", [feed_row(0, 1.0)] * 2)
-    deliveries(spark, [delivered(0, 1, 2.0)]).write.parquet(f"{tmp_path}/landing")
+    next_snapshot = write_snapshot(tmp_path / "next.gz", [feed_row(0, 9.0), feed_row(1, 2.0)])
+    landing = f"--landing={tmp_path}/landing"
     lake, compacted = f"--lake={tmp_path}/lake", f"{tmp_path}/compacted"
     warehouse = [f"--warehouse={tmp_path}/warehouse", "--database=command_line"]
 
     main(["ingest", lake, f"--snapshot={snapshot}"])
-    main(["arrivals", lake, f"--landing={tmp_path}/landing", f"--progress={tmp_path}/progress"])
+    main(["deliver", landing, f"--snapshot={next_snapshot}", "--at=2024-01-17 23:59"])
+    main(["arrivals", lake, landing, f"--progress={tmp_path}/progress"])
     main(["compact", lake, f"--target={compacted}"])
     main(["publish", f"--lake={compacted}", *warehouse])
     main(["build", f"--states={states_csv}", *warehouse])
@@ -19,6 +21,14 @@ def test_the_stages_can_be_run_one_by_one(spark, tmp_path, states_csv):
     assert values(report, "avg_median_sale_price") == [(1,), (2,)]
 
 
+def test_a_snapshot_file_can_be_validated(spark, tmp_path):
+    snapshot = write_snapshot(tmp_path / "week.gz", [feed_row(), feed_row(region_id=None)])
+    outputs = [f"--quarantine={tmp_path}/faulty", f"--accepted={tmp_path}/sound"]
+    main(["validate", f"--snapshot={snapshot}", *outputs])
+    faults = values(spark.read.parquet(f"{tmp_path}/faulty"), "line_no", "fault")
+    assert faults == [(3, "missing_key")]
+
+
 def test_a_named_query_can_be_listed_and_stored(spark, tmp_path, sample_tables, capsys):
     main(["list"])
     assert "series_gaps" in capsys.readouterr().out

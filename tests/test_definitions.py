@@ -1,5 +1,7 @@
 """Every query against its plain SQL definition, and every query on tables without rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from housetide.catalog import named_queries
@@ -11,20 +13,34 @@ DEFINED = [name for name in QUERIES if has_definition(name)]
 UNDEFINED = [name for name in QUERIES if name not in DEFINED]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition_on_damaged_tables(spark, damaged_tables, name):
-    expected = defined_result(name, damaged_tables)
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, str(damaged_tables)).toArrow(), expected)
+@pytest.fixture(scope="module")
+def folders(damaged_tables, empty_tables):
+    return {"damaged": str(damaged_tables), "empty": str(empty_tables)}
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, folders):
+    """The selected tests' queries, started a few at a time because each leaves most cores idle."""
+
+    def run(name, tables):
+        return QUERIES[name](spark.newSession(), folders[tables]).toArrow()
+
+    selected = [test.callspec.params for test in request.session.items if test.path == request.path]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["damaged", "empty"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition_on_empty_tables(spark, empty_tables, name):
-    expected = defined_result(name, empty_tables)
-    assert_same_rows(QUERIES[name](spark, str(empty_tables)).toArrow(), expected)
+def test_query_matches_its_definition(runs, folders, name, tables):
+    expected = defined_result(name, folders[tables])
+    assert expected.num_rows > 0 or tables == "empty"
+    assert_same_rows(runs[name, tables].result(), expected)
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", UNDEFINED)
-def test_query_without_definition_finds_nothing_in_empty_tables(spark, empty_tables, name):
-    rows = QUERIES[name](spark, str(empty_tables)).collect()
-    assert not any(value for row in rows for value in row)
+def test_query_without_definition_finds_nothing(runs, name, tables):
+    rows = runs[name, tables].result().to_pylist()
+    assert not any(value for row in rows for value in row.values())

@@ -25,6 +25,7 @@ from tests.support import (
     data_files,
     feed,
     feed_row,
+    settings,
     snapshot_line,
     values,
     write_snapshot,
