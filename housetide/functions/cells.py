@@ -25,9 +25,8 @@ def typed_cell(column: str, data_type: str) -> Column:
     return F.expr(f"IF({well_spelled}, try_cast({column} AS {data_type}), NULL)")
 
 
-def cells_of(line: str) -> Column:
+def cells_of(text: Column) -> Column:
     """A line split at every tab, without the double quotes that enclose a cell."""
-    text = F.col(line)
     unquoted = F.when(text.contains('"'), F.regexp_replace(text, _QUOTED_CELL, "$1"))
     return F.split(unquoted.otherwise(text), "\t")
 

@@ -9,11 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from housetide.functions.keys import all_present
-from housetide.operators.joins import without_keys_of
+from housetide.operators.joins import join_on, keys_lacking
 from housetide.schema import LAKE_KEY
 from housetide.sources.lake import Append, Lake
 from housetide.sources.sizing import MIN_FILES, files_for
-from housetide.sources.snapshot import feed_rows, read_snapshot, with_columns_parsed
+from housetide.sources.snapshot import feed_rows, read_snapshot, with_key
 
 
 class Load(NamedTuple):
@@ -31,7 +31,7 @@ def new_rows(rows: DataFrame, known: DataFrame, match_null_keys: bool = True) ->
     """
     if not match_null_keys:
         known = known.where(all_present(*LAKE_KEY))
-    return without_keys_of(rows, known, LAKE_KEY)
+    return join_on(rows, keys_lacking(rows, known, LAKE_KEY), LAKE_KEY, "left_semi")
 
 
 def ingest(snapshot: str, lake: Lake, match_null_keys: bool = True) -> Load:
@@ -49,8 +49,7 @@ def load_snapshot(location: str, lake: Lake, match_null_keys: bool = True) -> Lo
     lines = snapshot.data_lines()
     if not lake.is_empty():
         lake.check_columns()
-        keyed = with_columns_parsed(lines, LAKE_KEY)
-        lines = new_rows(keyed, lake.read(), match_null_keys).select("line_text")
+        lines = new_rows(with_key(lines), lake.read(), match_null_keys).select("line_text")
     # How much of a large snapshot is new shows only at run time, so Spark sizes those files.
     is_large = files_for(snapshot.row_count) > MIN_FILES
     lines = lines.hint("rebalance") if is_large else lines.repartition(MIN_FILES)

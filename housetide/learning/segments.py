@@ -25,7 +25,8 @@ _GOOD_ENOUGH = 0.4
 
 def segment_regions(feed: DataFrame, segments: int = 5) -> DataFrame:
     """Label regions by k-means on their standardised log traits; segment 0 is the cheapest."""
-    regions = materialize(region_traits(feed, SEGMENT_TRAITS))
+    # K-means draws its starting points by row position, so the rows are put in a fixed order.
+    regions = materialize(region_traits(feed, SEGMENT_TRAITS).orderBy("region_id"))
     if regions.isEmpty():
         return regions.withColumn("segment", F.lit(0))
 

@@ -37,3 +37,15 @@ def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
 def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``other``, repeats included; null matches null."""
     return join_on(rows, other.select(*keys).distinct(), keys, "left_anti")
+
+
+def keys_lacking(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys of ``rows`` that do not occur in ``other``; null matches null.
+
+    Where ``other`` is much the larger, this beats an anti join: its keys are shuffled once, with
+    repeats merged beforehand, and are never sorted.
+    """
+    offered = rows.selectExpr(*keys, "false AS _known")
+    known = other.selectExpr(*keys, "true AS _known")
+    sides = offered.union(known).groupBy(*keys).agg(F.max("_known").alias("_known"))
+    return sides.where("NOT _known").drop("_known")

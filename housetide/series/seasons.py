@@ -53,7 +53,7 @@ def monthly_profile(prices: DataFrame, min_weeks: int = 40) -> DataFrame:
 def adjusted_series(feed: DataFrame) -> DataFrame:
     """Split each region's weekly price, listings and sales into parts that add up to the value.
 
-    ``adjusted_value`` is the value without its season. An outlier ends up in ``remainder``.
+    ``adjusted_value`` is the value over its seasonal factor. An outlier ends up in ``remainder``.
     """
     figures = {
         "price": F.max(positive("median_sale_price")),
@@ -72,7 +72,7 @@ def adjusted_series(feed: DataFrame) -> DataFrame:
             "trend",
             "season",
             "value - trend - season AS remainder",
-            "value - season AS adjusted_value",
+            "value / exp(log_season) AS adjusted_value",
             "is_outlier",
         )
     )

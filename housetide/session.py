@@ -29,10 +29,8 @@ def tune(spark: SparkSession) -> SparkSession:
         # Fused code for 40-column rows makes methods that the JVM compiles late or never. With
         # this limit Spark splits such stages into small methods, which run 2 to 4 times faster.
         "spark.sql.codegen.hugeMethodLimit": 3000,
-        # List the folders of a partitioned table with one task per core, not one per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
-            spark.sparkContext.defaultParallelism
-        ),
+        # A table has about a hundred month folders, and listing them needs no task for each.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": 16,
     }
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from housetide.functions.cells import cells_of, is_blank, typed_cell
-from housetide.schema import FEED_COLUMNS, FEED_TYPES
+from housetide.schema import FEED_COLUMNS, FEED_TYPES, LAKE_KEY
 from housetide.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -62,19 +62,24 @@ def read_snapshot(spark: SparkSession, location: str) -> Snapshot:
     return Snapshot(lines, row_count)
 
 
+def with_key(lines: DataFrame) -> DataFrame:
+    """Add the lake's key to each ``line_text``, without splitting the cells that follow it."""
+    leading_cells = 1 + max(map(FEED_COLUMNS.index, LAKE_KEY))
+    start = F.substring_index("line_text", "\t", leading_cells)
+    return _with_columns(lines, start, LAKE_KEY).drop("cells")
+
+
 def feed_rows(lines: DataFrame) -> DataFrame:
     """Each ``line_text`` as a row of the feed."""
     return with_columns_parsed(lines).selectExpr(*FEED_COLUMNS)
 
 
-def with_columns_parsed(lines: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
-    """Add a line's ``cells``, and the given feed columns read from them by position.
+def with_columns_parsed(lines: DataFrame) -> DataFrame:
+    """Add a line's ``cells``, and the feed's columns read from them by position.
 
     A cell that is missing or is no value of its column's type gives null.
     """
-    return lines.withColumn("cells", cells_of("line_text")).withColumns(
-        {name: typed_cell(cell_of(name), FEED_TYPES[name]) for name in columns}
-    )
+    return _with_columns(lines, F.col("line_text"), FEED_COLUMNS)
 
 
 def cell_of(column: str) -> str:
@@ -113,6 +118,12 @@ def land_snapshot(lines: DataFrame, location: str) -> None:
     )
 
 
+def _with_columns(lines: DataFrame, text: Column, columns: Sequence[str]) -> DataFrame:
+    return lines.withColumn("cells", cells_of(text)).withColumns(
+        {name: typed_cell(cell_of(name), FEED_TYPES[name]) for name in columns}
+    )
+
+
 def _text_lines(spark: SparkSession, location: str) -> DataFrame:
     return (
         spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=False)

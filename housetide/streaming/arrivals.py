@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from housetide.functions.keys import all_present
-from housetide.jobs.ingest import new_rows
 from housetide.operators.joins import join_on
 from housetide.schema import DELIVERY_SCHEMA, KEY_SCHEMA, LAKE_KEY
 from housetide.sources.lake import Lake
@@ -26,7 +25,7 @@ def load_arrivals(deliveries: DataFrame, location: str, lake: Lake) -> DataFrame
 
     def append_new(rows: DataFrame, _batch: int) -> None:
         with lake.writing():
-            unseen = new_rows(_first_deliveries(rows), lake.read())
+            unseen = _unseen_keys(rows, lake.read())
             added = join_on(rows, unseen, [*LAKE_KEY, "delivered_at"], "left_semi")
             lake.append(added.hint("rebalance"))
 
@@ -46,7 +45,7 @@ def monitor_lateness(deliveries: DataFrame, location: str, lake_rows: DataFrame)
     )
 
     def record(keys: DataFrame, batch: int) -> None:
-        unseen = materialize(new_rows(_first_deliveries(keys), lake_rows))
+        unseen = materialize(_unseen_keys(keys, lake_rows))
         first_seen.merge(unseen, _first_deliveries, batch)
 
     keyed = deliveries.where(all_present(*LAKE_KEY))
@@ -60,5 +59,20 @@ def monitor_lateness(deliveries: DataFrame, location: str, lake_rows: DataFrame)
     )
 
 
+def _unseen_keys(rows: DataFrame, lake_rows: DataFrame) -> DataFrame:
+    """The delivered keys that the lake lacks, with their first delivery, in a single shuffle."""
+    return (
+        rows.select(*LAKE_KEY, "delivered_at")
+        .unionByName(lake_rows.select(*LAKE_KEY), allowMissingColumns=True)
+        .groupBy(*LAKE_KEY)
+        .agg(
+            F.expr("any(delivered_at IS NULL) AS in_lake"),
+            F.min("delivered_at").alias("delivered_at"),
+        )
+        .where("NOT in_lake")
+        .drop("in_lake")
+    )
+
+
 def _first_deliveries(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*LAKE_KEY).agg(F.min("delivered_at").alias("delivered_at"))

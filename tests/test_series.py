@@ -40,6 +40,7 @@ def test_parts_are_finite_and_add_up_on_damaged_tables(spark, damaged_tables):
     parts = adjusted_series(Inputs(spark, str(damaged_tables)).lake()).toPandas()
     assert not parts.duplicated(["region_id", "metric_name", "week_start"]).any()
     assert np.allclose(parts.trend + parts.season + parts.remainder, parts.value)
+    assert (parts.adjusted_value >= 0).all()
 
 
 def market(region_id, heat, price_heat=None):
