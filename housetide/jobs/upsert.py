@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from housetide.functions.keys import all_present
 from housetide.operators.joins import join_on, without_keys_of
 from housetide.schema import FEED_SCHEMA, LAKE_KEY
-from housetide.sources.deliveries import write_deliveries
+from housetide.sources.deliveries import land_deliveries
 from housetide.sources.merge_table import MergeTable
 
 REVISED_SCHEMA = f"{FEED_SCHEMA}, delivered_at timestamp_ntz"
@@ -28,7 +28,7 @@ def upsert(table: MergeTable, deliveries: DataFrame, quarantine: str) -> DataFra
     one pass and a repeated merge changes nothing.
     """
     has_key = all_present(*LAKE_KEY)
-    write_deliveries(deliveries.where(~has_key), quarantine)
+    land_deliveries(deliveries.where(~has_key), quarantine)
     table.merge(deliveries.where(has_key), _latest_rows)
     return table.read()
 

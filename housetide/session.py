@@ -29,6 +29,8 @@ def tune(spark: SparkSession) -> SparkSession:
         # Fused code for 40-column rows makes methods that the JVM compiles late or never. With
         # this limit Spark splits such stages into small methods, which run 2 to 4 times faster.
         "spark.sql.codegen.hugeMethodLimit": 3000,
+        # These rows compress to little but cost much to process, so spread small shuffles too.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         # A table has about a hundred month folders, and listing them needs no task for each.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": 16,
     }

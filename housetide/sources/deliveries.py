@@ -1,11 +1,15 @@
 """Typed deliveries as Parquet, one folder each, and such folders as a stream."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from housetide.schema import DELIVERY_SCHEMA
 from housetide.sources.storage import Storage
 
+log = logging.getLogger(__name__)
+
 _FOLDER = "delivery"
 
 
@@ -19,25 +23,21 @@ def earlier_deliveries(deliveries: DataFrame) -> DataFrame:
     return deliveries.where(F.col("delivered_at") < _latest_time(deliveries))
 
 
-def write_deliveries(deliveries: DataFrame, location: str) -> None:
-    """Write each delivery to its own folder, replacing only an earlier copy of the same one."""
-    (
-        deliveries.withColumn(_FOLDER, F.col("delivered_at"))
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(location, mode="overwrite", partitionBy=_FOLDER)
-    )
-
-
 def land_deliveries(deliveries: DataFrame, landing: str) -> None:
-    """Add deliveries to a landing folder, oldest first.
+    """Give each delivery a folder below ``landing``, unless it has one from an earlier call.
 
-    They are written out of sight and then moved in, so that a stream sees each one whole.
+    They are written out of sight and moved in oldest first, so that readers see each one whole.
     """
     storage = Storage(deliveries.sparkSession, landing)
     incoming = storage.new_path(f"{landing}/_incoming-")
-    write_deliveries(deliveries, incoming.path)
+    by_delivery = deliveries.withColumn(_FOLDER, F.col("delivered_at"))
+    by_delivery.write.parquet(incoming.path, partitionBy=_FOLDER)
     for folder in storage.glob(f"{incoming.path}/{_FOLDER}=*"):
-        storage.move(folder.path, f"{landing}/{folder.name}")
+        target = f"{landing}/{folder.name}"
+        if storage.exists(target):
+            log.warning("Keeping %s, which has landed before", target)
+        else:
+            storage.move(folder.path, target)
     incoming.discard()
 
 

@@ -54,10 +54,6 @@ class Storage:
             entries.append(Entry(path, path.rpartition("/")[2], modified))
         return sorted(entries)
 
-    def size(self, path: str) -> int:
-        """Bytes in a file, or in all files below a folder."""
-        return self._files.getContentSummary(self._path(path)).getLength()
-
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
         try:

@@ -23,22 +23,25 @@ def raise_revision_alerts(
 ) -> DataFrame:
     """Append an alert whenever a key's price moves by over ``percent``; return all alerts so far.
 
-    Deliveries must arrive whole and oldest first. A batch writes its alerts to a folder of its
-    own before it records its prices, so a replay either rewrites the same alerts or is skipped.
+    Deliveries must arrive whole and oldest first. A batch's alerts appear at once, in a folder of
+    its own and before its prices are recorded, so a replayed batch neither loses nor repeats any.
     """
     spark = deliveries.sparkSession
     last_prices = MergeTable(spark, f"{location}/prices", _PRICE_SCHEMA)
     alerts = f"{location}/alerts"
-    Storage(spark, alerts).make_folder(alerts)
+    storage = Storage(spark, alerts)
+    storage.make_folder(alerts)
     is_alarming = F.expr("abs(price - previous_price)") * (100 / percent) > F.col("previous_price")
 
     def compare(prices: DataFrame, batch: int) -> None:
         periods = last_prices.periods_of(prices)
-        if periods and not last_prices.has_applied(batch):
-            known = last_prices.read(periods).unionByName(prices)
-            revisions = successive_prices(known).where(is_alarming)
-            revisions.write.parquet(f"{alerts}/batch={batch}", mode="overwrite")
-            last_prices.replace(latest_prices(known), periods, batch)
+        known = last_prices.read(periods).unionByName(prices)
+        folder = f"{alerts}/batch={batch}"
+        if not storage.exists(folder):
+            draft = storage.new_path(f"{alerts}/_draft-").path
+            successive_prices(known).where(is_alarming).write.parquet(draft)
+            storage.move(draft, folder)
+        last_prices.replace(latest_prices(known), periods)
 
     drain(delivered_prices(deliveries), location, compare)
     return spark.read.schema(_ALERT_SCHEMA).parquet(alerts, recursiveFileLookup=True)
