@@ -45,8 +45,14 @@ def median_of_sorted(column: str) -> Column:
 
 
 def exact(column: str) -> Column:
-    """A double as a nine-place decimal. NaN and infinities become null; an overflow raises."""
-    return F.expr(f"CAST({column} AS {EXACT})")
+    """A double as a nine-place decimal. NaN and infinities become null; an overflow raises.
+
+    Spark's cast goes through text. Most figures are a whole number of billionths that a double
+    holds exactly, and get the same decimal faster by arithmetic.
+    """
+    is_simple = f"abs({column}) < 4e6 AND {_has_nine_places(column)}"
+    billionths = f"CAST(bigint(rint({column} * 1e9)) AS decimal(28,0))"
+    return F.expr(f"IF({is_simple}, {billionths} * 0.000000001BD, CAST({column} AS {EXACT}))")
 
 
 def nine_places(column: str) -> Column:
@@ -55,8 +61,7 @@ def nine_places(column: str) -> Column:
     It is half the size in a shuffle, and only the rare values with more than nine places pay for
     a decimal conversion.
     """
-    already_short = f"rint({column} * 1e9) / 1e9 - {column} = 0"
-    return F.expr(f"IF({already_short}, {column}, double(CAST({column} AS {EXACT})))")
+    return F.expr(f"IF({_has_nine_places(column)}, {column}, double(CAST({column} AS {EXACT})))")
 
 
 def exact_mean(total: str, count: str) -> Column:
@@ -70,3 +75,8 @@ def exact_mean(total: str, count: str) -> Column:
 def percent(share: Column) -> Column:
     """An exact share times 100. Without the narrowing cast Spark would drop three places."""
     return (share.cast("decimal(34,9)") * 100).cast(EXACT)
+
+
+def _has_nine_places(column: str) -> str:
+    """SQL that is true for a finite double with at most nine decimal places."""
+    return f"rint({column} * 1e9) / 1e9 - {column} = 0"

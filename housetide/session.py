@@ -18,6 +18,7 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.app.name": "housetide",
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return tune(SparkSession.builder.config(map=defaults | dict(settings or {})).getOrCreate())

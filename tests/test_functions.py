@@ -6,6 +6,7 @@ from hashlib import md5
 from pyspark.sql import functions as F
 
 from housetide.functions import cells, dates, keys, names, numbers
+from housetide.schema import EXACT
 from tests.support import feed, feed_row
 
 
@@ -39,6 +40,13 @@ def test_exact_rounds_the_shortest_spelling_half_away_from_zero(spark):
     assert apply(spark, numbers.exact("x"), doubles, "double") == expected
 
 
+def test_exact_equals_a_plain_cast_at_every_magnitude_and_length(spark):
+    any_double = "(rand(1) - 0.5) * pow(10, id % 20 - 10)"
+    scale = "pow(10, id div 20 % 12)"
+    doubles = spark.range(200_000).selectExpr(f"rint({any_double} * {scale}) / {scale} AS x")
+    assert doubles.where(~numbers.exact("x").eqNullSafe(F.col("x").cast(EXACT))).isEmpty()
+
+
 def test_nine_places_stands_for_the_same_decimal(spark):
     doubles = [0.1 + 0.2, 1 / 3, 0.1234567895, 8388607.1234567891, 1e12 / 7, -4e-10, math.nan]
     rounded = apply(spark, numbers.nine_places("x"), doubles, "double")
