@@ -17,7 +17,8 @@ from housetide.jobs.refresh import refresh
 from housetide.quality.lines import validate_lines
 from housetide.session import start_session
 from housetide.sources.deliveries import land_deliveries, stream_deliveries
-from housetide.sources.lake import Lake
+from housetide.sources.lake import Lake, UnreadableLakeError
+from housetide.sources.lock import LocationBusyError
 from housetide.sources.snapshot import read_snapshot
 from housetide.sources.warehouse import DEFAULT_DATABASE, Warehouse
 from housetide.streaming.arrivals import load_arrivals
@@ -55,7 +56,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("housetide").setLevel(logging.INFO)
-    options.run(SparkSession.getActiveSession() or start_session(), options)
+    try:
+        options.run(SparkSession.getActiveSession() or start_session(), options)
+    except (LocationBusyError, UnreadableLakeError) as error:
+        raise SystemExit(f"housetide: {error}") from error
 
 
 def _parser() -> argparse.ArgumentParser:

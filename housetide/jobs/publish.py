@@ -20,6 +20,9 @@ log = logging.getLogger(__name__)
 CONSOLIDATED = "consolidated"
 MONTH = "period_month"
 
+# Beyond this many ranges a shuffle's blocks get too small, so each task writes several files.
+_MOST_RANGES = 20_000
+
 
 def publish(lake: Lake, warehouse: Warehouse, table: str = CONSOLIDATED) -> DataFrame:
     """Replace the whole table with the lake's rows and return it; the lake is only read."""
@@ -77,9 +80,10 @@ def _clustered(rows: DataFrame) -> DataFrame:
     The input partition is the last range key, so a region that outgrows a file is spread over
     several, even if its rows are all alike.
     """
+    ranges = min(files_for(rows.count()), _MOST_RANGES)
     return (
         rows.withColumn("_input", F.spark_partition_id())
-        .repartitionByRange(files_for(rows.count()), MONTH, "region_name", "_input")
+        .repartitionByRange(ranges, MONTH, "region_name", "_input")
         .drop("_input")
         .sortWithinPartitions(MONTH, "region_name")
     )

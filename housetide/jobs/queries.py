@@ -22,13 +22,15 @@ from housetide.jobs.publish import (
     with_month,
 )
 from housetide.jobs.refresh import LAKE, refresh
-from housetide.jobs.upsert import open_revised_table, upsert
+from housetide.jobs.upsert import open_revised_table, revised_as_of, upsert
 from housetide.operators.relations import row_counts, stack
 from housetide.plans import marts
+from housetide.plans.reports import PRICE_METRICS, price_report
+from housetide.plans.star import star_of_feed
 from housetide.sources.deliveries import latest_delivery
 from housetide.sources.inputs import Inputs
 from housetide.sources.lake import Lake
-from housetide.sources.scratch import run_folder
+from housetide.sources.scratch import materialize, run_folder
 from housetide.sources.snapshot import read_snapshot
 from housetide.sources.warehouse import Warehouse
 
@@ -149,6 +151,15 @@ def upsert_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert(table, inputs.deliveries(), run_folder(spark, "quarantine"))
 
 
+def report_as_of(
+    spark: SparkSession, data_dir: str, moment: datetime = datetime(2026, 3, 5)
+) -> DataFrame:
+    """The weekly price report as it read at a past moment, with only the revisions known then."""
+    inputs = Inputs(spark, data_dir)
+    feed = materialize(revised_as_of(inputs.lake(), inputs.deliveries(), moment))
+    return price_report(star_of_feed(feed, inputs.states(), PRICE_METRICS))
+
+
 def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts per month around compacting the lake from many small files."""
     rows = Inputs(spark, data_dir).lake()

@@ -1,8 +1,11 @@
 """A copy of the lake in which the publisher's revisions replace the figures first loaded."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from housetide.functions.dates import clock_value
 from housetide.functions.keys import all_present
 from housetide.operators.joins import join_on, without_keys_of
 from housetide.schema import FEED_SCHEMA, LAKE_KEY
@@ -16,7 +19,7 @@ def open_revised_table(spark: SparkSession, location: str, lake_rows: DataFrame)
     """The table at a location, started from the lake's rows if it does not exist yet."""
     table = MergeTable(spark, location, REVISED_SCHEMA)
     if not table.exists():
-        table.replace(lake_rows.withColumn("delivered_at", F.lit(None).cast("timestamp_ntz")))
+        table.replace(_undelivered(lake_rows))
     return table
 
 
@@ -33,6 +36,16 @@ def upsert(table: MergeTable, deliveries: DataFrame, quarantine: str) -> DataFra
     return table.read()
 
 
+def revised_as_of(lake_rows: DataFrame, deliveries: DataFrame, moment: datetime) -> DataFrame:
+    """The rows that the table held once every delivery up to a moment had been merged."""
+    known = deliveries.where(F.col("delivered_at") <= clock_value(moment))
+    return _latest_rows(_undelivered(lake_rows).unionByName(known.where(all_present(*LAKE_KEY))))
+
+
+def _undelivered(lake_rows: DataFrame) -> DataFrame:
+    return lake_rows.withColumn("delivered_at", F.lit(None).cast("timestamp_ntz"))
+
+
 def _latest_rows(rows: DataFrame) -> DataFrame:
     delivered = rows.where("delivered_at IS NOT NULL")
     latest = delivered.groupBy(*LAKE_KEY).agg(F.max("delivered_at").alias("delivered_at"))

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -17,6 +18,8 @@ log = logging.getLogger(__name__)
 
 _STAGE_PREFIX = "_append-"
 _SEAL = "_SEALED"
+# An object store moves a file by copying it, which is slow one at a time.
+_MOVES_AT_ONCE = 16
 
 
 class UnreadableLakeError(RuntimeError):
@@ -126,5 +129,6 @@ class Lake:
         return {path: target for path, target in moves.items() if not self._storage.exists(target)}
 
     def _move_in(self, append_id: str) -> None:
-        for path, target in self._pending_moves(append_id).items():
-            self._storage.move(path, target)
+        moves = self._pending_moves(append_id)
+        with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+            list(pool.map(self._storage.move, moves, moves.values()))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from housetide.session import tune
 from housetide.sources.scratch import run_folder
+from housetide.sources.sizing import ROWS_PER_FILE
 from housetide.sources.storage import Storage
 
 DEFAULT_DATABASE = "housetide"
@@ -50,12 +51,15 @@ class Warehouse:
             partitionBy=partition_by,
             path=self._folder(table),
             partitionOverwriteMode="static",
+            maxRecordsPerFile=ROWS_PER_FILE,
         )
         return self.table(table)
 
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: str) -> DataFrame:
         """Replace the partitions that ``rows`` fall in, leave the others, and read all back."""
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer = rows.write.options(
+            partitionOverwriteMode="dynamic", maxRecordsPerFile=ROWS_PER_FILE
+        )
         writer.parquet(self._folder(table), mode="overwrite", partitionBy=partition_by)
         self.spark.catalog.recoverPartitions(self._name(table))
         return self.table(table)
