@@ -1,5 +1,6 @@
 """A stored weekly price report that is patched per delivery instead of being rebuilt."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -17,11 +18,13 @@ from housetide.sources.lake import Lake
 from housetide.sources.merge_table import MergeTable
 from housetide.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _MEMBER_SCHEMA = ddl({name: CLEANED_TYPES[name] for name in MEMBER_COLUMNS} | {"facts": "bigint"})
 
 
 class LiveReport:
-    """Keeps a lake and its weekly price report in step; nothing else may append to that lake.
+    """Keeps a lake and its weekly price report in step.
 
     A new row changes the report in up to three ways. It adds to its own week. It may displace a
     stored duplicate that was filed under another region. And it may add or remove a dimension row,
@@ -38,25 +41,30 @@ class LiveReport:
     def rebuild(self) -> None:
         """Store the report of the whole lake."""
         feed = self.lake.read()
-        cleaned = clean(feed, self.states, metrics=())
-        self._members.replace(cleaned.groupBy(*MEMBER_COLUMNS).agg(F.count("*").alias("facts")))
-        self.report.replace(self._report_of(feed, self._members.read()))
+        lake_size = feed.count()
+        members = clean(feed, self.states, metrics=()).groupBy(*MEMBER_COLUMNS)
+        self._members.replace(members.agg(F.count("*").alias("facts")), batch=lake_size)
+        self.report.replace(self._report_of(feed, self._members.read()), batch=lake_size)
 
-    def apply(self, delivery: DataFrame, name: str) -> None:
+    def apply(self, delivery: DataFrame) -> None:
         """Patch the report with a delivery's new rows, then append them to the lake.
 
-        After a failure, repeat the call with the same ``name`` before applying another delivery.
+        The lake only grows, so its number of rows names its state, and both tables record the
+        state that they reflect. If a failure or another writer has left them out of step with the
+        lake, they are rebuilt first.
         """
         with self.lake.writing():
             stored = self.lake.read()
+            lake_size = stored.count()
+            if not (self.report.has_applied(lake_size) and self._members.has_applied(lake_size)):
+                log.info("Rebuilding %s, which is out of step with the lake", self.report.location)
+                self.rebuild()
             added = materialize(new_rows(delivery.selectExpr(*FEED_COLUMNS), stored))
-            if added.isEmpty():
-                return
-            if not self._members.has_applied(name):
-                self._patch(stored, added, name)
-            self.lake.append(added)
+            if added_size := added.count():
+                self._patch(stored, added, lake_size + added_size)
+                self.lake.append(added)
 
-    def _patch(self, stored: DataFrame, added: DataFrame, name: str) -> None:
+    def _patch(self, stored: DataFrame, added: DataFrame, grown_size: int) -> None:
         turnover = materialize(self._turnover(stored, added))
         before = self._members.read()
         after = materialize(
@@ -79,8 +87,8 @@ class LiveReport:
         outdated = _within(self.report.read(), "region_name", affected, "left_semi")
         periods = self.report.periods_of(patch.unionByName(outdated))
         kept = _within(self.report.read(periods), "region_name", affected, "left_anti")
-        self.report.replace(kept.unionByName(patch), periods)
-        self._members.replace(after, batch=name)
+        self.report.replace(kept.unionByName(patch), periods, batch=grown_size)
+        self._members.replace(after, batch=grown_size)
 
     def _turnover(self, stored: DataFrame, added: DataFrame) -> DataFrame:
         """In each set of duplicates that gains a row: the old survivor as -1, the new one as +1."""

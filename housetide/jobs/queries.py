@@ -140,7 +140,7 @@ def refresh_report_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     live = LiveReport(inputs.growable_lake(), inputs.states(), run_folder(spark, "report"))
     live.rebuild()
-    live.apply(latest_delivery(inputs.deliveries()), name="latest")
+    live.apply(latest_delivery(inputs.deliveries()))
     return live.report.read()
 
 

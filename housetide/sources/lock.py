@@ -34,8 +34,11 @@ def exclusive(storage: Storage, folder: str, lease: float = LEASE_SECONDS) -> It
     renewal.start()
     try:
         for other in storage.glob(f"{folder}/_lock-*"):
-            if claim.token not in other.name and time.time() - other.modified < lease:
-                raise LocationBusyError(f"another run holds {other.path}")
+            remaining = other.modified + lease - time.time()
+            if claim.token not in other.name and remaining > 0:
+                raise LocationBusyError(
+                    f"another run holds {other.path}; if it was killed, retry in {remaining:.0f} s"
+                )
         yield
     finally:
         released.set()

@@ -16,6 +16,7 @@ from housetide.jobs.publish import CONSOLIDATED, publish, publish_new_rows, read
 from housetide.jobs.refresh import refresh
 from housetide.jobs.upsert import open_revised_table, upsert
 from housetide.plans import marts
+from housetide.sources import sizing
 from housetide.sources.lake import Lake, UnreadableLakeError
 from housetide.sources.lock import LocationBusyError
 from housetide.sources.storage import Storage
@@ -64,6 +65,15 @@ def test_ingesting_again_writes_nothing_unless_null_keys_never_match(spark, tmp_
     assert ingest(snapshot, lake, match_null_keys=False).append.row_count == 1
 
 
+def test_the_few_new_rows_of_a_large_snapshot_make_few_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_FILE", 2)
+    history = [feed_row(week) for week in range(100)]
+    lake = lake_of(spark, tmp_path, history[:90])
+    load = ingest(write_snapshot(tmp_path / "week.gz", history), lake)
+    assert load.append.row_count == 10
+    assert len(lake.read_append(load.append).inputFiles()) == 1
+
+
 def test_an_unreadable_lake_is_not_taken_for_a_first_run(spark, tmp_path):
     snapshot = write_snapshot(tmp_path / "week.gz", [feed_row()])
     spark.range(1).write.parquet(str(tmp_path / "other"))
@@ -105,6 +115,17 @@ def test_published_files_cover_separate_ranges_of_names(spark, tmp_path, warehou
     assert sum(names, []) == sorted(row["region_name"] for row in rows)
 
 
+def test_a_truncated_download_loads_nothing(spark, tmp_path):
+    # A download that broke off, made up for the test.
+    snapshot = Path(write_snapshot(tmp_path / "week.gz", map(feed_row, range(500))))
+    snapshot.write_bytes(snapshot.read_bytes()[:-200])
+    lake = Lake(spark, str(tmp_path / "lake"))
+    with settings(spark, {"spark.sql.files.ignoreCorruptFiles": "true"}):
+        with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
+            ingest(str(snapshot), lake)
+    assert lake.is_empty()
+
+
 def test_a_range_read_opens_no_other_month(spark, tmp_path, warehouse):
     lake = lake_of(spark, tmp_path, [feed_row(week, week) for week in range(12)])
     table = publish(lake, warehouse)

@@ -102,6 +102,19 @@ def test_imputation_beats_the_asking_price_without_seeing_held_out_prices(spark,
     assert_same_rows(again.drop("actual_price").toArrow(), result.drop("actual_price").toArrow())
 
 
+def test_imputation_learns_each_regions_own_gap_from_asking_prices_alone(spark):
+    def row(region_id, week, price):
+        return feed_row(week, price, region_id=region_id, median_new_listing_price=100.0)
+
+    rows = [row(1, 1, 120.0), row(None, 1, 100 / 1.2)] * 200
+    rows += [row(1, 2, np.nan), row(None, 2, 0.0), row(3, 2, None), feed_row(2, None)]
+    assert values(estimate_prices(feed(spark, rows)), "region_id", "estimated_price") == [
+        (None, pytest.approx(100 / 1.2, rel=0.01)),
+        (1, pytest.approx(120, rel=0.01)),
+        (3, pytest.approx(100)),
+    ]
+
+
 def test_segments_are_compact_and_ordered_by_price(spark, damaged_tables):
     regions = queries.market_segments(spark, str(damaged_tables)).toPandas()
     logs = np.log(regions[list(SEGMENT_TRAITS)])

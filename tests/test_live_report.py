@@ -53,23 +53,30 @@ def assert_up_to_date(live):
 
 def test_rows_are_inserted_and_deleted_and_other_years_are_left_alone(spark, live):
     before = set(live.report.read().inputFiles())
-    live.apply(feed(spark, DELIVERY), "first")
+    live.apply(feed(spark, DELIVERY))
     assert_up_to_date(live)
     assert ("Old Alder", 1.0) not in prices(live)
     after = set(live.report.read().inputFiles())
     assert ["period=2022-01-01" in file for file in before & after] == [True]
 
-    live.apply(feed(spark, DELIVERY), "first again")
+    live.apply(feed(spark, DELIVERY))
     assert set(live.report.read().inputFiles()) == after
 
 
 def test_a_new_name_reaches_earlier_weeks_even_if_the_job_dies_twice(spark, states, live, tmp_path):
     renamed = feed(spark, [feed_row(9, duration="4 weeks", region_id=20, region_name="Beech, CA")])
     with crash_on_call(MergeTable, "replace", after=1), pytest.raises(Crash):
-        live.apply(renamed, "first")
+        live.apply(renamed)
     with crash_on_call(Lake, "append"), pytest.raises(Crash):
-        live.apply(renamed, "first")
+        live.apply(renamed)
     restarted = LiveReport(live.lake, states, str(tmp_path / "live"))
-    restarted.apply(renamed, "first")
+    restarted.apply(renamed)
     assert_up_to_date(restarted)
     assert ("Beech", 3.0) in prices(restarted)
+
+
+def test_rows_that_another_job_appended_are_noticed(spark, live):
+    with live.lake.writing():
+        live.lake.append(feed(spark, [feed_row(5, 11.0, **BIRCH)]))
+    live.apply(feed(spark, []))
+    assert ("Birch", 11.0) in prices(live)

@@ -8,7 +8,7 @@ from housetide.markets import queries
 from housetide.markets.affordability import sales_weighted_medians
 from housetide.markets.health import health_scores
 from housetide.markets.indexes import national_index
-from housetide.markets.sketches import coverage, monthly_coverage_summaries
+from housetide.markets.sketches import coverage, monthly_coverage_summaries, price_quantiles
 from housetide.plans.cleaning import clean
 from housetide.series.weekly import weekly_prices
 from tests.support import defined_result, feed, feed_row, monday, settings, values
@@ -62,6 +62,11 @@ def test_quantiles_lie_within_their_rank_error(spark, damaged_tables):
             assert (prices < price).sum() + 1 - slack <= rank <= (prices <= price).sum() + slack
 
 
+def test_quantiles_of_a_few_prices_skip_unusable_ones(spark):
+    rows = [feed_row(price=price) for price in (3.0, 1.0, 2.0, 2.0, 0.0, np.nan, np.inf, None)]
+    assert values(price_quantiles(feed(spark, rows))) == [("metro", 2024, 4, 1, 2, 3, 3)]
+
+
 def test_coverage_estimates_are_close_at_every_grain(spark, damaged_tables):
     rows = priced_lake_rows(damaged_tables).dropna(subset="region_id")
     groups = {("all", None): rows}

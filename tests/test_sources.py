@@ -5,6 +5,7 @@ import logging
 import os
 import time
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from housetide.sources.inputs import Inputs
 from housetide.sources.lake import Lake, UnreadableLakeError
 from housetide.sources.lock import LocationBusyError, exclusive
 from housetide.sources.merge_table import MergeTable
-from housetide.sources.scratch import SHARED_FOLDER_SETTING, materialize
+from housetide.sources.scratch import SHARED_FOLDER_SETTING, materialize, run_folder
 from housetide.sources.snapshot import land_snapshot, read_snapshot
 from housetide.sources.storage import Storage
 from housetide.sources.warehouse import Warehouse
@@ -74,6 +75,16 @@ def test_materialized_rows_live_in_the_shared_folder(spark):
     assert files and all(spark.conf.get(SHARED_FOLDER_SETTING, "") in file for file in files)
 
 
+def test_only_a_single_machine_may_do_without_a_shared_folder():
+    session = Mock(**{"conf.get.return_value": None})
+    session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "local[2]"
+    assert run_folder(session, "a") != run_folder(session, "a")
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        run_folder(session, "a")
+
+
 def append(lake, rows):
     with lake.writing():
         return lake.append(rows)
