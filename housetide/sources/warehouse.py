@@ -1,5 +1,6 @@
 """Named Parquet tables in one database of the session's catalog."""
 
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,16 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str, database: str = DEFAULT_DATABASE):
         self.spark = tune(spark)
-        self.location = Storage(spark, location).qualified(location)
+        storage = Storage(spark, location)
+        self.location = storage.qualified(location)
         self.database = database
         spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :location",
             {"database": database, "location": self.location},
         )
+        registered = spark.catalog.getDatabase(database).locationUri
+        if unquote(storage.qualified(registered)) != unquote(self.location):
+            raise ValueError(f"the database {database} already belongs to {registered}")
 
     @classmethod
     def for_one_run(cls, spark: SparkSession) -> "Warehouse":
@@ -38,8 +43,9 @@ class Warehouse:
     def register(self, table: str, location: str) -> None:
         """Give a name to Parquet data that exists already, leaving it where it is."""
         catalog, name = self.spark.catalog, self._name(table)
-        catalog.createTable(name, Storage(self.spark, location).qualified(location), "parquet")
-        if Storage(self.spark, location).glob(f"{location}/*=*"):
+        storage = Storage(self.spark, location)
+        catalog.createTable(name, storage.qualified(location), "parquet")
+        if storage.glob(f"{location}/*=*"):
             catalog.recoverPartitions(name)
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:

@@ -144,7 +144,8 @@ def defined_result(name: str, data_dir: Path | str) -> pa.Table:
     """What a query's SQL definition gives on a folder of tables."""
     with duckdb.connect() as database:
         for table in TABLES:
-            database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+            source = f"read_parquet('{data_dir}/{table}.parquet', hive_partitioning = false)"
+            database.execute(f"CREATE VIEW {table} AS FROM {source}")
         return pa.table(database.sql(definition(name)))
 
 

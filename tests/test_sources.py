@@ -182,3 +182,10 @@ def test_a_warehouse_finds_tables_that_its_catalog_has_forgotten(spark, tmp_path
     rows = spark.range(4).selectExpr("id", "int(id % 2) AS half")
     Warehouse(spark, str(tmp_path), "earlier_session").replace("numbers", rows, "half")
     assert values(Warehouse(spark, str(tmp_path), "later_session").table("numbers")) == values(rows)
+
+
+def test_one_database_name_cannot_stand_for_two_warehouses(spark, tmp_path):
+    Warehouse(spark, f"{tmp_path}/first one", "shared_name")
+    Warehouse(spark, f"file://{tmp_path}/first one/", "shared_name")
+    with pytest.raises(ValueError, match="already belongs"):
+        Warehouse(spark, f"{tmp_path}/second", "shared_name")
