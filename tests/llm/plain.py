@@ -20,10 +20,14 @@ def simhash(text: str | None, width: int = 4) -> int:
     return sum(1 << bit for bit in range(64) if is_set[bit])
 
 
+def differing_bits(one: int, other: int) -> int:
+    return ((one ^ other) % 2**64).bit_count()
+
+
 def hamming_components(values: Iterable[int], distance: int) -> dict[int, frozenset[int]]:
     groups = {value: frozenset([value]) for value in values}
     for one, other in combinations(groups, 2):
-        if ((one ^ other) % 2**64).bit_count() <= distance and other not in groups[one]:
+        if differing_bits(one, other) <= distance and other not in groups[one]:
             joined = groups[one] | groups[other]
             groups |= dict.fromkeys(joined, joined)
     return groups

@@ -45,7 +45,8 @@ def test_ids_equal_the_library_s_on_awkward_texts(path, library):
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 40))) for _ in range(4000)]
     texts += [character * length for character in "a0= \n-" for length in range(1, 140)]
     texts += ["ab" * 50_000, "".join(chance.choices("acgt", k=100_000))]
-    assert Tokenizer(path).encoder.encode(pa.array(texts)).to_pylist() == library_ids(library, texts)
+    encoded = Tokenizer(path).encoder.encode(pa.array(texts))
+    assert encoded.to_pylist() == library_ids(library, texts)
 
 
 def test_characters_from_all_over_unicode_are_cut_as_the_library_cuts_them(library):
@@ -69,7 +70,7 @@ def test_any_order_of_merges_is_followed_even_with_unreachable_tokens(path, tmp_
     file = tmp_path / "small.json"
     file.write_text(json.dumps(settings | {"added_tokens": []}))
 
-    texts = ["".join(letters) for length in range(1, 11) for letters in product("ab", repeat=length)]
+    texts = ["".join(letters) for size in range(1, 11) for letters in product("ab", repeat=size)]
     expected = library_ids(tokenizers.Tokenizer.from_file(str(file)), texts)
     assert Tokenizer(file).encoder.encode(pa.array(texts)).to_pylist() == expected
 

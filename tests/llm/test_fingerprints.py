@@ -44,7 +44,7 @@ def test_likeness_is_the_share_that_the_common_ends_cover(spark):
 def test_any_spans_compare_as_the_substrings_do(spark):
     chance = random.Random(0)
     left, right = ("".join(chance.choices("aaaaé😀", k=length)) for length in (64, 200))
-    probes = [(chance.randrange(70), chance.randrange(205), chance.randrange(5)) for _ in range(3000)]
+    probes = [tuple(map(chance.randrange, (70, 205, 5))) for _ in range(3000)]
     rows = [(left, right, probes), ("a", None, [(0, None, 1), (-1, 0, 0), None]), (None, "a", None)]
     table = spark.createDataFrame(rows, f"left string, right string, {PROBES}")
     answered = table.select(probe_spans("left", "right", F.col("probes"))).collect()

@@ -53,7 +53,7 @@ def test_every_shard_gets_its_quota_and_the_seed_alone_selects_the_blocks(spark)
         assert so_far == Counter({source: 50 * count for source, count in seats.items()})
     for row in found:
         assert row.taken == sum(piece.tokens for piece in row.pieces)
-        assert all(0 <= piece.start < piece.start + piece.tokens <= row.size for piece in row.pieces)
+        assert all(0 <= start < start + tokens <= row.size for _, start, tokens in row.pieces)
 
     with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         assert mix(docs.repartition(5), seed=0) == found

@@ -23,8 +23,8 @@ def spans(spark):
 
 
 def test_base_spans_are_those_of_the_plain_patterns(spark, spans):
-    parts = [CARD, "4012888888881881", "a@b.cd", "1.2.3.4", "+1 (555) 555-0100", "255", "256", "007"]
-    parts += [*"@.+-_ ()\n9xé😀", " order "]
+    parts = [CARD, "4012888888881881", "a@b.cd", "1.2.3.4", "+1 (555) 555-0100"]
+    parts += ["255", "256", "007", *"@.+-_ ()\n9xé😀", " order "]
     chance = random.Random(0)
     texts = ["".join(chance.choices(parts, k=chance.randint(1, 30))) for _ in range(1500)]
     texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "0" * 30 + "1.2.3.4", *(row[1] for row in ODD_ROWS)]
@@ -32,8 +32,8 @@ def test_base_spans_are_those_of_the_plain_patterns(spark, spans):
     for text, spans_of_text in zip(texts, found):
         base = sorted(span[:3] for span in spans_of_text if span.kind in BASE_KINDS)
         assert base == sorted(plain.base_spans(text)), text
-        for span in spans_of_text:
-            assert text.encode()[span.byte_start : span.byte_end].decode() == text[span[1] : span[2]]
+        for _, start, end, _, byte_start, byte_end in spans_of_text:
+            assert text.encode()[byte_start:byte_end].decode() == text[start:end]
     assert {span.kind for row in found for span in row} >= set(BASE_KINDS)
 
 

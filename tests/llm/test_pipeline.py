@@ -29,7 +29,8 @@ def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("corpus")
     documents(spark, ROWS).write.parquet(f"{path}/documents.parquet")
     labels = [(row[0], int(row in CLEAN)) for row in CLEAN[:60] + JUNK[:20]] + [(4, 1), (5, 1)]
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{path}/labels.parquet")
+    table = spark.createDataFrame(labels, "doc_id long, quality int")
+    table.write.parquet(f"{path}/labels.parquet")
     return str(path)
 
 

@@ -84,7 +84,7 @@ def test_the_sample_corpus_is_balanced_within_a_few_bytes(spark, sample_tables):
     found = balanced_shards(spark, str(sample_tables)).collect()
     texts = dict(values(read_table(spark, str(sample_tables), "documents"), "doc_id", "text"))
     assert {row.doc_id: (row.size, row.text_crc32) for row in found} == {
-        number: (len(text.encode()) + 8, zlib.crc32(text.encode())) for number, text in texts.items()
+        key: (len(text.encode()) + 8, zlib.crc32(text.encode())) for key, text in texts.items()
     }
     assert len({(texts[row.doc_id], row.shard) for row in found}) == len(set(texts.values()))
     assert len(loads(found)) == 24 and np.ptp(loads(found)) < 100

@@ -54,7 +54,7 @@ def test_the_trie_join_finds_each_close_pair_of_a_trie_once(distance):
     assert sorted(pairs) == [
         [one, other]
         for one, other in combinations(range(len(found)), 2)
-        if one % 2 == other % 2 and ((numbers[one] ^ numbers[other]) % 2**64).bit_count() <= distance
+        if one % 2 == other % 2 and plain.differing_bits(numbers[one], numbers[other]) <= distance
     ]
 
 

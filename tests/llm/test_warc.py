@@ -99,7 +99,7 @@ def test_nulls_repeats_and_line_breaks_cannot_break_a_record(spark, tmp_path):
         "http://a/%20b%0D%0AWARC-Type:%20x",
     ]
     assert [[one.fields for one in row.metadata] for row in found] == [[], [], [{"a": "b    c: d"}]]
-    assert {(row.response.date, len(row.requests)) for row in found} == {("1970-01-01T00:00:00Z", 0)}
+    assert all(row.response.date == "1970-01-01T00:00:00Z" and not row.requests for row in found)
 
 
 def test_no_captures_give_no_rows_and_an_existing_folder_is_refused(spark, tmp_path):
@@ -153,7 +153,8 @@ def test_links_count_in_either_direction_and_strays_are_kept(spark):
     ]
     records = with_clashing_columns(spark.createDataFrame(rows, RECORDS))
     found = assemble_captures(records).selectExpr(
-        "capture_id", "response.record_id AS a", "requests.record_id AS b", "metadata.record_id AS c"
+        "capture_id",
+        *(f"{part}.record_id AS {part}" for part in ("response", "requests", "metadata")),
     )
     assert values(found) == [
         ("a", "a", ["a-request"], ["a-note 1", "a-note 2"]),
