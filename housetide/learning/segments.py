@@ -3,8 +3,8 @@
 import logging
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from housetide.markets.similarity import region_traits
@@ -21,6 +21,8 @@ SEGMENT_TRAITS = {
 _ATTEMPTS = 8
 # A clustering is good enough once it leaves at most this share of the variance unexplained.
 _GOOD_ENOUGH = 0.4
+# Means of one and the same figure differ by rounding, and their logarithms by less than this.
+_ROUNDING = 1e-10
 
 
 def segment_regions(feed: DataFrame, segments: int = 5) -> DataFrame:
@@ -30,11 +32,9 @@ def segment_regions(feed: DataFrame, segments: int = 5) -> DataFrame:
     if regions.isEmpty():
         return regions.withColumn("segment", F.lit(0))
 
-    logs = {f"log_{trait}": F.log(trait) for trait in SEGMENT_TRAITS}
-    assembler = VectorAssembler(inputCols=list(logs), outputCol="logs")
-    profiles = assembler.transform(regions.withColumns(logs))
-    scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True)
-    profiles = scaler.fit(profiles).transform(profiles)
+    scores = _standard_scores(regions)
+    assembler = VectorAssembler(inputCols=list(scores), outputCol="features")
+    profiles = assembler.transform(regions.withColumns(scores))
 
     model = _best_clustering(profiles, segments)
     centres = model.clusterCenters()
@@ -43,6 +43,16 @@ def segment_regions(feed: DataFrame, segments: int = 5) -> DataFrame:
     return model.transform(profiles).select(*regions.columns, segment.cast("int").alias("segment"))
 
 
+def _standard_scores(regions: DataFrame) -> dict[str, Column]:
+    """Each trait's logarithm with mean 0 and variance 1, or 0 for a trait that is constant."""
+    logs = {f"{trait}_score": F.log(trait) for trait in SEGMENT_TRAITS}
+    moments = regions.agg(*(F.array(F.avg(one), F.stddev_pop(one)) for one in logs.values()))
+    return {
+        name: (logs[name] - mean) / spread if spread > _ROUNDING else F.lit(0.0)
+        for name, (mean, spread) in zip(logs, moments.first())
+    }
+
+
 def _best_clustering(profiles: DataFrame, segments: int) -> KMeansModel:
     """K-means can stall on a poor start or leave a cluster empty; then it is started anew."""
     attempts = []

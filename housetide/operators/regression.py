@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # A predictor is redundant if the earlier ones leave less than this share of its variance.
 _REDUNDANT = 1e-10
+# A variance below this share of the squared mean is what rounding leaves of a constant.
+_ROUNDING = 1e-24
 
 
 def least_squares(
@@ -16,8 +18,8 @@ def least_squares(
     """Fit ``target`` as a constant plus a multiple of each of a few predictors, none of them null.
 
     Returns the keys, ``row_count``, ``intercept``, each predictor's multiple under its own name,
-    and ``rmse``. A predictor that the earlier ones already explain gets the multiple 0. Only
-    covariances are shuffled; Gaussian elimination then runs on them as column arithmetic.
+    and ``rmse``. A predictor that is constant, or that earlier ones explain, gets the multiple 0.
+    Only covariances are shuffled; Gaussian elimination then runs on them as column arithmetic.
     """
     names, last = [*predictors, target], len(predictors)
     fit = rows.groupBy(*keys).agg(
@@ -25,7 +27,8 @@ def least_squares(
         *(F.expr(f"avg({name}) AS mean_{i}") for i, name in enumerate(names)),
         *(F.expr(f"covar_pop({names[i]}, {names[j]}) AS c_{i}_{j}") for i, j in _pairs(0, last)),
     )
-    fit = fit.selectExpr("*", *(f"c_{i}_{i} * {_REDUNDANT} AS floor_{i}" for i in range(last)))
+    floors = [f"c_{i}_{i} * {_REDUNDANT} + pow(mean_{i}, 2) * {_ROUNDING}" for i in range(last)]
+    fit = fit.selectExpr("*", *(f"{floor} AS floor_{i}" for i, floor in enumerate(floors)))
 
     for p in range(last):
         fit = fit.selectExpr("*", f"IF(c_{p}_{p} > floor_{p}, 1 / c_{p}_{p}, 0) AS inverse_{p}")

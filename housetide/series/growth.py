@@ -7,7 +7,10 @@ from housetide.functions.dates import DAYS_PER_YEAR
 
 
 def growth_trends(prices: DataFrame, min_weeks: int = 26) -> DataFrame:
-    """A straight line through each region's log prices: yearly growth, and how steady it is."""
+    """A straight line through each region's log prices: yearly growth, and how steady it is.
+
+    A price that never moves leaves nothing to explain, so its ``unexplained_share`` is null.
+    """
     points = prices.selectExpr(
         "region_id", f"unix_date(week_start) / {DAYS_PER_YEAR}D AS years", "ln(price) AS log_price"
     )
@@ -19,6 +22,7 @@ def growth_trends(prices: DataFrame, min_weeks: int = 26) -> DataFrame:
             F.avg("log_price").alias("mean_log_price"),
             F.expr("max(years) - avg(years) AS years_past_mean"),
             F.expr("try_divide(var_pop(years), var_pop(log_price)) AS variance_ratio"),
+            F.expr("min(log_price) < max(log_price) AS varies"),
         )
         .where(F.col("week_count") >= min_weeks)
         .selectExpr(
@@ -26,6 +30,6 @@ def growth_trends(prices: DataFrame, min_weeks: int = 26) -> DataFrame:
             "week_count",
             "exp(slope) AS annual_factor",
             "exp(mean_log_price + slope * years_past_mean) AS fitted_price",
-            "abs(1 - slope * slope * variance_ratio) AS unexplained_share",
+            "IF(varies, abs(1 - slope * slope * variance_ratio), NULL) AS unexplained_share",
         )
     )

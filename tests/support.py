@@ -15,8 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from housetide.definitions import definition
+from housetide.plans.reports import PRICE_METRICS, price_report
+from housetide.plans.star import star_of_feed
 from housetide.schema import FEED_TYPES, WEEKS_IN_DURATION
 from housetide.sources.lake import Lake
+from housetide.sources.scratch import materialize
 
 TABLES = ("market_lake", "market_deliveries", "snapshot_lines", "state_lookup", "dashboard_filters")
 
@@ -75,6 +78,11 @@ def deliveries(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     return feed(spark, rows, DELIVERY)
 
 
+def report_of(spark: SparkSession, states: DataFrame, rows: Iterable[Mapping]) -> DataFrame:
+    """The stored weekly price report of some feed rows."""
+    return materialize(price_report(star_of_feed(feed(spark, rows), states, PRICE_METRICS)))
+
+
 def lake_of(spark: SparkSession, folder: Path, rows: Iterable[Mapping]) -> Lake:
     feed(spark, rows).write.parquet(str(folder / "lake"))
     return Lake(spark, str(folder / "lake"))
@@ -118,6 +126,14 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def in_many_parts(rows: DataFrame, folder: Path) -> Iterator[DataFrame]:
+    """Rows read back from four files, in a session that keeps its shuffle partitions apart."""
+    rows.repartition(4).write.parquet(str(folder / "parts"))
+    with settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield rows.sparkSession.read.parquet(str(folder / "parts"))
+
+
 def executed_plan(rows: DataFrame) -> str:
     """Run a query and return the plan that adaptive execution settled on."""
     rows.toArrow()

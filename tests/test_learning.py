@@ -8,13 +8,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from housetide.learning import queries
+from housetide.learning.bargaining import sale_to_list_effects
 from housetide.learning.forecast import forecast_prices
 from housetide.learning.imputation import estimate_prices
 from housetide.learning.risk import fall_probabilities
 from housetide.learning.segments import SEGMENT_TRAITS, segment_regions
 from housetide.series.weekly import weekly_prices
 from housetide.sources.inputs import Inputs
-from tests.support import assert_same_rows, defined_result, feed, feed_row, monday, values
+from tests.support import (
+    assert_same_rows,
+    defined_result,
+    feed,
+    feed_row,
+    in_many_parts,
+    monday,
+    values,
+)
 
 CUTOFF = date(2025, 12, 8)
 SPLIT = date(2025, 6, 2)
@@ -148,3 +157,33 @@ def test_sale_to_list_effects_match_numpy(spark, damaged_tables):
         design = np.column_stack([np.ones(len(group)), group[predictors]])
         effects, (squares,), *_ = np.linalg.lstsq(design, group.average_sale_to_list_ratio)
         assert fit == pytest.approx([len(group), *effects, np.sqrt(squares / len(group))])
+
+
+def test_a_constant_predictor_explains_nothing_however_its_rows_are_split(spark, tmp_path):
+    days, supply, noise = np.random.default_rng(3).uniform(1, 50, (3, 3001))
+    ratio = 1 - 0.001 * days + 0.001 * noise
+    rows = [
+        feed_row(
+            median_days_on_market=figures[0],
+            weeks_of_supply=figures[1],
+            average_sale_to_list_ratio=figures[2],
+            percent_active_listings_with_price_drops=0.057,
+        )
+        for figures in zip(days, supply, ratio)
+    ]
+    with in_many_parts(feed(spark, rows), tmp_path) as parts:
+        fit = sale_to_list_effects(parts).first()
+    effects, (squares,), *_ = np.linalg.lstsq(np.c_[np.ones(len(rows)), days, supply], ratio)
+    assert fit[2:] == pytest.approx([*effects, 0, np.sqrt(squares / len(rows))])
+
+
+def test_a_constant_trait_plays_no_part_in_the_segments(spark, tmp_path):
+    constant = {"median_days_on_market": 30.1, "percent_active_listings_with_price_drops": 0.1}
+    rows = [
+        feed_row(week, 1e5 * 2 ** (region % 5), region_id=region, **constant)
+        for region in range(300)
+        for week in range(1 + region % 37)
+    ]
+    with in_many_parts(feed(spark, rows), tmp_path) as parts:
+        segments = values(segment_regions(parts), "region_id", "segment")
+    assert segments == [(region, region % 5) for region in range(300)]
