@@ -1,19 +1,22 @@
 """Rewriting a lake of many small appends into few files."""
 
+from pyspark.sql import functions as F
+
 from housetide.sources.lake import Append, Lake
 from housetide.sources.sizing import files_for
 
 
 def compact(lake: Lake, target: Lake) -> Append:
-    """Copy the lake into an empty one with fewer files and without exact copies of rows.
+    """Copy the lake into an empty one in files of the usual size, without exact copies.
 
     The old lake is never changed, so readers keep using it until they are pointed at the new one.
-    Each file is sorted by period and region, which compresses well and lets scans skip pages.
+    Each file holds a sorted range of periods and regions, so a scan of some periods skips the rest.
     """
     with lake.writing(), target.writing():
         if not target.is_empty():
             raise FileExistsError(f"{target.location} already holds a lake")
         rows = lake.read()
-        files = max(1, min(files_for(rows.count()), len(rows.inputFiles()) - 1))
-        distinct = rows.distinct().coalesce(files)
-        return target.append(distinct.sortWithinPartitions("period_begin", "region_id"))
+        # The hash lets a region with more rows in a period than fit a file span several.
+        order = ("period_begin", "region_id", F.xxhash64(*rows.columns))
+        ranged = rows.distinct().repartitionByRange(files_for(rows.count()), *order)
+        return target.append(ranged.sortWithinPartitions(*order[:2]))

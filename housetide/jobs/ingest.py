@@ -9,10 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from housetide.functions.keys import all_present
-from housetide.operators.joins import join_on, keys_lacking
+from housetide.operators.joins import join_on, keys_lacking, with_keys_of, without_keys_of
 from housetide.schema import LAKE_KEY
 from housetide.sources.lake import Append, Lake
-from housetide.sources.sizing import MIN_FILES, files_for
+from housetide.sources.scratch import materialize
+from housetide.sources.sizing import files_for
 from housetide.sources.snapshot import feed_rows, read_snapshot, with_key
 
 
@@ -34,6 +35,15 @@ def new_rows(rows: DataFrame, known: DataFrame, match_null_keys: bool = True) ->
     return join_on(rows, keys_lacking(rows, known, LAKE_KEY), LAKE_KEY, "left_semi")
 
 
+def unseen_rows(stored_rows: DataFrame, known: DataFrame) -> DataFrame:
+    """``new_rows`` for stored rows that are few beside ``known``, such as one week's delivery.
+
+    ``known`` is thinned to their keys first, so it is not shuffled if those can be broadcast.
+    """
+    seen = with_keys_of(known.select(*LAKE_KEY), stored_rows, LAKE_KEY)
+    return without_keys_of(stored_rows, seen, LAKE_KEY)
+
+
 def ingest(snapshot: str, lake: Lake, match_null_keys: bool = True) -> Load:
     """Load the text snapshot at a location into the lake; all of it if the lake is empty."""
     with lake.writing():
@@ -46,11 +56,11 @@ def load_snapshot(location: str, lake: Lake, match_null_keys: bool = True) -> Lo
     A snapshot mostly repeats history, so beyond the key only the cells of new rows are converted.
     """
     snapshot = read_snapshot(lake.spark, location)
-    lines = snapshot.data_lines()
+    lines, line_count = snapshot.data_lines(), snapshot.row_count
     if not lake.is_empty():
         lake.check_columns()
-        lines = new_rows(with_key(lines), lake.read(), match_null_keys).select("line_text")
-    # How much of a large snapshot is new shows only at run time, so Spark sizes those files.
-    is_large = files_for(snapshot.row_count) > MIN_FILES
-    lines = lines.hint("rebalance") if is_large else lines.repartition(MIN_FILES)
-    return Load(snapshot.row_count, lake.append(feed_rows(lines)))
+        unseen = new_rows(with_key(lines), lake.read(), match_null_keys)
+        lines = materialize(unseen.select("line_text"))
+        line_count = lines.count()
+    rows = feed_rows(lines.repartition(files_for(line_count)))
+    return Load(snapshot.row_count, lake.append(rows))

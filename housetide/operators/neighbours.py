@@ -35,18 +35,15 @@ def nearest_neighbours(
     if cell_size <= count:
         raise ValueError("a cell must have room for a point and its neighbours")
     points = materialize(points.select("id", "point"))
-    if points.count() <= cell_size:
-        found = _search(_as_residents(_in_one_cell(points), asking=True), count)
-    else:
-        # Of many equal points only the lowest ids can be anyone's neighbours. The others take no
-        # part in the search, which could never cut them apart.
-        searchable = materialize(top_rows(points, ["point"], ["id"], count + 1))
-        twins = searchable.where(f"rank_no <= {count}").selectExpr("point", "id AS neighbour_id")
-        found = (
-            join_on(points.join(searchable, "id", "left_anti"), twins, ["point"])
-            .selectExpr("id", "neighbour_id", "0D AS distance")
-            .unionByName(_search_cells(searchable, dimensions, count, cell_size))
-        )
+    # Of many equal points only the lowest ids can be anyone's neighbours. The others take no part
+    # in the search, which could never cut them apart.
+    searchable = materialize(top_rows(points, ["point"], ["id"], count + 1))
+    twins = searchable.where(f"rank_no <= {count}").selectExpr("point", "id AS neighbour_id")
+    found = (
+        join_on(points.join(searchable, "id", "left_anti"), twins, ["point"])
+        .selectExpr("id", "neighbour_id", "0D AS distance")
+        .unionByName(_search_cells(searchable, dimensions, count, cell_size))
+    )
     return top_rows(found, ["id"], ["distance", "neighbour_id"], count)
 
 
