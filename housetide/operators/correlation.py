@@ -21,6 +21,7 @@ BLOCK_SIZE = 1024
 _DECIMALS = 9
 # A variance below this share of its sum of squares has lost too many digits to be trusted.
 _CANCELLATION = 1e-4
+_PAIRS_AT_ONCE = 1024
 _PARTNER_SCHEMA = "pool string, id bigint, partner_id bigint, correlation double, overlap bigint"
 
 
@@ -99,7 +100,8 @@ def _correlations(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Pairwise correlations over common times, -inf where undefined, and the numbers of those."""
     has_x, has_y = (np.isfinite(grid).astype(float) for grid in (left, right))
-    x, y = np.nan_to_num(left), np.nan_to_num(right)
+    # Around its median a steady series keeps its digits, and a constant one is exactly zero.
+    x, y = (np.nan_to_num(grid - np.nanmedian(grid, axis=1)[:, None]) for grid in (left, right))
     overlap = has_x @ has_y.T
     sum_x, sum_y = x @ has_y.T, has_x @ y.T
     squares_x, squares_y = x**2 @ has_y.T, has_x @ (y**2).T
@@ -109,12 +111,22 @@ def _correlations(
 
     possible = (overlap >= min_overlap) & (squares_x > 0) & (squares_y > 0)
     doubtful = (spread_x <= _CANCELLATION * squares_x) | (spread_y <= _CANCELLATION * squares_y)
-    for row, column in np.argwhere(possible & doubtful):
-        correlation[row, column] = _careful_correlation(left[row], right[column])
+    pairs = np.argwhere(possible & doubtful)
+    for start in range(0, len(pairs), _PAIRS_AT_ONCE):
+        rows, columns = pairs[start : start + _PAIRS_AT_ONCE].T
+        correlation[rows, columns] = _careful_correlations(left[rows], right[columns])
     return np.where(possible, correlation, -np.inf), overlap
 
 
-def _careful_correlation(x: np.ndarray, y: np.ndarray) -> float:
-    common = np.isfinite(x) & np.isfinite(y)
-    x, y = x[common], y[common]
-    return np.corrcoef(x, y)[0, 1] if np.ptp(x) and np.ptp(y) else -np.inf
+def _careful_correlations(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Row by row, with each pair centred on its own common times; -inf where one is constant."""
+    common = np.isfinite(left) & np.isfinite(right)
+
+    def centred(grid: np.ndarray) -> np.ndarray:
+        first = np.take_along_axis(grid, common.argmax(axis=1, keepdims=True), axis=1)
+        shifted = np.where(common, grid - first, 0)
+        return common * (shifted - shifted.mean(axis=1, keepdims=True, where=common))
+
+    x, y = centred(left), centred(right)
+    scale = np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1)
+    return np.divide((x * y).sum(axis=1), scale, out=np.full(len(x), -np.inf), where=scale > 0)
