@@ -48,11 +48,18 @@ def exact(column: str) -> Column:
     """A double as a nine-place decimal. NaN and infinities become null; an overflow raises.
 
     Spark's cast goes through text. Most figures are a whole number of billionths that a double
-    holds exactly, and get the same decimal faster by arithmetic.
+    holds exactly, and get the same decimal faster by arithmetic. From 10^15 on that text is not
+    always the shortest, so the first of the 15, 16 and 17 digits that read back right is taken.
     """
     is_simple = f"abs({column}) < 4e6 AND {_has_nine_places(column)}"
     billionths = f"CAST(bigint(rint({column} * 1e9)) AS decimal(28,0))"
-    return F.expr(f"IF({is_simple}, {billionths} * 0.000000001BD, CAST({column} AS {EXACT}))")
+    misses = (f"int(double(format_string('%.{n}e', {column})) != {column})" for n in (14, 15))
+    shortest = f"format_string('%.' || (14 + {' + '.join(misses)}) || 'e', {column})"
+    is_large = f"abs({column}) >= 1e15 AND abs({column}) < double('inf')"
+    return F.expr(
+        f"CASE WHEN {is_simple} THEN {billionths} * 0.000000001BD "
+        f"WHEN {is_large} THEN CAST({shortest} AS {EXACT}) ELSE CAST({column} AS {EXACT}) END"
+    )
 
 
 def nine_places(column: str) -> Column:

@@ -1,4 +1,5 @@
 import math
+import random
 from datetime import date, datetime, timezone
 from decimal import Decimal
 from hashlib import md5
@@ -40,6 +41,15 @@ def test_exact_rounds_the_shortest_spelling_half_away_from_zero(spark):
     assert apply(spark, numbers.exact("x"), doubles, "double") == expected
 
 
+def test_exact_takes_the_shortest_spelling_of_large_doubles_too(spark):
+    chance = random.Random(0)
+    doubles = [2e23, -2e23, 1e23, 2.0**53 + 2]
+    for digits in [*range(17)] * 30:
+        doubles.append(float(f"{chance.uniform(1, 9):.{digits}f}e{chance.randint(15, 28)}"))
+    expected = [Decimal(repr(double)) for double in doubles]
+    assert apply(spark, numbers.exact("x"), doubles, "double") == expected
+
+
 def test_exact_equals_a_plain_cast_at_every_magnitude_and_length(spark):
     any_double = "(rand(1) - 0.5) * pow(10, id % 20 - 10)"
     scale = "pow(10, id div 20 % 12)"
