@@ -42,6 +42,6 @@ def region_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linked_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One unbroken weekly price series per place, across all the ids that it has had."""
+    """One unbroken weekly price series per place, across ids that succeeded each other."""
     lake_rows = Inputs(spark, data_dir).lake()
     return regions.joined_histories(weekly_prices(lake_rows), regions.identity_groups(lake_rows))

@@ -49,9 +49,14 @@ def identity_groups(feed: DataFrame) -> DataFrame:
 
 
 def joined_histories(prices: DataFrame, groups: DataFrame) -> DataFrame:
-    """One weekly series per identity group; where its ids overlap, the highest of their prices."""
-    return (
-        prices.join(groups.select("region_id", "group_id"), "region_id")
-        .groupBy("group_id", "week_start")
-        .agg(F.max("price").alias("price"), F.count("*").alias("reporting_ids"))
+    """Each weekly price with the ``place_id`` of the series that it continues.
+
+    The ids of an identity group are one place, under the group's id, only if they succeed each
+    other. If two of them report in the same week they may be namesakes, and all keep their own.
+    """
+    grouped = prices.join(materialize(groups.select("region_id", "group_id")), "region_id")
+    weeks = grouped.groupBy("group_id", "week_start").agg(F.count("*").alias("ids"))
+    linkable = weeks.groupBy("group_id").agg(F.expr("max(ids) = 1 AS in_succession"))
+    return join_on(grouped, linkable, ["group_id"]).selectExpr(
+        "IF(in_succession, group_id, region_id) AS place_id", "week_start", "price", "region_id"
     )

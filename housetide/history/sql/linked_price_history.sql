@@ -1,4 +1,11 @@
-SELECT group_id, week_start, max(price) AS price, count(DISTINCT region_id) AS reporting_ids
+SELECT
+  if(
+    count(*) OVER (PARTITION BY group_id) = count(DISTINCT week_start) OVER (PARTITION BY group_id),
+    group_id,
+    region_id
+  ) AS place_id,
+  week_start,
+  price,
+  region_id
 FROM weekly_prices
 JOIN region_identity_groups USING (region_id)
-GROUP BY ALL

@@ -1,9 +1,9 @@
 """Accounting for the rows that cleaning drops, or keeps without a state."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from housetide.functions.names import names_a_state, state_code, state_part
+from housetide.functions.names import names_a_state, state_code
 from housetide.operators.joins import join_on
 from housetide.plans.cleaning import candidates, having_state, survivors, with_state
 from housetide.sources.scratch import materialize, write_table
@@ -50,19 +50,32 @@ def audit_cleaning(lake_rows: DataFrame, states: DataFrame, dropped_location: st
 def names_without_state(feed: DataFrame, states: DataFrame) -> DataFrame:
     """The region names whose state code the list lacks, with the state that was probably meant.
 
-    A state is suggested where the name has its code in another case, or spells the state out.
+    A state is suggested where a piece after any comma begins with its code or its name, as whole
+    words in any case. A piece that holds nothing else, but for ``metro area``, counts most. Then
+    the later piece wins, and then the longer spelling.
     """
     names = having_state(feed).groupBy("region_name").agg(F.count("*").alias("row_count"))
     located = with_state(names.withColumn("state_code", state_code("region_name")), states)
-    as_written = F.array(F.upper("state_code"), F.upper(F.trim(state_part("region_name"))))
-    spellings = states.selectExpr(
-        "explode(array(upper(state_code_id), upper(state_name))) AS spelling",
-        "state_name AS suggestion",
+    spellings = states.select(
+        F.explode(F.array(_words("state_code_id"), _words("state_name"))).alias("spelling"),
+        F.col("state_name").alias("suggestion"),
     )
+    begins_piece = F.expr(
+        "piece_no > 0 AND get(words, 0) = get(spelling, 0) "
+        "AND slice(words, 1, size(spelling)) = spelling"
+    )
+    has_more = "words NOT IN (spelling, spelling || array('METRO', 'AREA'))"
+    strength = f"struct({has_more}, -piece_no, -size(spelling), suggestion)"
+    strongest = F.expr(f"min_by(suggestion, {strength}) FILTER (WHERE suggestion IS NOT NULL)")
     return (
         located.where("state_name IS NULL")
-        .withColumn("spelling", F.explode(as_written))
-        .join(spellings, "spelling", "left")
+        .select("*", F.posexplode(F.split("region_name", ",")).alias("piece_no", "piece"))
+        .withColumn("words", _words("piece"))
+        .join(spellings, begins_piece, "left")
         .groupBy("region_name", "state_code", "row_count")
-        .agg(F.min("suggestion").alias("suggested_state"))
+        .agg(strongest.alias("suggested_state"))
     )
+
+
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(F.upper(text), F.lit(r"\p{L}+"), 0)

@@ -1,14 +1,27 @@
-"""The evidence that the checks leave behind."""
+"""The checks on rows worked out by hand, and the evidence that they leave behind."""
 
 import math
+from datetime import datetime
 
 import pyarrow as pa
 
-from housetide.quality.audit import audit_cleaning
-from housetide.quality.constraints import uniqueness
+from housetide.plans.star import star_of_feed
+from housetide.quality.audit import audit_cleaning, names_without_state
+from housetide.quality.constraints import dimension_matches, key_conflicts, null_counts, uniqueness
+from housetide.quality.continuity import delivery_summaries, freshness, missing_weeks
 from housetide.quality.lines import validate_lines
-from housetide.quality.values import check_rules, value_rules
-from tests.support import feed, feed_row, lake_of, snapshot_line, values
+from housetide.quality.reconciliation import reconcile_price_change, reconcile_windows
+from housetide.quality.values import check_rules, value_rules, yearly_profile
+from tests.support import (
+    delivered,
+    deliveries,
+    feed,
+    feed_row,
+    lake_of,
+    monday,
+    snapshot_line,
+    values,
+)
 
 
 def test_repeated_keys_are_written_with_their_counts(spark, tmp_path):
@@ -66,3 +79,77 @@ def test_dropped_rows_are_written_with_their_first_reason(spark, states, tmp_pat
         (3, "no_listings"),
         (4, "no_state"),
     ]
+
+
+def test_a_state_is_suggested_from_whole_words_of_any_piece(spark, states):
+    expected = {
+        "Alder, Canton of, TX": "Texas",
+        "Birch,WASHINGTON metro area": "Washington",
+        "Cedar, tx-wa metro area": "Texas",
+        "Dale, District of Columbia": "District of Columbia",
+        "Elm, Washington Township, CA": "California",
+        "Fir, wa, Texas Street": "Washington",
+        "Texas, Canton": None,
+        "Gum,": None,
+    }
+    rows = feed(spark, [feed_row(region_name=name) for name in [*expected, "Known, TX", "Nation"]])
+    suggested = values(names_without_state(rows, states), "region_name", "suggested_state")
+    assert dict(suggested) == expected
+
+
+def test_nulls_are_counted_per_column(spark):
+    rows = spark.createDataFrame([(1, None), (2, ""), (3, None)], "a int, b string")
+    assert values(null_counts(rows)) == [("a", 3, 0, True), ("b", 3, 2, False)]
+
+
+def test_only_other_figures_make_a_repeated_key_a_conflict(spark):
+    restated = feed_row(0, last_updated=datetime(2030, 1, 1))
+    rows = [feed_row(0), restated, feed_row(1), feed_row(1, None), feed_row(2)]
+    found = values(key_conflicts(feed(spark, rows)), "row_count", "version_count", "conflicting")
+    assert found == [(2, 1, False), (2, 2, True)]
+
+
+def test_a_renamed_region_multiplies_its_facts_and_one_without_id_matches_nothing(spark, states):
+    rows = [feed_row(0), feed_row(1, region_name="New, TX"), feed_row(2, region_id=None)]
+    assert values(dimension_matches(star_of_feed(feed(spark, rows), states))) == [
+        ("dim_region", 3, 1, 2, 5),
+        ("dim_region_type", 3, 0, 0, 3),
+        ("dim_state", 3, 0, 0, 3),
+    ]
+
+
+def test_a_profile_counts_only_finite_values(spark):
+    rows = feed(spark, [feed_row(price=price) for price in (1.0, 3.0, 5.0, math.inf, None)])
+    profile = yearly_profile(rows).where("metric_name = 'median_sale_price'")
+    assert values(profile) == [(2024, "median_sale_price", 3, 2, 1, 5, 3, 2)]
+
+
+def test_gaps_lie_between_weeks_and_a_series_is_stale_after_fourteen_days(spark):
+    weeks = {1: [0, 1, 4, 6], 2: [4], 3: [3]}
+    rows = feed(spark, [feed_row(week, region_id=key) for key in weeks for week in weeks[key]])
+    gaps = values(missing_weeks(rows).drop("duration"))
+    assert gaps == [(1, monday(2), monday(3), 2), (1, monday(5), monday(5), 1)]
+    lags = values(freshness(rows), "region_id", "days_behind", "is_stale")
+    assert lags == [(1, 0, False), (2, 14, False), (3, 21, True)]
+
+
+def test_a_delivery_is_summed_up(spark):
+    rows = [delivered(0), delivered(0, 1, 0.0), delivered(0, region_id=None), delivered(0, 0, None)]
+    summary = delivery_summaries(deliveries(spark, rows)).drop("delivered_at")
+    assert values(summary) == [(4, 1, datetime(2024, 1, 14).date(), 1, 0.5)]
+
+
+def test_a_published_change_must_be_within_half_a_point_of_the_computed_one(spark):
+    published = {52: 0.1, 53: 0.1049, 54: 0.105, 55: None, 56: 0.1}
+    rows = [feed_row(week, 100.0) for week in range(4)]
+    rows += [feed_row(week, 110.0, median_sale_price_yoy=yoy) for week, yoy in published.items()]
+    found = values(reconcile_price_change(feed(spark, rows)), "end_date", "agrees")
+    assert [agrees for _, agrees in found] == [True, True, False, None]
+
+
+def test_a_window_is_judged_only_if_all_its_weeks_are_there(spark):
+    rows = [feed_row(week, adjusted_average_homes_sold=float(week)) for week in range(5)]
+    for week, sales in enumerate([1.5, 2.6, 3.0]):
+        rows.append(feed_row(week, duration="4 weeks", adjusted_average_homes_sold=sales))
+    found = values(reconcile_windows(feed(spark, rows)), "weekly_mean", "weeks_found", "agrees")
+    assert found == [(1.5, 4, True), (2.5, 4, False), (3, 3, None)]
