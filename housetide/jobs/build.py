@@ -9,9 +9,9 @@ from housetide.jobs.publish import CONSOLIDATED
 from housetide.plans import marts
 from housetide.plans.cleaning import clean
 from housetide.plans.staging import stage
-from housetide.plans.star import Star, dimension_members, fact_table
+from housetide.plans.star import LABELS, Star, with_fact_id
 from housetide.session import side_by_side
-from housetide.sources.seed import read_states
+from housetide.sources.seed import default_states, read_states
 from housetide.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -19,9 +19,11 @@ log = logging.getLogger(__name__)
 Relations = dict[str, DataFrame]
 
 
-def load_states(states_csv: str, warehouse: Warehouse) -> DataFrame:
-    """Replace the state lookup table with the content of a CSV file."""
-    return warehouse.replace(marts.STATE_LOOKUP, read_states(warehouse.spark, states_csv))
+def load_states(states_csv: str | None, warehouse: Warehouse) -> DataFrame:
+    """Replace the state lookup table with the content of a CSV file, or with the US states."""
+    spark = warehouse.spark
+    states = read_states(spark, states_csv) if states_csv else default_states(spark)
+    return warehouse.replace(marts.STATE_LOOKUP, states)
 
 
 def expose_views(feed: DataFrame, states: DataFrame) -> Relations:
@@ -30,25 +32,27 @@ def expose_views(feed: DataFrame, states: DataFrame) -> Relations:
     return {name: marts.as_view(name, rows) for name, rows in views.items()}
 
 
-def build(warehouse: Warehouse, states_csv: str, source: str = CONSOLIDATED) -> Relations:
+def build(
+    warehouse: Warehouse, states_csv: str | None = None, source: str = CONSOLIDATED
+) -> Relations:
     """Rebuild every model from the ``source`` table and return them by name.
 
-    Models of one layer are written side by side. A failure raises before the next layer starts,
-    so nothing is built on an input that failed.
+    The rows are cleaned and written once. The fact's files keep their labels, which compress to
+    almost nothing, and the cleaned view and the dimensions read them from there. Models of one
+    layer are written side by side, and a failure raises before the next layer starts.
     """
-    spark = warehouse.spark
     feed = warehouse.table(source)
     states = load_states(states_csv, warehouse)
-    built = {marts.STATE_LOOKUP: states} | expose_views(feed, states)
-
-    first_layer = side_by_side(
-        spark,
-        {
-            "fact": partial(warehouse.replace, marts.FACT, fact_table(built[marts.CLEANED_VIEW])),
-            "dimensions": partial(_build_dimensions, warehouse, feed, states),
-        },
-    )
-    built |= first_layer["dimensions"] | {marts.FACT: first_layer["fact"]}
+    labelled = with_fact_id(clean(feed, states))
+    fact = warehouse.replace(marts.FACT, labelled, unlisted=LABELS)
+    stored = warehouse.spark.read.schema(labelled.schema).parquet(warehouse.folder(marts.FACT))
+    built = {
+        marts.STATE_LOOKUP: states,
+        marts.STAGED_VIEW: marts.as_view(marts.STAGED_VIEW, stage(feed)),
+        marts.CLEANED_VIEW: marts.as_view(marts.CLEANED_VIEW, stored.drop("unique_id")),
+        marts.FACT: fact,
+    }
+    built |= _store(warehouse, {name: derive(stored) for name, derive in marts.DIMENSIONS.items()})
 
     star = Star(
         fact=built[marts.FACT],
@@ -61,11 +65,6 @@ def build(warehouse: Warehouse, states_csv: str, source: str = CONSOLIDATED) ->
     return built
 
 
-def _build_dimensions(warehouse: Warehouse, feed: DataFrame, states: DataFrame) -> Relations:
-    members = dimension_members(feed, states)
-    return _store(warehouse, {table: derive(members) for table, derive in marts.DIMENSIONS.items()})
-
-
 def _store(warehouse: Warehouse, tables: Relations) -> Relations:
     writes = {
         table: partial(warehouse.replace, table, marts.in_table_order(table, rows))

@@ -17,7 +17,7 @@ def refresh(
     snapshot: str,
     lake: Lake,
     warehouse: Warehouse,
-    states_csv: str,
+    states_csv: str | None = None,
     match_null_keys: bool = True,
     stop_after: Literal["ingest", "publish", "build"] = "build",
 ) -> dict[str, DataFrame]:

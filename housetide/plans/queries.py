@@ -73,6 +73,6 @@ def _report(spark: SparkSession, data_dir: str, table: str, metrics: Sequence[st
 
 
 def _stored(table: str, rows: DataFrame) -> DataFrame:
-    """Store a table in its order and list it so; a scan alone returns files in any order."""
+    """Store a table and list it in its order, which a scan of sorted files would not keep."""
     warehouse = Warehouse.for_one_run(rows.sparkSession)
-    return marts.in_table_order(table, warehouse.replace(table, marts.in_table_order(table, rows)))
+    return marts.in_table_order(table, warehouse.replace(table, rows))

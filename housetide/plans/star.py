@@ -18,6 +18,7 @@ REGION_COLUMNS = ("region_id", "region_name")
 REGION_TYPE_COLUMNS = ("region_type_id", "region_type")
 STATE_COLUMNS = ("state_code", "state_name", "region", "division")
 MEMBER_COLUMNS = (*REGION_COLUMNS, *REGION_TYPE_COLUMNS, *STATE_COLUMNS)
+LABELS = ("region_type", "region_name", "state_name", "region", "division")
 
 # A region's windows that start on the same day share these, so never join on the hashed id.
 FACT_ID_PARTS = ("period_begin", "state_code", "region_id")
@@ -48,13 +49,18 @@ def state_dimension(cleaned: DataFrame) -> DataFrame:
 
 
 def fact_table(cleaned: DataFrame, id_parts: Sequence[str] = FACT_ID_PARTS) -> DataFrame:
-    """Keys and metrics of each cleaned row, led by a hash of ``id_parts`` as ``unique_id``."""
-    return without_labels(cleaned.select(surrogate_key(*id_parts).alias("unique_id"), "*"))
+    """The id, keys and metrics of each cleaned row."""
+    return without_labels(with_fact_id(cleaned, id_parts))
+
+
+def with_fact_id(cleaned: DataFrame, id_parts: Sequence[str] = FACT_ID_PARTS) -> DataFrame:
+    """Lead each row with a hash of ``id_parts`` as ``unique_id``."""
+    return cleaned.select(surrogate_key(*id_parts).alias("unique_id"), "*")
 
 
 def without_labels(cleaned: DataFrame) -> DataFrame:
     """Drop the columns that only the dimensions keep."""
-    return cleaned.drop("region_type", "region_name", "state_name", "region", "division")
+    return cleaned.drop(*LABELS)
 
 
 def labelled_facts(star: Star) -> DataFrame:

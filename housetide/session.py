@@ -1,4 +1,4 @@
-"""Starting, tuning and sharing a Spark session."""
+"""Starting and sharing a Spark session."""
 
 import sys
 from collections.abc import Callable, Mapping
@@ -20,25 +20,13 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    return tune(SparkSession.builder.config(map=defaults | dict(settings or {})).getOrCreate())
-
-
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply settings that change speed but never results, where the user has not set them."""
-    settings = {
         # Fused code for 40-column rows makes methods that the JVM compiles late or never. With
         # this limit Spark splits such stages into small methods, which run 2 to 4 times faster.
-        "spark.sql.codegen.hugeMethodLimit": 3000,
+        "spark.sql.codegen.hugeMethodLimit": "3000",
         # These rows compress to little but cost much to process, so spread small shuffles too.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-        # A table has about a hundred month folders, and listing them needs no task for each.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": 16,
     }
-    for name, value in settings.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+    return SparkSession.builder.config(map=defaults | dict(settings or {})).getOrCreate()
 
 
 def side_by_side(

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from housetide.schema import DELIVERY_SCHEMA, FEED_SCHEMA
-from housetide.session import tune
 from housetide.sources.lake import Lake
 from housetide.sources.scratch import run_folder
 from housetide.sources.seed import STATE_SCHEMA, write_states
@@ -20,7 +19,7 @@ class Inputs:
     """A folder that holds each table as a Parquet file or directory named ``<table>.parquet``."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = tune(spark)
+        self.spark = spark
         self.data_dir = data_dir
 
     def location(self, table: str) -> str:

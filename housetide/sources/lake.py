@@ -7,9 +7,9 @@ from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StructType
 
-from housetide.schema import FEED_COLUMNS, FEED_SCHEMA
-from housetide.session import tune
+from housetide.schema import FEED_COLUMNS, FEED_SCHEMA, FEED_TYPES, KEY_SCHEMA, LAKE_KEY
 from housetide.sources.lock import exclusive
 from housetide.sources.scratch import write_table
 from housetide.sources.storage import Storage
@@ -20,6 +20,12 @@ _STAGE_PREFIX = "_append-"
 _SEAL = "_SEALED"
 # An object store moves a file by copying it, which is slow one at a time.
 _MOVES_AT_ONCE = 16
+# For each type in the key, a value that sorts after those of any real row.
+_ABSENT = {
+    "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-31 23:59:58.765432'",
+    "bigint": "9223372036854775783",
+    "string": "'~ absent'",
+}
 
 
 class UnreadableLakeError(RuntimeError):
@@ -45,7 +51,7 @@ class Lake:
     """
 
     def __init__(self, spark: SparkSession, location: str, archive: str | None = None):
-        self.spark = tune(spark)
+        self.spark = spark
         self.location = location
         self.archive = archive
         self._storage = Storage(spark, location)
@@ -54,7 +60,7 @@ class Lake:
         """True only if the lake is missing or has no data files."""
         return not self._data_locations()
 
-    def read(self, schema: str = FEED_SCHEMA) -> DataFrame:
+    def read(self, schema: str | StructType = FEED_SCHEMA) -> DataFrame:
         """All rows under a declared schema."""
         return self._reader().schema(schema).parquet(*self._data_locations())
 
@@ -69,8 +75,19 @@ class Lake:
         return rows.selectExpr(*FEED_COLUMNS)
 
     def check_columns(self) -> None:
-        """Raise if the files hold something else, which ``read`` would turn into rows of nulls."""
+        """Raise if any file lacks a column of the key, which ``read`` would fill with nulls.
+
+        Here a missing column gets a default value instead. Parquet's statistics rule that value
+        out for sound files, so the search for it reads little more than their footers.
+        """
         self.read_as_stored()
+        absent = {name: _ABSENT[FEED_TYPES[name]] for name in LAKE_KEY}
+        schema = StructType.fromDDL(KEY_SCHEMA)
+        for field in schema:
+            field.metadata = {"EXISTS_DEFAULT": absent[field.name]}
+        lacking = " OR ".join(f"{name} = {value}" for name, value in absent.items())
+        if found := self.read(schema).where(lacking).select("_metadata.file_path").first():
+            raise UnreadableLakeError(f"{found[0]} lacks one of the columns {list(LAKE_KEY)}")
 
     def read_append(self, append: Append) -> DataFrame:
         """The rows that one append added."""

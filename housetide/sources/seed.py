@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from housetide.sources.us_states import DIVISIONS
+
 STATE_SCHEMA = "state_code_id string, state_name string, region string, division string"
 
 _DIALECT = {
@@ -12,6 +14,12 @@ _DIALECT = {
 }
 
 
+def default_states(spark: SparkSession) -> DataFrame:
+    """The fifty US states and the District of Columbia."""
+    rows = [(*state, *place) for place, states in DIVISIONS.items() for state in states.items()]
+    return spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1)
+
+
 def read_states(spark: SparkSession, location: str) -> DataFrame:
     """Read the list as four text columns; no cell is taken for a number or a missing value."""
     return spark.read.csv(location, STATE_SCHEMA, multiLine=True, **_DIALECT).fillna("")

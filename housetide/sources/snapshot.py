@@ -4,8 +4,7 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from housetide.functions.cells import cells_of, is_blank, typed_cell
@@ -43,19 +42,21 @@ def read_snapshot(spark: SparkSession, location: str) -> Snapshot:
     that task does nothing but unpack the lines, once, into a form that every core can parse.
     """
     unpacked = materialize(_text_lines(spark, location), _SPLITTABLE)
-    summary = _part_summary(unpacked)
-    parts = summary.toArrow().sort_by("first_byte").to_pandas()
-
-    starts = parts[parts.first_byte == 0]
-    for file_name in starts.file_name[~starts.starts_with_header]:
-        log.warning("The header of %s differs from the feed's columns", file_name)
-    row_count = int(parts.filled_lines.sum() - starts.starts_filled.sum())
+    # Positions are consecutive within a part, so an offset per part turns them into line numbers.
+    so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("first_byte"))
+    origin = F.col("origin") - (so_far - F.col("lines")) - 1
+    numbering = materialize(_part_summary(unpacked).withColumn("origin", origin))
+
+    has_odd_header = "first_byte = 0 AND NOT starts_with_header"
+    row_count, odd_headers, example = numbering.selectExpr(
+        "nvl(sum(filled_lines), 0) - count_if(first_byte = 0 AND starts_filled)",
+        f"count_if({has_odd_header})",
+        f"min(file_name) FILTER (WHERE {has_odd_header})",
+    ).first()
+    if odd_headers:
+        log.warning("%d headers differ from the feed's columns, as in %s", odd_headers, example)
     log.info("Read %d rows from %s", row_count, location)
 
-    # Positions are consecutive within a part, so an offset per part turns them into line numbers.
-    lines_before = parts.groupby("file_name").lines.cumsum() - parts.lines
-    parts["origin"] -= lines_before + 1
-    numbering = spark.createDataFrame(pa.table(parts), summary.schema)
     lines = unpacked.join(numbering, ["file_name", "first_byte"]).selectExpr(
         "file_name", "position - origin AS line_no", "line_text"
     )

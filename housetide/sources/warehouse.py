@@ -1,24 +1,27 @@
 """Named Parquet tables in one database of the session's catalog."""
 
+from collections.abc import Sequence
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from housetide.session import tune
 from housetide.sources.scratch import run_folder
 from housetide.sources.sizing import ROWS_PER_FILE
 from housetide.sources.storage import Storage
 
 DEFAULT_DATABASE = "housetide"
 
+# The file that marks a write as finished and states the table's columns.
+_LAYOUT = "_LAYOUT"
+
 
 class Warehouse:
-    """A database whose tables each have a folder of their name below ``location``."""
+    """A database that keeps each write of a table in a numbered folder of its own."""
 
     def __init__(self, spark: SparkSession, location: str, database: str = DEFAULT_DATABASE):
-        self.spark = tune(spark)
-        storage = Storage(spark, location)
+        self.spark = spark
+        self._storage = storage = Storage(spark, location)
         self.location = storage.qualified(location)
         self.database = database
         spark.sql(
@@ -37,7 +40,7 @@ class Warehouse:
     def table(self, table: str) -> DataFrame:
         """Read a table by name. One that an earlier session stored is registered first."""
         if not self.spark.catalog.tableExists(self._name(table)):
-            self.register(table, self._folder(table))
+            self._point_at(table, self.folder(table))
         return self.spark.table(self._name(table))
 
     def register(self, table: str, location: str) -> None:
@@ -48,30 +51,66 @@ class Warehouse:
         if storage.glob(f"{location}/*=*"):
             catalog.recoverPartitions(name)
 
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace a whole table, whatever the session's overwrite mode, and read it back."""
-        rows.write.saveAsTable(
-            self._name(table),
-            format="parquet",
-            mode="overwrite",
-            partitionBy=partition_by,
-            path=self._folder(table),
-            partitionOverwriteMode="static",
-            maxRecordsPerFile=ROWS_PER_FILE,
-        )
-        return self.table(table)
+    def replace(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        unlisted: Sequence[str] = (),
+    ) -> DataFrame:
+        """Write a table to a new folder, point its name at that folder, and read it back.
+
+        Until the write has succeeded readers get the old table, whose files are left for those
+        still reading them. ``unlisted`` columns are in the files but are no part of the table.
+        """
+        earlier = self._folders(table)
+        number = int(earlier[-1].rpartition("/")[2].partition("-")[0]) + 1 if earlier else 1
+        folder = self._storage.new_path(f"{self.location}/{table}/{number:06d}-").path
+        writer = rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer.parquet(folder, partitionBy=partition_by)
+        layout = f"({rows.drop(*unlisted).schema.toNullable().toDDL()}) USING parquet"
+        layout += f" PARTITIONED BY ({partition_by})" if partition_by else ""
+        self._storage.write_text(f"{folder}/_draft", layout)
+        self._storage.move(f"{folder}/_draft", f"{folder}/{_LAYOUT}")
+        self._point_at(table, folder)
+        return self.spark.table(self._name(table))
 
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: str) -> DataFrame:
         """Replace the partitions that ``rows`` fall in, leave the others, and read all back."""
         writer = rows.write.options(
             partitionOverwriteMode="dynamic", maxRecordsPerFile=ROWS_PER_FILE
         )
-        writer.parquet(self._folder(table), mode="overwrite", partitionBy=partition_by)
+        writer.parquet(self.folder(table), mode="overwrite", partitionBy=partition_by)
         self.spark.catalog.recoverPartitions(self._name(table))
         return self.table(table)
 
+    def folder(self, table: str) -> str:
+        """Where a table's current files lie."""
+        if not (folders := self._folders(table)):
+            raise FileNotFoundError(f"{self.location} holds no table {table}")
+        return folders[-1]
+
+    def superseded_folders(self) -> list[str]:
+        """Folders of replaced or failed writes, which may be removed once no job is using them."""
+        tables = self._storage.glob(f"{self.location}/*")
+        current = {folder for table in tables for folder in self._folders(table.name)[-1:]}
+        written = self._storage.glob(f"{self.location}/*/{'[0-9]' * 6}-*")
+        return [folder.path for folder in written if folder.path not in current]
+
+    def _point_at(self, table: str, folder: str) -> None:
+        """Register a folder under a passing name, so that the real one never shows half of it."""
+        name, draft = self._name(table), self._name(f"{table}_{uuid4().hex}")
+        layout = self._storage.read_text(f"{folder}/{_LAYOUT}")
+        self.spark.sql(f"CREATE TABLE {draft} {layout} LOCATION :folder", {"folder": folder})
+        if "PARTITIONED BY" in layout:
+            self.spark.catalog.recoverPartitions(draft)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
+
     def _name(self, table: str) -> str:
         return f"{self.database}.{table}"
 
-    def _folder(self, table: str) -> str:
-        return f"{self.location}/{table}"
+    def _folders(self, table: str) -> list[str]:
+        """The folders of a table's finished writes, oldest first."""
+        layouts = self._storage.glob(f"{self.location}/{table}/*/{_LAYOUT}")
+        return [layout.path.rpartition("/")[0] for layout in layouts]

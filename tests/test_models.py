@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import ArithmeticException
 
+from housetide.catalog import named_queries
 from housetide.plans import marts, queries
 from housetide.plans.cleaning import clean
 from housetide.plans.reports import peak_report, price_report
@@ -115,3 +116,18 @@ def test_stored_price_report_is_listed_newest_first(spark, damaged_tables):
     weeks = [row.period_begin for row in report.collect()]
     assert weeks[-1] is None
     assert weeks == sorted(weeks, key=lambda week: week or datetime.min, reverse=True)
+
+
+@pytest.mark.parametrize(
+    "name, order",
+    [
+        ("dim_region", ["region_name", "region_id"]),
+        ("sort_dimension", ["region_name", "region_id"]),
+        ("dim_region_type", ["region_type", "region_type_id"]),
+        ("dim_state", ["state_code"]),
+    ],
+)
+def test_a_dimension_is_listed_by_its_label_with_nulls_first(spark, damaged_tables, name, order):
+    dimension = named_queries()[name](spark, str(damaged_tables))
+    listed = [tuple(row[column] for column in order) for row in dimension.collect()]
+    assert len(listed) > 2 and listed == values(dimension, *order)
