@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from housetide.functions.dates import clock_value, month_of
-from housetide.jobs.ingest import new_rows
-from housetide.schema import FEED_COLUMNS
+from housetide.jobs.ingest import new_rows, unseen_rows
+from housetide.operators.joins import with_keys_of
+from housetide.schema import FEED_COLUMNS, LAKE_KEY
 from housetide.sources.lake import Lake
 from housetide.sources.scratch import materialize
 from housetide.sources.sizing import files_for
@@ -32,21 +33,25 @@ def publish(lake: Lake, warehouse: Warehouse, table: str = CONSOLIDATED) -> Data
 
 
 def publish_new_rows(
-    delivery: DataFrame, warehouse: Warehouse, table: str = CONSOLIDATED
+    delivery: DataFrame, lake: Lake, warehouse: Warehouse, table: str = CONSOLIDATED
 ) -> DataFrame:
-    """Add the delivered rows whose key the table lacks, and return them.
+    """Append a delivery's new rows to the lake, add them to the table too, and return those added.
 
     Only the delivery's months are searched for known keys, and only months that gain rows are
     rewritten. Rewriting them, rather than adding files, keeps each month clustered. If the job
-    dies while Spark swaps their folders, ``publish`` restores the table from the lake.
+    dies before that, call it again; if it dies while Spark swaps their folders, ``publish``
+    restores the table from the lake.
     """
-    stored = warehouse.table(table)
-    delivered = with_month(delivery.selectExpr(*FEED_COLUMNS))
-    added = materialize(new_rows(delivered, stored.where(_in_months(_months_of(delivered)))))
-    months = _months_of(added)
-    if months:
-        rewritten = stored.where(_in_months(months)).unionByName(added)
-        warehouse.replace_partitions(table, _clustered(rewritten), MONTH)
+    delivered = materialize(delivery.selectExpr(*FEED_COLUMNS))
+    in_reach = _in_months(_months_of(with_month(delivered)))
+    with lake.writing():
+        lake.append(unseen_rows(delivered, with_month(lake.read()).where(in_reach)))
+        loaded = with_keys_of(with_month(lake.read()).where(in_reach), delivered, LAKE_KEY)
+        stored = warehouse.table(table)
+        added = materialize(new_rows(loaded, stored.where(in_reach)))
+        if months := _months_of(added):
+            rewritten = stored.where(_in_months(months)).unionByName(added)
+            warehouse.replace_partitions(table, _clustered(rewritten), MONTH)
     log.info("Rewrote %d months of %s.%s", len(months), warehouse.database, table)
     return added
 

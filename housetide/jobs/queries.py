@@ -92,9 +92,9 @@ def read_consolidated_range(
 def publish_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts per month around publishing only the latest delivery's new rows."""
     inputs = Inputs(spark, data_dir)
-    warehouse = Warehouse.for_one_run(spark)
-    publish(inputs.growable_lake(), warehouse)
-    added = publish_new_rows(latest_delivery(inputs.deliveries()), warehouse)
+    lake, warehouse = inputs.growable_lake(), Warehouse.for_one_run(spark)
+    publish(lake, warehouse)
+    added = publish_new_rows(latest_delivery(inputs.deliveries()), lake, warehouse)
     after = warehouse.table(CONSOLIDATED)
     counts = _per_month({"rows_before": inputs.lake(), "rows_added": added, "rows_after": after})
     return counts.withColumn("changed", F.col("rows_added") > 0)

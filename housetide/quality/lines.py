@@ -11,6 +11,7 @@ from housetide.schema import FEED_COLUMNS, LAKE_KEY
 from housetide.session import side_by_side
 from housetide.sources.scratch import materialize, write_table
 from housetide.sources.snapshot import cell_of, is_feed_header, with_columns_parsed
+from housetide.sources.storage import Storage
 
 FAULT_COLUMNS = ("file_name", "line_no", "fault", "cell_count", "bad_column")
 
@@ -19,7 +20,11 @@ def validate_lines(lines: DataFrame, quarantine: str, accepted: str) -> DataFram
     """Sort lines into a quarantine and a table of typed rows, and list the faults found.
 
     Parsing costs far more than writing, so each line is inspected once for both outputs.
+    Nothing is written unless both locations are new.
     """
+    for location in (quarantine, accepted):
+        if Storage(lines.sparkSession, location).exists(location):
+            raise FileExistsError(f"{location} exists already")
     inspected = materialize(inspect_lines(lines))
     faulty = inspected.where("fault IS NOT NULL").select(*FAULT_COLUMNS, "line_text")
     sound = inspected.where("fault IS NULL AND line_no != 1").selectExpr(*FEED_COLUMNS)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from housetide.schema import DELIVERY_SCHEMA
+from housetide.sources.scratch import write_table
 from housetide.sources.storage import Storage
 
 log = logging.getLogger(__name__)
@@ -24,20 +25,28 @@ def earlier_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def land_deliveries(deliveries: DataFrame, landing: str) -> None:
-    """Give each delivery a folder below ``landing``, unless it has one from an earlier call.
+    """Give each delivery a folder below ``landing``.
 
     They are written out of sight and moved in oldest first, so that readers see each one whole.
+    A delivery that has a folder from an earlier call adds the rows that the folder lacks, so a
+    repeated call changes nothing and a further part is kept.
     """
-    storage = Storage(deliveries.sparkSession, landing)
+    spark = deliveries.sparkSession
+    storage = Storage(spark, landing)
     incoming = storage.new_path(f"{landing}/_incoming-")
     by_delivery = deliveries.withColumn(_FOLDER, F.col("delivered_at"))
     by_delivery.write.parquet(incoming.path, partitionBy=_FOLDER)
-    for folder in storage.glob(f"{incoming.path}/{_FOLDER}=*"):
+    for number, folder in enumerate(storage.glob(f"{incoming.path}/{_FOLDER}=*")):
         target = f"{landing}/{folder.name}"
-        if storage.exists(target):
-            log.warning("Keeping %s, which has landed before", target)
-        else:
+        if not storage.exists(target):
             storage.move(folder.path, target)
+            continue
+        offered, landed = map(spark.read.schema(deliveries.schema).parquet, (folder.path, target))
+        further = f"{incoming.path}/further-{number}"
+        if row_count := write_table(offered.exceptAll(landed), further).count():
+            log.warning("Adding %d rows to %s, which has landed before", row_count, target)
+            for file in storage.glob(f"{further}/part-*"):
+                storage.move(file.path, f"{target}/{file.name}")
     incoming.discard()
 
 

@@ -40,7 +40,7 @@ def write_table(
     rows: DataFrame, location: str, options: Mapping[str, int] | None = None
 ) -> DataFrame:
     """Write Parquet to a location that must not exist yet, and return it as read back."""
-    rows.write.options(**options or {}).parquet(location, mode="overwrite")
+    rows.write.options(**options or {}).parquet(location, mode="errorifexists")
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
