@@ -2,18 +2,20 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from housetide.functions.names import place_name
-from housetide.jobs.ingest import new_rows
-from housetide.operators.joins import join_on, with_keys_of
+from housetide.jobs.ingest import unseen_rows
+from housetide.operators.joins import join_on, with_keys_of, without_keys_of
 from housetide.operators.relations import stack
 from housetide.plans.cleaning import DUPLICATE_KEY, candidates, clean, survivors
-from housetide.plans.reports import PRICE_METRICS, PRICE_REPORT_SCHEMA, price_report
+from housetide.plans.reports import PRICE_METRICS, PRICE_REPORT_SCHEMA, REPORT_KEY, price_report
 from housetide.plans.star import MEMBER_COLUMNS, assemble_star
 from housetide.schema import CLEANED_TYPES, FEED_COLUMNS, METRO, ONE_WEEK, ddl
+from housetide.session import side_by_side
 from housetide.sources.lake import Lake
 from housetide.sources.merge_table import MergeTable
 from housetide.sources.scratch import materialize
@@ -35,8 +37,10 @@ class LiveReport:
     def __init__(self, lake: Lake, states: DataFrame, location: str):
         self.lake = lake
         self.states = states
-        self.report = MergeTable(lake.spark, f"{location}/report", PRICE_REPORT_SCHEMA)
-        self._members = MergeTable(lake.spark, f"{location}/members", _MEMBER_SCHEMA, grain=None)
+        self.report = MergeTable(lake.spark, f"{location}/report", PRICE_REPORT_SCHEMA, REPORT_KEY)
+        self._members = MergeTable(
+            lake.spark, f"{location}/members", _MEMBER_SCHEMA, MEMBER_COLUMNS
+        )
 
     def rebuild(self) -> None:
         """Store the report of the whole lake."""
@@ -59,36 +63,40 @@ class LiveReport:
             if not (self.report.has_applied(lake_size) and self._members.has_applied(lake_size)):
                 log.info("Rebuilding %s, which is out of step with the lake", self.report.location)
                 self.rebuild()
-            added = materialize(new_rows(delivery.selectExpr(*FEED_COLUMNS), stored))
+            delivered = materialize(delivery.selectExpr(*FEED_COLUMNS))
+            added = materialize(unseen_rows(delivered, stored.where(_in_periods_of(delivered))))
             if added_size := added.count():
                 self._patch(stored, added, lake_size + added_size)
                 self.lake.append(added)
 
     def _patch(self, stored: DataFrame, added: DataFrame, grown_size: int) -> None:
-        turnover = materialize(self._turnover(stored, added))
+        in_periods = _in_periods_of(added)
+        turnover = materialize(self._turnover(stored.where(in_periods), added))
         before = self._members.read()
-        after = materialize(
-            before.unionByName(turnover.select(*before.columns))
-            .groupBy(*MEMBER_COLUMNS)
-            .agg(F.sum("facts").alias("facts"))
-            .where("facts > 0")
-        )
+        counted = before.unionByName(turnover.select(*before.columns)).groupBy(*MEMBER_COLUMNS)
+        facts = counted.agg(F.sum("facts").alias("facts"))
+        self._members.replace(facts.where("facts > 0"), grown_size)
+        after = self._members.read()
         # Facts without a region id are shown under a null name, whatever their own name is.
         members = stack({"before": before, "after": after}, "side").withColumn(
             "shown_name", F.expr("IF(region_id IS NULL, NULL, region_name)")
         )
-        affected = materialize(_affected_rows(turnover, members))
+        reach = side_by_side(
+            self.lake.spark,
+            {
+                "weeks": partial(_with_places, _affected_weeks(turnover, members), members),
+                "names": partial(_with_places, _affected_names(members), members),
+            },
+        )
+        weeks, names = reach["weeks"], reach["names"]
 
         feed = stored.unionByName(added).withColumn("place", place_name("region_name"))
-        sources = _within(feed, "place", _places_behind(affected, members), "left_semi")
-        patch = materialize(
-            _within(self._report_of(sources, after), "region_name", affected, "left_semi")
+        patch = self._report_of(_within(feed, "place", weeks, names, in_periods), after)
+        self.report.exchange(
+            _within(self.report.read(), "region_name", weeks, names, in_periods),
+            _within(materialize(patch), "region_name", weeks, names, in_periods),
+            grown_size,
         )
-        outdated = _within(self.report.read(), "region_name", affected, "left_semi")
-        periods = self.report.periods_of(patch.unionByName(outdated))
-        kept = _within(self.report.read(periods), "region_name", affected, "left_anti")
-        self.report.replace(kept.unionByName(patch), periods, batch=grown_size)
-        self._members.replace(after, batch=grown_size)
 
     def _turnover(self, stored: DataFrame, added: DataFrame) -> DataFrame:
         """In each set of duplicates that gains a row: the old survivor as -1, the new one as +1."""
@@ -102,35 +110,40 @@ class LiveReport:
         return price_report(assemble_star(clean(feed, self.states, PRICE_METRICS), members))
 
 
-def _affected_rows(turnover: DataFrame, members: DataFrame) -> DataFrame:
-    """The report rows that may change, as a scope: a ``name`` in one ``week`` or ``all_weeks``."""
-    retyped = _on_one_side(members.where(F.col("region_type") == METRO), ["region_type_id"])
-    regions = (
-        turnover.where(F.col("duration") == ONE_WEEK)
-        .selectExpr("region_id", "period_begin AS week", "false AS all_weeks")
-        .unionByName(
-            with_keys_of(members, retyped, ["region_type_id"]).selectExpr(
-                "region_id", "NULL AS week", "true AS all_weeks"
-            )
-        )
-        .distinct()
-    )
+def _in_periods_of(rows: DataFrame) -> Column:
+    """A filter for the days on which the rows' periods begin; the calendar bounds their number.
+
+    The first and the last day are stated too, since only a range lets a scan skip files.
+    """
+    day = F.to_date("period_begin")
+    days = {row[0] for row in rows.select(day).distinct().collect()}
+    dated = sorted(days - {None})
+    on_days = day.between(dated[0], dated[-1]) & day.isin(dated) if dated else F.lit(False)
+    return on_days | F.col("period_begin").isNull() if None in days else on_days
+
+
+def _affected_weeks(turnover: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``shown_name`` and ``period_begin`` of the report rows that gain or lose a fact."""
+    regions = turnover.where(F.col("duration") == ONE_WEEK).select("region_id", "period_begin")
     names = members.select("region_id", "shown_name").distinct()
+    return join_on(regions.distinct(), names, ["region_id"]).drop("region_id").distinct()
+
+
+def _affected_names(members: DataFrame) -> DataFrame:
+    """Each ``shown_name`` that a changed dimension row affects in all its weeks."""
+    retyped = _on_one_side(members.where(F.col("region_type") == METRO), ["region_type_id"])
     renamed = _on_one_side(members, ["region_id", "shown_name"])
-    return (
-        join_on(regions, names, ["region_id"])
-        .selectExpr("shown_name AS name", "week", "all_weeks")
-        .unionByName(renamed.selectExpr("shown_name AS name", "NULL AS week", "true AS all_weeks"))
-        .distinct()
-    )
+    of_type = with_keys_of(members, retyped, ["region_type_id"])
+    return of_type.select("shown_name").union(renamed.select("shown_name")).distinct()
 
 
-def _places_behind(affected: DataFrame, members: DataFrame) -> DataFrame:
-    """The scope of feed rows that count towards the affected rows, under any name of a region."""
-    ids = members.selectExpr("shown_name AS name", "region_id").distinct()
-    places = members.selectExpr("region_id", "region_name AS name").distinct()
-    regions = join_on(affected, ids, ["name"]).drop("name").distinct()
-    return join_on(regions, places, ["region_id"]).drop("region_id").distinct()
+def _with_places(affected: DataFrame, members: DataFrame) -> DataFrame:
+    """Store each affected name as ``region_name``, with every ``place`` whose rows count for it."""
+    ids = members.select("shown_name", "region_id").distinct()
+    places = members.selectExpr("region_id", "region_name AS place").distinct()
+    behind = join_on(ids, places, ["region_id"]).drop("region_id").distinct()
+    placed = join_on(affected, behind, ["shown_name"])
+    return materialize(placed.withColumnRenamed("shown_name", "region_name"))
 
 
 def _on_one_side(members: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -141,7 +154,9 @@ def _on_one_side(members: DataFrame, columns: Sequence[str]) -> DataFrame:
     return sides.where("NOT on_both").select(*columns)
 
 
-def _within(rows: DataFrame, name_column: str, scope: DataFrame, how: str) -> DataFrame:
-    covers_week = F.expr("all_weeks OR week <=> period_begin")
-    scope = scope.withColumnRenamed("name", name_column)
-    return join_on(rows, scope, [name_column], how, also=covers_week)
+def _within(
+    rows: DataFrame, name: str, weeks: DataFrame, names: DataFrame, in_periods: Column
+) -> DataFrame:
+    """The rows of a name in one of ``weeks``, which all pass ``in_periods``, or of ``names``."""
+    weekly = with_keys_of(rows.where(in_periods), weeks, [name, "period_begin"])
+    return without_keys_of(weekly, names, [name]).union(with_keys_of(rows, names, [name]))

@@ -1,5 +1,5 @@
 SELECT *, NULL::TIMESTAMP AS delivered_at
-FROM market_lake
+FROM first_loaded
 ANTI JOIN keyed_deliveries USING (period_begin, period_end, region_id, duration)
 UNION ALL BY NAME
 SELECT DISTINCT *

@@ -17,7 +17,7 @@ REVISED_SCHEMA = f"{FEED_SCHEMA}, delivered_at timestamp_ntz"
 
 def open_revised_table(spark: SparkSession, location: str, lake_rows: DataFrame) -> MergeTable:
     """The table at a location, started from the lake's rows if it does not exist yet."""
-    table = MergeTable(spark, location, REVISED_SCHEMA)
+    table = MergeTable(spark, location, REVISED_SCHEMA, LAKE_KEY)
     if not table.exists():
         table.replace(_undelivered(lake_rows))
     return table
@@ -37,9 +37,16 @@ def upsert(table: MergeTable, deliveries: DataFrame, quarantine: str) -> DataFra
 
 
 def revised_as_of(lake_rows: DataFrame, deliveries: DataFrame, moment: datetime) -> DataFrame:
-    """The rows that the table held once every delivery up to a moment had been merged."""
+    """The rows that had been issued by a moment, with every delivery up to it merged.
+
+    A lake row counts as issued once its period and its ``last_updated`` have passed, as far as it
+    has them. The lake has no earlier version of a row that was revised after the moment, so such
+    a row is left out.
+    """
+    issued_at = F.greatest("period_begin", "period_end", "last_updated")
+    issued = lake_rows.where(issued_at.isNull() | (issued_at <= clock_value(moment)))
     known = deliveries.where(F.col("delivered_at") <= clock_value(moment))
-    return _latest_rows(_undelivered(lake_rows).unionByName(known.where(all_present(*LAKE_KEY))))
+    return _latest_rows(_undelivered(issued).unionByName(known.where(all_present(*LAKE_KEY))))
 
 
 def _undelivered(lake_rows: DataFrame) -> DataFrame:

@@ -1,115 +1,127 @@
-"""A Parquet table that takes upserts and is never seen half-written."""
+"""A keyed table of plain Parquet folders, in which an upsert writes only what it changes."""
 
 import json
-from collections.abc import Callable, Collection
-from uuid import uuid4
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from housetide.functions.dates import period_start
+from housetide.operators.joins import join_on, with_keys_of, without_keys_of
+from housetide.sources.scratch import materialize, write_table
 from housetide.sources.storage import Storage
 
-_PARTITION = "period"
-_UNDATED = "undated"
+Batch = int | str | None
 
 
 class MergeTable:
-    """Rows partitioned by the calendar period of ``period_begin``, for one writer at a time.
+    """A base folder and one folder per later write, for one writer at a time.
 
-    Overwriting partitions in place loses rows if the job dies while Spark swaps the folders. So a
-    change writes the partitions it touches to new folders, and then publishes a small file that
-    lists the current folder of every partition. The same file records the ``batch`` that was
-    applied last, so a replayed batch is recognised and skipped.
-
-    ``grain`` is ``year``, ``quarter``, ``month``, or None for a table without partitions. It is
-    fixed by the first write. Deliveries revise rows from nearly every month of history, so
-    partitions finer than years pay off only for feeds that keep to recent weeks.
+    A write restates all rows of the keys that it changes, and readers take each key from the last
+    write that has it. Nothing is changed in place. A small file lists the finished folders and the
+    ``batch`` that was applied last, so a failed write is never seen and a replayed one is skipped.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str, grain: str | None = "year"):
+    def __init__(self, spark: SparkSession, location: str, schema: str, key: Sequence[str]):
         self.spark = spark
         self.location = location
         self.schema = schema
+        self.key = list(key)
         self._storage = Storage(spark, location)
-        published = self._storage.glob(f"{location}/versions/*.json")
-        if published:
-            self._version = json.loads(self._storage.read_text(published[-1].path))
-        else:
-            self._version = {"number": 0, "grain": grain, "batch": None, "folders": {}}
+        nothing = {"number": 0, "batch": None, "folders": []}
+        self._version = _latest_version(self._storage, location) or nothing
+
+    @classmethod
+    def at(cls, spark: SparkSession, location: str) -> "MergeTable":
+        """An existing table, with the schema and key that it was written with."""
+        if not (version := _latest_version(Storage(spark, location), location)):
+            raise FileNotFoundError(f"{location} holds no table")
+        return cls(spark, location, version["schema"], version["key"])
 
     def exists(self) -> bool:
         """True once a first write has been published."""
         return self._version["number"] > 0
 
-    def has_applied(self, batch: int | str | None) -> bool:
+    def has_applied(self, batch: Batch) -> bool:
         """True if ``batch`` made the current version."""
         return batch is not None and batch == self._version["batch"]
 
-    def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The current rows of the given partitions, or of all."""
-        folders = [
-            f"{self.location}/{folder}"
-            for period, folder in self._version["folders"].items()
-            if periods is None or period in periods
-        ]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that match ``keys``, which has some of the key's columns.
+
+        The folders are thinned first, so none is shuffled if the keys are few enough to broadcast.
+        """
+
+        def scan(folders: Sequence[str]) -> DataFrame:
+            reader = self.spark.read.schema(f"{self.schema}, _write int, _removed boolean")
+            rows = reader.parquet(*(f"{self.location}/data/{folder}" for folder in folders))
+            return rows if keys is None else with_keys_of(rows, keys, keys.columns)
 
-    def periods_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that rows fall in; the calendar bounds their number."""
-        return {row[0] for row in self._partitioned(rows).select(_PARTITION).distinct().collect()}
+        rows = scan(self._version["folders"][:1])
+        if later_folders := self._version["folders"][1:]:
+            later = scan(later_folders)
+            last = later.groupBy(*self.key).agg(F.max("_write").alias("_write"))
+            restated = join_on(later.where("NOT _removed"), last, last.columns, "left_semi")
+            rows = without_keys_of(rows, later, self.key).union(restated)
+        return rows.drop("_write", "_removed")
 
     def merge(
-        self,
-        changes: DataFrame,
-        resolve: Callable[[DataFrame], DataFrame],
-        batch: int | str | None = None,
-    ) -> set[str]:
-        """Rewrite each partition that has changes as ``resolve`` of its rows plus those changes.
-
-        Returns the partitions that the changes fall in.
-        """
-        periods = self.periods_of(changes)
-        if periods and not self.has_applied(batch):
-            self.replace(resolve(self.read(periods).unionByName(changes)), periods, batch)
-        return periods
-
-    def replace(
-        self,
-        rows: DataFrame,
-        periods: Collection[str] | None = None,
-        batch: int | str | None = None,
+        self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame], batch: Batch = None
     ) -> None:
-        """Make ``rows`` the content of the given partitions, or of the whole table."""
-        write_id = uuid4().hex
-        (
-            self._partitioned(rows)
-            .hint("rebalance", _PARTITION)
-            .write.parquet(f"{self.location}/data/{write_id}", partitionBy=_PARTITION)
+        """Give each key among ``changes`` what ``resolve`` makes of those and its stored rows."""
+        if not self.exists():
+            self.replace(resolve(changes), batch)
+        elif not self.has_applied(batch):
+            stored = materialize(self.read(materialize(changes.select(*self.key).distinct())))
+            self.exchange(stored, resolve(stored.unionByName(changes)), batch)
+
+    def exchange(self, old: DataFrame, new: DataFrame, batch: Batch = None) -> None:
+        """Put ``new`` in the place of ``old``, which has all current rows of the keys of both.
+
+        Only the keys whose rows differ are written.
+        """
+        columns = old.columns
+        tally = materialize(
+            old.withColumn("_is_new", F.lit(False))
+            .unionByName(new.withColumn("_is_new", F.lit(True)))
+            .groupBy(*columns)
+            .agg(F.count_if("_is_new").alias("_new"), F.expr("count_if(NOT _is_new) AS _old"))
         )
-        kept = {
-            period: folder
-            for period, folder in self._version["folders"].items()
-            if periods is not None and period not in periods
-        }
-        written = {
-            folder.name.removeprefix(f"{_PARTITION}="): f"data/{write_id}/{folder.name}"
-            for folder in self._storage.glob(f"{self.location}/data/{write_id}/{_PARTITION}=*")
-        }
+        changed = with_keys_of(tally, tally.where("_new != _old"), self.key)
+        # A key that is left without rows gets a marker, which hides its old ones.
+        markers = tally.where("_new = 0").select(*self.key, F.lit(True).alias("_removed"))
+        emptied = without_keys_of(markers.distinct(), tally.where("_new > 0"), self.key)
+        copies = changed.selectExpr(*columns, "explode(array_repeat(false, int(_new))) AS _removed")
+        written = copies.unionByName(emptied, allowMissingColumns=True).hint("rebalance")
+        self._publish(self._version["folders"], written, batch)
+
+    def replace(self, rows: DataFrame, batch: Batch = None) -> None:
+        """Make ``rows`` the whole table."""
+        self._publish([], rows, batch)
+
+    def compact(self) -> None:
+        """Fold the later writes into a new base, so that reading is a plain scan again."""
+        self.replace(self.read(), self._version["batch"])
+
+    def superseded_folders(self) -> list[str]:
+        """Folders without current rows, which may be removed once no job is using the table."""
+        folders = self._storage.glob(f"{self.location}/data/*")
+        return [folder.path for folder in folders if folder.name not in self._version["folders"]]
+
+    def _publish(self, kept: list[str], rows: DataFrame, batch: Batch) -> None:
         number = self._version["number"] + 1
-        version = self._version | {"number": number, "batch": batch, "folders": kept | written}
-        draft = f"{self.location}/versions/{write_id}.draft"
+        folder = self._storage.new_path(f"{self.location}/data/")
+        if write_table(rows.withColumn("_write", F.lit(number)), folder.path).isEmpty():
+            folder.discard()
+        else:
+            kept = [*kept, folder.token]
+        version = {"number": number, "batch": batch, "folders": kept}
+        version |= {"schema": self.schema, "key": self.key}
+        draft = f"{self.location}/versions/{folder.token}.draft"
         self._storage.write_text(draft, json.dumps(version))
         self._storage.move(draft, f"{self.location}/versions/{number:010d}.json")
         self._version = version
 
-    def superseded_folders(self) -> list[str]:
-        """Folders without current rows, for a retention job to remove once no reader uses them."""
-        current = tuple(self._version["folders"].values())
-        folders = self._storage.glob(f"{self.location}/data/*/{_PARTITION}=*")
-        return [folder.path for folder in folders if not folder.path.endswith(current)]
-
-    def _partitioned(self, rows: DataFrame) -> DataFrame:
-        grain = self._version["grain"]
-        start = period_start("period_begin", grain) if grain else F.lit(None)
-        return rows.withColumn(_PARTITION, F.coalesce(start.cast("string"), F.lit(_UNDATED)))
+
+def _latest_version(storage: Storage, location: str) -> dict | None:
+    published = storage.glob(f"{location}/versions/*.json")
+    return json.loads(storage.read_text(published[-1].path)) if published else None

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from housetide.history.revisions import delivered_prices, latest_prices, successive_prices
-from housetide.schema import KEY_SCHEMA
+from housetide.schema import KEY_SCHEMA, LAKE_KEY
 from housetide.sources.merge_table import MergeTable
+from housetide.sources.scratch import materialize
 from housetide.sources.storage import Storage
 from housetide.streaming.batches import drain
 
@@ -27,21 +28,23 @@ def raise_revision_alerts(
     its own and before its prices are recorded, so a replayed batch neither loses nor repeats any.
     """
     spark = deliveries.sparkSession
-    last_prices = MergeTable(spark, f"{location}/prices", _PRICE_SCHEMA)
+    last_prices = MergeTable(spark, f"{location}/prices", _PRICE_SCHEMA, LAKE_KEY)
     alerts = f"{location}/alerts"
     storage = Storage(spark, alerts)
     storage.make_folder(alerts)
     is_alarming = F.expr("abs(price - previous_price)") * (100 / percent) > F.col("previous_price")
 
     def compare(prices: DataFrame, batch: int) -> None:
-        periods = last_prices.periods_of(prices)
-        known = last_prices.read(periods).unionByName(prices)
+        if last_prices.has_applied(batch):
+            return
+        stored = materialize(last_prices.read(materialize(prices.select(*LAKE_KEY).distinct())))
+        known = stored.unionByName(prices)
         folder = f"{alerts}/batch={batch}"
         if not storage.exists(folder):
             draft = storage.new_path(f"{alerts}/_draft-").path
             successive_prices(known).where(is_alarming).write.parquet(draft)
             storage.move(draft, folder)
-        last_prices.replace(latest_prices(known), periods)
+        last_prices.exchange(stored, latest_prices(known), batch)
 
     drain(delivered_prices(deliveries), location, compare)
     return spark.read.schema(_ALERT_SCHEMA).parquet(alerts, recursiveFileLookup=True)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from housetide.functions.keys import all_present
+from housetide.jobs.ingest import unseen_rows
 from housetide.operators.joins import join_on
 from housetide.schema import DELIVERY_SCHEMA, KEY_SCHEMA, LAKE_KEY
 from housetide.sources.lake import Lake
@@ -40,9 +41,8 @@ def monitor_lateness(deliveries: DataFrame, location: str, lake_rows: DataFrame)
     The table keeps each new key's earliest delivery, so one that arrives out of order still gets
     the keys that are its own.
     """
-    first_seen = MergeTable(
-        deliveries.sparkSession, f"{location}/table", f"{KEY_SCHEMA}, delivered_at timestamp_ntz"
-    )
+    schema = f"{KEY_SCHEMA}, delivered_at timestamp_ntz"
+    first_seen = MergeTable(deliveries.sparkSession, f"{location}/table", schema, LAKE_KEY)
 
     def record(keys: DataFrame, batch: int) -> None:
         unseen = materialize(_unseen_keys(keys, lake_rows))
@@ -60,18 +60,8 @@ def monitor_lateness(deliveries: DataFrame, location: str, lake_rows: DataFrame)
 
 
 def _unseen_keys(rows: DataFrame, lake_rows: DataFrame) -> DataFrame:
-    """The delivered keys that the lake lacks, with their first delivery, in a single shuffle."""
-    return (
-        rows.select(*LAKE_KEY, "delivered_at")
-        .unionByName(lake_rows.select(*LAKE_KEY), allowMissingColumns=True)
-        .groupBy(*LAKE_KEY)
-        .agg(
-            F.expr("any(delivered_at IS NULL) AS in_lake"),
-            F.min("delivered_at").alias("delivered_at"),
-        )
-        .where("NOT in_lake")
-        .drop("in_lake")
-    )
+    """The delivered keys that the lake lacks, with their first delivery."""
+    return unseen_rows(materialize(_first_deliveries(rows)), lake_rows)
 
 
 def _first_deliveries(rows: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from housetide.functions.keys import all_present
 from housetide.functions.names import state_code
 from housetide.functions.numbers import finite
 from housetide.markets.scope import metro_weeks
-from housetide.plans.cleaning import candidates, survivors, with_state
+from housetide.plans.cleaning import DUPLICATE_KEY, candidates, survivors, with_state
 from housetide.plans.staging import with_exact_types
 from housetide.schema import CLEANED_TYPES, KEY_SCHEMA, LAKE_KEY, ddl
 from housetide.sources.merge_table import MergeTable
+from housetide.sources.scratch import materialize
 from housetide.streaming.batches import drain
 
 _FIGURES_SCHEMA = (
@@ -37,14 +38,15 @@ def maintain_latest_figures(deliveries: DataFrame, location: str) -> DataFrame:
         F.col("delivered_at").alias("first_delivered_at"),
         F.col("delivered_at").alias("last_delivered_at"),
     )
-    table = MergeTable(deliveries.sparkSession, f"{location}/table", _FIGURES_SCHEMA)
+    table = MergeTable(deliveries.sparkSession, f"{location}/table", _FIGURES_SCHEMA, LAKE_KEY)
     drain(figures, location, lambda rows, batch: table.merge(rows, _latest_figures, batch))
     return table.read()
 
 
 def maintain_cleaned(deliveries: DataFrame, location: str, states: DataFrame) -> DataFrame:
     """The cleaning model of all rows so far; a new row replaces a duplicate that it outranks."""
-    table = MergeTable(deliveries.sparkSession, f"{location}/table", ddl(CLEANED_TYPES))
+    spark = deliveries.sparkSession
+    table = MergeTable(spark, f"{location}/table", ddl(CLEANED_TYPES), DUPLICATE_KEY)
 
     def update(rows: DataFrame, batch: int) -> None:
         table.merge(with_exact_types(candidates(rows, states)), survivors, batch)
@@ -59,13 +61,14 @@ def maintain_state_weeks(deliveries: DataFrame, location: str, states: DataFrame
     Each metro's contribution is kept as sums beside the figures, so that it can be replaced.
     """
     spark = deliveries.sparkSession
-    contributions = MergeTable(spark, f"{location}/contributions", _CONTRIBUTION_SCHEMA)
-    figures = MergeTable(spark, f"{location}/table", _STATE_WEEK_SCHEMA)
+    metro_week, state_week = ("region_id", "period_begin"), ("state_name", "period_begin")
+    contributions = MergeTable(spark, f"{location}/contributions", _CONTRIBUTION_SCHEMA, metro_week)
+    figures = MergeTable(spark, f"{location}/table", _STATE_WEEK_SCHEMA, state_week)
 
     def update(rows: DataFrame, batch: int) -> None:
-        periods = contributions.merge(rows, _latest_contributions, batch)
-        if periods:
-            figures.replace(_state_weeks(contributions.read(periods)), periods)
+        contributions.merge(rows, _latest_contributions, batch)
+        weeks = materialize(rows.select("period_begin").distinct())
+        figures.exchange(figures.read(weeks), _state_weeks(contributions.read(weeks)))
 
     drain(_contributions(deliveries, states), location, update)
     return figures.read()

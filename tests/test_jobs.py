@@ -3,6 +3,8 @@
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import ArithmeticException
@@ -14,7 +16,7 @@ from housetide.jobs.compaction import compact
 from housetide.jobs.ingest import ingest
 from housetide.jobs.publish import CONSOLIDATED, publish, publish_new_rows, read_range
 from housetide.jobs.refresh import refresh
-from housetide.jobs.upsert import open_revised_table, upsert
+from housetide.jobs.upsert import open_revised_table, revised_as_of, upsert
 from housetide.plans import marts
 from housetide.sources import sizing
 from housetide.sources.lake import Lake, UnreadableLakeError
@@ -22,11 +24,13 @@ from housetide.sources.lock import LocationBusyError
 from housetide.sources.storage import Storage
 from housetide.sources.warehouse import Warehouse
 from tests.support import (
+    FEED,
     Crash,
     crash_on_call,
     data_files,
     delivered,
     deliveries,
+    delivery_time,
     feed,
     feed_row,
     lake_of,
@@ -65,13 +69,23 @@ def test_ingesting_again_writes_nothing_unless_null_keys_never_match(spark, tmp_
     assert ingest(snapshot, lake, match_null_keys=False).append.row_count == 1
 
 
-def test_the_few_new_rows_of_a_large_snapshot_make_few_files(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sizing, "ROWS_PER_FILE", 2)
-    history = [feed_row(week) for week in range(100)]
-    lake = lake_of(spark, tmp_path, history[:90])
+@pytest.mark.parametrize("new_count, files", [(32, sizing.MIN_FILES), (60, 12)])
+def test_an_append_s_own_size_decides_its_files(spark, tmp_path, monkeypatch, new_count, files):
+    monkeypatch.setattr(sizing, "ROWS_PER_FILE", 5)
+    history = [feed_row(week) for week in range(300)]
+    lake = lake_of(spark, tmp_path, history[new_count:])
     load = ingest(write_snapshot(tmp_path / "week.gz", history), lake)
-    assert load.append.row_count == 10
-    assert len(lake.read_append(load.append).inputFiles()) == 1
+    assert load.append.row_count == new_count
+    assert len(lake.read_append(load.append).inputFiles()) == files
+
+
+@pytest.mark.parametrize("column", ["period_end", "region_id", "duration"])
+def test_any_lake_file_without_a_key_column_fails_the_ingest(spark, tmp_path, column):
+    lake = lake_of(spark, tmp_path, [feed_row(0)])
+    lacking = pa.Table.from_pylist([feed_row(1)], FEED).drop_columns(column)
+    pq.write_table(lacking, f"{lake.location}/zz-last.parquet")
+    with pytest.raises(UnreadableLakeError, match="zz-last"):
+        ingest(write_snapshot(tmp_path / "week.gz", [feed_row(1)]), lake)
 
 
 def test_an_unreadable_lake_is_not_taken_for_a_first_run(spark, tmp_path):
@@ -138,18 +152,29 @@ def test_a_range_read_opens_no_other_month(spark, tmp_path, warehouse):
 
 def test_only_months_that_gain_rows_are_rewritten(spark, tmp_path, warehouse):
     stored = [feed_row(0), feed_row(5), feed_row(0, period_begin=None)]
-    publish(lake_of(spark, tmp_path, stored), warehouse)
+    lake = lake_of(spark, tmp_path, stored)
+    publish(lake, warehouse)
     before = data_files(table_folder(warehouse))
     delivery = feed(spark, [feed_row(0), feed_row(6), feed_row(20), feed_row(1, period_begin=None)])
 
-    assert publish_new_rows(delivery, warehouse).count() == 3
+    assert publish_new_rows(delivery, lake, warehouse).count() == 3
     after = data_files(table_folder(warehouse))
     untouched = {file.parent.name for file, _ in before.items() & after.items()}
     assert untouched == {"period_month=2024-01-01"}
     assert warehouse.table(CONSOLIDATED).count() == 6
 
-    assert publish_new_rows(delivery, warehouse).count() == 0
+    assert publish_new_rows(delivery, lake, warehouse).count() == 0
     assert data_files(table_folder(warehouse)) == after
+    assert publish(lake, warehouse).count() == 6
+
+
+def test_new_rows_that_reached_only_the_lake_are_published_by_a_retry(spark, tmp_path, warehouse):
+    lake, delivery = lake_of(spark, tmp_path, [feed_row(0)]), feed(spark, [feed_row(1)] * 2)
+    publish(lake, warehouse)
+    with crash_on_call(Warehouse, "replace_partitions"), pytest.raises(Crash):
+        publish_new_rows(delivery, lake, warehouse)
+    publish_new_rows(delivery, lake, warehouse)
+    assert lake.read().count() == warehouse.table(CONSOLIDATED).count() == 3
 
 
 def test_no_report_is_built_on_a_failed_fact(spark, warehouse, states_csv):
@@ -196,6 +221,32 @@ def test_compaction_removes_only_exact_copies_and_keeps_the_old_lake(spark, tmp_
         compact(lake, target)
 
 
+def test_a_lake_of_two_large_files_is_compacted_into_ranges_of_periods(spark, tmp_path):
+    lake, target = Lake(spark, str(tmp_path / "lake")), Lake(spark, str(tmp_path / "compacted"))
+    feed(spark, map(feed_row, [*range(80)] * 2)).repartition(2).write.parquet(lake.location)
+    compact(lake, target)
+    files = [pq.read_table(file)["period_begin"] for file in data_files(target.location)]
+    periods = sum(sorted(file.to_pylist() for file in files), [])
+    assert len(files) == sizing.MIN_FILES
+    assert periods == [feed_row(week)["period_begin"] for week in range(80)]
+
+
+def test_a_past_moment_shows_neither_later_weeks_nor_later_revisions(spark):
+    stored = [
+        feed_row(0, 1.0),
+        feed_row(1, 2.0, last_updated=None),
+        feed_row(2, 3.0, last_updated=datetime(2024, 3, 1)),
+        feed_row(9, 4.0, last_updated=datetime(2020, 1, 1)),
+    ]
+    revisions = deliveries(spark, [delivered(0, 0, 5.0), delivered(1, 0, 6.0)])
+
+    def prices_at(moment):
+        return values(revised_as_of(feed(spark, stored), revisions, moment), "median_sale_price")
+
+    assert prices_at(datetime(2024, 2, 1)) == [(1,), (2,)]
+    assert prices_at(delivery_time(0)) == [(2,), (3,), (4,), (5,)]
+
+
 def test_upserts_give_the_same_table_in_any_order_and_after_a_crash(spark, tmp_path):
     lake_rows = feed(spark, [feed_row(0, 1.0), feed_row(0, 2.0), *[feed_row(1, 3.0)] * 2])
     older = deliveries(spark, [delivered(0, 0, 4.0), delivered(0, 2, 5.0, region_id=None)])

@@ -1,15 +1,27 @@
 """The patched report must always equal one rebuilt from the grown lake."""
 
+import re
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 
+from housetide.jobs import live_report
 from housetide.jobs.live_report import LiveReport
 from housetide.plans.reports import price_report
 from housetide.plans.star import star_of_feed
 from housetide.sources.lake import Lake
 from housetide.sources.merge_table import MergeTable
-from tests.support import Crash, crash_on_call, feed, feed_row, lake_of, values
+from tests.support import (
+    Crash,
+    crash_on_call,
+    executed_plan,
+    feed,
+    feed_row,
+    lake_of,
+    settings,
+    values,
+)
 
 LATER = datetime(2030, 1, 1)
 BIRCH = {"region_id": 20, "region_name": "Birch, CA metro area"}
@@ -51,13 +63,14 @@ def assert_up_to_date(live):
     assert values(live.report.read()) == values(rebuilt)
 
 
-def test_rows_are_inserted_and_deleted_and_other_years_are_left_alone(spark, live):
+def test_rows_are_inserted_and_deleted_and_the_others_are_not_rewritten(spark, live):
     before = set(live.report.read().inputFiles())
     live.apply(feed(spark, DELIVERY))
     assert_up_to_date(live)
     assert ("Old Alder", 1.0) not in prices(live)
     after = set(live.report.read().inputFiles())
-    assert ["period=2022-01-01" in file for file in before & after] == [True]
+    assert before < after
+    assert ("Birch",) not in values(spark.read.parquet(*after - before), "region_name")
 
     live.apply(feed(spark, DELIVERY))
     assert set(live.report.read().inputFiles()) == after
@@ -65,7 +78,7 @@ def test_rows_are_inserted_and_deleted_and_other_years_are_left_alone(spark, liv
 
 def test_a_new_name_reaches_earlier_weeks_even_if_the_job_dies_twice(spark, states, live, tmp_path):
     renamed = feed(spark, [feed_row(9, duration="4 weeks", region_id=20, region_name="Beech, CA")])
-    with crash_on_call(MergeTable, "replace", after=1), pytest.raises(Crash):
+    with crash_on_call(MergeTable, "exchange"), pytest.raises(Crash):
         live.apply(renamed)
     with crash_on_call(Lake, "append"), pytest.raises(Crash):
         live.apply(renamed)
@@ -80,3 +93,14 @@ def test_rows_that_another_job_appended_are_noticed(spark, live):
         live.lake.append(feed(spark, [feed_row(5, 11.0, **BIRCH)]))
     live.apply(feed(spark, []))
     assert ("Birch", 11.0) in prices(live)
+
+
+def test_a_plain_week_reads_only_its_own_period_of_the_lake(spark, live):
+    with patch.object(live_report, "materialize", wraps=live_report.materialize) as storing:
+        live.apply(feed(spark, [feed_row(0, 12.0, **BIRCH), feed_row(0, 13.0, period_end=LATER)]))
+    assert_up_to_date(live)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "4000"}):
+        plans = "".join(executed_plan(call.args[0]) for call in storing.call_args_list)
+    scans = [line for line in plans.splitlines() if live.lake.location in line]
+    assert scans and all("GreaterThanOrEqual(period_begin,2024-01-01" in scan for scan in scans)
+    assert re.search(r"Join \[xxhash64\(place#\d+, period_begin#", plans)

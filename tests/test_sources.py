@@ -7,15 +7,19 @@ import time
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException, ArithmeticException
 
-from housetide.schema import FEED_COLUMNS, FEED_SCHEMA
+from housetide.operators.ranking import first_row
+from housetide.schema import FEED_COLUMNS, FEED_SCHEMA, LAKE_KEY
+from housetide.sources.deliveries import land_deliveries
 from housetide.sources.inputs import Inputs
 from housetide.sources.lake import Lake, UnreadableLakeError
 from housetide.sources.lock import LocationBusyError, exclusive
 from housetide.sources.merge_table import MergeTable
-from housetide.sources.scratch import SHARED_FOLDER_SETTING, materialize, run_folder
+from housetide.sources.scratch import SHARED_FOLDER_SETTING, materialize, run_folder, write_table
+from housetide.sources.seed import default_states
 from housetide.sources.snapshot import land_snapshot, read_snapshot
 from housetide.sources.storage import Storage
 from housetide.sources.warehouse import Warehouse
@@ -24,6 +28,9 @@ from tests.support import (
     assert_same_rows,
     crash_on_call,
     data_files,
+    delivered,
+    deliveries,
+    executed_plan,
     feed,
     feed_row,
     settings,
@@ -70,9 +77,40 @@ def test_lines_are_numbered_across_the_parts_of_an_uncompressed_file(spark, tmp_
     assert values(snapshot.lines, "line_no", "line_text") == [(n, str(n)) for n in range(1, 3001)]
 
 
-def test_materialized_rows_live_in_the_shared_folder(spark):
-    files = materialize(spark.range(3)).inputFiles()
-    assert files and all(spark.conf.get(SHARED_FOLDER_SETTING, "") in file for file in files)
+def test_materialized_rows_live_in_the_shared_folder(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path))
+    files = materialize(session.range(3)).inputFiles()
+    assert files and all(f"{tmp_path}/" in file for file in files)
+
+
+def test_an_existing_folder_is_never_written_over(spark, tmp_path):
+    (tmp_path / "kept.txt").touch()
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "kept.txt").exists()
+
+
+def test_the_caller_s_session_keeps_its_settings(spark, tmp_path):
+    session = spark.newSession()
+    before = session.conf.getAll
+    Inputs(session, str(tmp_path)).growable_lake()
+    Warehouse.for_one_run(session)
+    assert session.conf.getAll == before
+
+
+def test_a_further_part_of_a_delivery_is_kept_and_a_repeat_is_not(spark, tmp_path):
+    first, second = [delivered(0, 0)] * 2, [delivered(0, 1), delivered(1, 2)]
+    for part in (first, second, first + second):
+        land_deliveries(deliveries(spark, part), str(tmp_path))
+    landed = spark.read.parquet(str(tmp_path)).drop("delivery")
+    assert values(landed) == values(deliveries(spark, first + second))
+
+
+def test_the_default_states_fill_nine_divisions(spark):
+    states = default_states(spark).collect()
+    assert [len(set(column)) for column in zip(*states)] == [51, 51, 4, 9]
 
 
 def test_only_a_single_machine_may_do_without_a_shared_folder():
@@ -142,34 +180,56 @@ def test_the_lock_of_a_killed_run_expires(spark, tmp_path):
 
 @pytest.fixture
 def merge_table(spark, tmp_path):
-    table = MergeTable(spark, str(tmp_path), FEED_SCHEMA, grain="month")
-    table.replace(feed(spark, [feed_row(0), feed_row(10), feed_row(period_begin=None)]))
+    table = MergeTable(spark, str(tmp_path), FEED_SCHEMA, LAKE_KEY)
+    table.replace(feed(spark, [*map(feed_row, range(150)), feed_row(period_begin=None)]))
     return table
 
 
 def reopened(table):
-    return MergeTable(table.spark, table.location, FEED_SCHEMA)
+    return MergeTable.at(table.spark, table.location)
+
 
+def rows_on_storage(table):
+    return sum(pq.read_metadata(file).num_rows for file in data_files(table.location))
 
-def test_a_merge_rewrites_only_its_partitions_and_a_replay_none(spark, merge_table):
-    before = set(merge_table.read().inputFiles())
+
+def dearest(rows):
+    return first_row(rows, LAKE_KEY, ["median_sale_price DESC"])
+
+
+def test_a_merge_writes_only_the_keys_that_change(spark, merge_table):
+    before = data_files(merge_table.location)
+    rows = [feed_row(week, 1.0 if week % 60 else 1e6) for week in range(150)]
+    for _ in range(2):
+        reopened(merge_table).merge(feed(spark, rows), dearest)
+        assert rows_on_storage(merge_table) == 151 + 3
+    assert before.items() < data_files(merge_table.location).items()
+    prices = values(reopened(merge_table).read(), "median_sale_price")
+    assert prices == [(3e5,)] * 148 + [(1e6,)] * 3
+
+
+def test_a_replayed_batch_is_skipped_even_after_compaction(spark, merge_table):
     for _ in range(2):
-        reopened(merge_table).merge(feed(spark, [feed_row(1)]), lambda rows: rows, batch=0)
-    after = reopened(merge_table)
-    assert after.read().count() == 4
-    assert len(before & set(after.read().inputFiles())) == 2
-    assert [Path(folder).name for folder in after.superseded_folders()] == ["period=2024-01-01"]
+        changes = feed(spark, [feed_row(1), feed_row(period_begin=None)])
+        reopened(merge_table).merge(changes, lambda rows: rows, batch=0)
+        reopened(merge_table).compact()
+    table = reopened(merge_table)
+    assert table.read().count() == 153 and "Join" not in executed_plan(table.read())
+    superseded = [Path(folder).name for folder in table.superseded_folders()]
+    assert len(superseded) == 3
+    assert not any(Path(file).parent.name in superseded for file in table.read().inputFiles())
 
 
-def test_a_partition_can_be_emptied(spark, merge_table):
-    merge_table.merge(feed(spark, [feed_row(10)]), lambda rows: rows.where(F.lit(False)))
-    assert reopened(merge_table).read().count() == 2
+def test_a_key_can_be_removed_and_brought_back(spark, merge_table):
+    merge_table.merge(feed(spark, [feed_row(10), feed_row(11)]), lambda rows: rows.limit(0))
+    merge_table.merge(feed(spark, [feed_row(10, 7.0)]), dearest)
+    assert values(reopened(merge_table).read(), "median_sale_price") == [(7,)] + [(3e5,)] * 149
 
 
 def test_a_merge_that_died_leaves_the_table_as_it_was(spark, merge_table):
     with crash_on_call(Storage, "move"), pytest.raises(Crash):
         merge_table.merge(feed(spark, [feed_row(1)]), lambda rows: rows)
-    assert reopened(merge_table).read().count() == 3
+    assert reopened(merge_table).read().count() == 151
 
 
 def test_a_writer_that_was_overtaken_cannot_publish(spark, merge_table):
@@ -184,6 +244,17 @@ def test_a_warehouse_finds_tables_that_its_catalog_has_forgotten(spark, tmp_path
     assert values(Warehouse(spark, str(tmp_path), "later_session").table("numbers")) == values(rows)
 
 
+def test_a_replaced_table_stays_readable_and_a_failed_write_is_never_seen(spark):
+    warehouse = Warehouse.for_one_run(spark)
+    warehouse.replace("numbers", spark.range(1))
+    reading = spark.read.parquet(warehouse.folder("numbers"))
+    warehouse.replace("numbers", spark.range(2))
+    with pytest.raises(ArithmeticException):
+        warehouse.replace("numbers", spark.range(3).selectExpr("1 div id AS id"))
+    assert (reading.count(), warehouse.table("numbers").count()) == (1, 2)
+    assert [Path(one).name[:6] for one in warehouse.superseded_folders()] == ["000001", "000003"]
+
+
 def test_one_database_name_cannot_stand_for_two_warehouses(spark, tmp_path):
     Warehouse(spark, f"{tmp_path}/first one", "shared_name")
     Warehouse(spark, f"file://{tmp_path}/first one/", "shared_name")

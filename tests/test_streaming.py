@@ -6,8 +6,10 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from housetide.jobs.ingest import unseen_rows
 from housetide.sources.deliveries import stream_deliveries
 from housetide.sources.merge_table import MergeTable
+from housetide.sources.scratch import materialize
 from housetide.sources.storage import Storage
 from housetide.streaming.alerts import raise_revision_alerts
 from housetide.streaming.arrivals import load_arrivals, monitor_lateness
@@ -22,9 +24,11 @@ from tests.support import (
     delivered,
     deliveries,
     delivery_time,
+    executed_plan,
     feed,
     feed_row,
     lake_of,
+    settings,
     values,
 )
 
@@ -55,6 +59,15 @@ def test_a_key_loads_once_from_its_first_delivery_despite_a_crash(spark, run, tm
     assert data_files(lake.location) == before
 
 
+def test_the_lake_is_thinned_to_a_small_delivery_s_keys_before_any_shuffle(spark, tmp_path):
+    lake = lake_of(spark, tmp_path, map(feed_row, range(9)))
+    unseen = unseen_rows(materialize(feed(spark, [feed_row(8), feed_row(9, 2.0)])), lake.read())
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "4000"}):
+        above_scan = executed_plan(unseen).partition(lake.location)[0]
+    assert above_scan.rfind("BroadcastHashJoin") > above_scan.rfind("Exchange hashpartitioning")
+    assert values(unseen, "median_sale_price") == [(2,)]
+
+
 def test_a_delivery_out_of_order_takes_back_its_keys(spark, run):
     job = partial(monitor_lateness, lake_rows=feed(spark, [feed_row(0)]))
     run(job, delivered(1, 21), delivered(1, 0), delivered(1, 1))
@@ -81,7 +94,7 @@ def test_a_later_row_replaces_a_cleaned_one_only_if_it_ranks_first(run, states):
 def test_state_figures_add_up_a_split_delivery_once_and_replace_an_old_one(run, states):
     job = partial(maintain_state_weeks, states=states)
     run(job, delivered(1, 0, 10.0), delivered(0, 0, 99.0, region_id=11, region_name="B, CA"))
-    with crash_on_call(MergeTable, "replace", after=1), pytest.raises(StreamingQueryException):
+    with crash_on_call(MergeTable, "exchange", after=1), pytest.raises(StreamingQueryException):
         run(job, delivered(1, 0, 20.0), delivered(1, 0, 60.0, region_id=11), delivered(0, 0, 99.0))
     columns = ("state_name", "row_count", "region_count", "listings_total", "mean_price")
     assert values(run(job), *columns) == [("Texas", 3, 2, 300, 30.0)]
@@ -89,7 +102,7 @@ def test_state_figures_add_up_a_split_delivery_once_and_replace_an_old_one(run,
 
 def test_each_alert_is_raised_once(run):
     run(raise_revision_alerts, delivered(0, 0, 100.0), delivered(1, 0, 102.0))
-    with crash_on_call(MergeTable, "replace"), pytest.raises(StreamingQueryException):
+    with crash_on_call(MergeTable, "exchange"), pytest.raises(StreamingQueryException):
         run(raise_revision_alerts, delivered(2, 0, None), delivered(3, 0, 99.0))
     alerts = run(raise_revision_alerts, delivered(4, 0, 110.0))
     assert values(alerts, "previous_at", "previous_price", "price") == [
