@@ -3,22 +3,26 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
 from housetide.catalog import named_queries
+from housetide.dashboard.selections import narrowed
+from housetide.dashboard.views import dashboard_views
 from housetide.functions.dates import clock_value
 from housetide.jobs.build import build
 from housetide.jobs.compaction import compact
 from housetide.jobs.ingest import ingest
 from housetide.jobs.publish import CONSOLIDATED, publish
 from housetide.jobs.refresh import refresh
+from housetide.plans.marts import PRICE_REPORT
 from housetide.quality.lines import validate_lines
 from housetide.session import start_session
 from housetide.sources.deliveries import land_deliveries, stream_deliveries
 from housetide.sources.lake import Lake, UnreadableLakeError
 from housetide.sources.lock import LocationBusyError
+from housetide.sources.merge_table import MergeTable
 from housetide.sources.snapshot import read_snapshot
 from housetide.sources.warehouse import DEFAULT_DATABASE, Warehouse
 from housetide.streaming.arrivals import load_arrivals
@@ -36,15 +40,22 @@ _OPTIONS = {
     "warehouse": {"required": True, "help": "the folder that holds the warehouse's tables"},
     "database": {"default": DEFAULT_DATABASE, "help": "the warehouse's name in the catalog"},
     "table": {"default": CONSOLIDATED, "help": "the name of the consolidated table"},
-    "states": {"required": True, "help": "the list of states, as a CSV file with a header"},
+    "states": {"help": "the list of states, as a CSV file with a header; the US's by default"},
     "reload-null-keys": {"action": "store_true", "help": "always append rows with a null key part"},
     "quarantine": {"required": True, "help": "a new folder for the faulty lines"},
     "accepted": {"required": True, "help": "a new folder for the other lines, as typed rows"},
     "data-dir": {"required": True, "help": "the folder of input tables"},
     "output": {"help": "a new folder for the result as Parquet; without it, rows are shown"},
+    "state": {"action": "append", "default": [], "help": "a state's name; may be repeated"},
+    "metro": {"action": "append", "default": [], "help": "a metro's name; may be repeated"},
+    "since": {"type": date.fromisoformat, "help": "the first day on which a week may begin"},
+    "until": {"type": date.fromisoformat, "help": "the last day on which a week may begin"},
+    "top": {"type": int, "default": 10, "help": "the length of each ranking"},
+    "location": {"required": True, "help": "the folder of a table that takes upserts"},
 }
 _LAKE = ("lake", "archive")
 _WAREHOUSE = ("warehouse", "database")
+_ROWS_SHOWN = 60
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -58,7 +69,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("housetide").setLevel(logging.INFO)
     try:
         options.run(SparkSession.getActiveSession() or start_session(), options)
-    except (LocationBusyError, UnreadableLakeError) as error:
+    except (LocationBusyError, UnreadableLakeError, FileExistsError, FileNotFoundError) as error:
         raise SystemExit(f"housetide: {error}") from error
 
 
@@ -81,6 +92,9 @@ def _parser() -> argparse.ArgumentParser:
     add("deliver", _deliver, "snapshot", "landing", "at")
     add("arrivals", _arrivals, "landing", "progress", *_LAKE)
     add("compact", _compact, *_LAKE, "target")
+    add("fold", _fold, "location")
+    add("superseded", _superseded, *_WAREHOUSE)
+    add("dashboard", _dashboard, *_WAREHOUSE, "state", "metro", "since", "until", "top", "output")
     query = add("query", _query, "data-dir", "output")
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
     commands.add_parser("list", help="List the named queries.")
@@ -132,6 +146,30 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     compact(_lake(spark, options), Lake(spark, options.target))
 
 
+def _fold(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fold a table's upserts into one folder, and list the folders that it no longer needs."""
+    table = MergeTable.at(spark, options.location)
+    table.compact()
+    print(*table.superseded_folders(), sep="\n")
+
+
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders that the warehouse no longer needs."""
+    print(*_warehouse(spark, options).superseded_folders(), sep="\n")
+
+
+def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Give rankings and weekly trends for some states, metros and dates, from the stored report."""
+    report = _warehouse(spark, options).table(PRICE_REPORT)
+    selected = narrowed(report, options.state, options.metro, options.since, options.until)
+    for name, rows in dashboard_views(selected, options.top).items():
+        if options.output:
+            rows.write.parquet(f"{options.output}/{name}")
+        else:
+            print(name)
+            rows.show(_ROWS_SHOWN, truncate=False)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query on a folder of input tables."""
     rows = named_queries()[options.name](spark, options.data_dir)

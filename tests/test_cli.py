@@ -1,5 +1,8 @@
+import pytest
+
 from housetide.cli import main
-from tests.support import feed_row, values, write_snapshot
+from housetide.sources.merge_table import MergeTable
+from tests.support import data_files, feed_row, values, write_snapshot
 
 
 def test_the_stages_can_be_run_one_by_one(spark, tmp_path, states_csv):
@@ -29,6 +32,46 @@ def test_a_snapshot_file_can_be_validated(spark, tmp_path):
     assert faults == [(3, "missing_key")]
 
 
+def test_validation_refuses_an_existing_folder(spark, tmp_path):
+    snapshot = write_snapshot(tmp_path / "week.gz", [feed_row()])
+    outputs = [f"--quarantine={tmp_path}/faulty", f"--accepted={tmp_path}"]
+    with pytest.raises(SystemExit, match="exists already"):
+        main(["validate", f"--snapshot={snapshot}", *outputs])
+    assert [path.name for path in tmp_path.iterdir()] == ["week.gz"]
+
+
+def test_the_dashboard_needs_only_the_stored_report(spark, tmp_path, capsys):
+    rows = [
+        feed_row(week, 10.0 * number + week, region_id=number, region_name=name)
+        for number, name in enumerate(["Alder, OH", "Birch, OH", "Cedar, OH", "Alder, UT"])
+        for week in range(4)
+    ]
+    snapshot = write_snapshot(tmp_path / "week.gz", rows)
+    warehouse = [f"--warehouse={tmp_path}/warehouse", "--database=dashboard"]
+    main(["refresh", f"--snapshot={snapshot}", f"--lake={tmp_path}/lake", *warehouse])
+    for file in data_files(tmp_path):
+        if "sale_price_weekly" not in file.parts:
+            file.write_text("corrupted on purpose, so that opening it fails")
+
+    chosen = ["--state=Ohio", "--metro=Alder", "--metro=Birch", "--top=1"]
+    dates = ["--since=2024-01-08", "--until=2024-01-15"]
+    main(["dashboard", *warehouse, *chosen, *dates, f"--output={tmp_path}/views"])
+    trends = spark.read.parquet(f"{tmp_path}/views/metro_trends")
+    prices = [("Alder", 1), ("Alder", 2), ("Birch", 11), ("Birch", 12)]
+    assert values(trends, "region_name", "avg_median_sale_price") == prices
+    leaders = values(spark.read.parquet(f"{tmp_path}/views/top_metros"))
+    assert ("avg_median_sale_price", 1, "Ohio", "Birch", 11.5) in leaders
+    main(["dashboard", *warehouse])
+    assert "Utah" in capsys.readouterr().out
+
+
+def test_folding_a_table_lists_the_folders_that_it_no_longer_needs(spark, tmp_path, capsys):
+    MergeTable(spark, str(tmp_path), "id long", ["id"]).replace(spark.range(3))
+    (old_folder,) = tmp_path.glob("data/*")
+    main(["fold", f"--location={tmp_path}"])
+    assert capsys.readouterr().out == f"file:{old_folder}\n"
+
+
 def test_a_named_query_can_be_listed_and_stored(spark, tmp_path, sample_tables, capsys):
     main(["list"])
     assert "series_gaps" in capsys.readouterr().out

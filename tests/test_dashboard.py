@@ -1,13 +1,27 @@
-"""Dashboard functions that take their selection as arguments."""
+"""The dashboard's views of reports small enough to work out by hand."""
 
 import pytest
 
-from housetide.dashboard.selections import metro_columns, narrowed
-from housetide.dashboard.summaries import rank_metros
-from housetide.plans.reports import price_report
-from housetide.plans.star import star_of_feed
-from housetide.sources.scratch import materialize
-from tests.support import executed_plan, feed, feed_row, monday, settings, values
+from housetide.dashboard.selections import (
+    metro_columns,
+    narrowed,
+    selected_rows,
+    side_by_side_series,
+)
+from housetide.dashboard.summaries import (
+    rank_metros,
+    rank_states,
+    summarize_states,
+    weekly_state_ranks,
+)
+from housetide.dashboard.trends import (
+    leading_metro_trends,
+    listings_against_peers,
+    long_run_change,
+    trend_lines,
+)
+from housetide.sources.inputs import SELECTION_SCHEMA
+from tests.support import executed_plan, feed_row, monday, report_of, settings, values
 
 PRICE = "avg_median_sale_price"
 
@@ -20,7 +34,7 @@ def report(spark, states):
         for region_id, (name, series) in enumerate(prices.items())
         for week, price in enumerate(series)
     ]
-    return materialize(price_report(star_of_feed(feed(spark, rows), states)))
+    return report_of(spark, states, rows)
 
 
 def test_a_selection_includes_both_dates_and_reaches_the_scan(spark, report):
@@ -43,3 +57,61 @@ def test_means_that_agree_to_four_decimals_are_ranked_by_name(report):
         (1, "Birch", "California"),
         (2, "Alder", "California"),
     ]
+
+
+def test_saved_selections_with_odd_lists_and_ranges(spark, report):
+    saved = [
+        (1, None, [], None, None, None),
+        (2, ["Texas", "Texas", None], None, monday(2), None, None),
+        (3, ["California"], ["Alder", "birch"], None, None, None),
+        (4, None, None, monday(2), monday(1), None),
+        (5, [None], None, None, None, None),
+        (6, None, [None, None], None, None, None),
+    ]
+    found = selected_rows(report, spark.createDataFrame(saved, SELECTION_SCHEMA))
+    assert values(found.groupBy("filter_id").count()) == [(1, 6), (2, 1), (3, 1)]
+
+
+def test_a_saved_comparison_has_a_column_per_listed_metro(spark, report):
+    saved = [
+        (1, None, ["Birch", None, "Alder", "Fourth"], monday(1), None, PRICE),
+        (2, None, ["Birch"], None, None, PRICE),
+    ]
+    found = side_by_side_series(report, spark.createDataFrame(saved, SELECTION_SCHEMA))
+    assert [row[3:] for row in values(found)] == [(7, None, 2), (None, None, 3)]
+
+
+def test_states_average_their_report_rows(report):
+    summary = values(summarize_states(report), "state_name", "report_rows", "metro_count", PRICE)
+    assert summary == [("California", 3, 2, pytest.approx(13.99999 / 3)), ("Texas", 3, 1, 2)]
+    assert values(rank_states(report, [PRICE], 1), "state_name") == [("California",)]
+    trends = values(trend_lines(report), "state_name", "period_begin", PRICE)
+    assert [row[2] for row in trends] == pytest.approx([3.499995, 7, 1, 2, 3])
+
+
+def test_equal_states_share_the_better_weekly_rank(report):
+    ranks = weekly_state_ranks(report, [PRICE, "avg_active_listings"]).where("state_name = 'Texas'")
+    assert [row[2:] for row in values(ranks)] == [(3, 3, 3, 1), (3, 1, 3, 5 / 3)]
+
+
+def test_only_the_leading_metros_get_trend_lines(report):
+    found = values(leading_metro_trends(report, count=1), "rank_no", "region_name", PRICE)
+    assert found == [(1, "Birch", 5), (1, "Birch", 7)]
+
+
+def test_a_long_run_change_spans_the_first_and_the_last_priced_year(spark, states):
+    prices = {0: 90.0, 1: 110.0, 60: 1.0, 110: 400.0, 170: 0.0}
+    report = report_of(spark, states, [feed_row(*row) for row in prices.items()])
+    assert [row[3:] for row in values(long_run_change(report))] == [(2024, 2026, 100, 400, 4, 2)]
+
+
+def test_peers_are_the_other_metros_of_last_year_s_size_band(spark, states):
+    listings = {"A": (100, 150), "B": (300, 300), "C": (999, 999), "D": (99, 198)}
+    rows = [
+        feed_row(week, region_id=ord(name), region_name=f"{name}, TX", active_listings=count)
+        for name, counts in listings.items()
+        for week, count in zip((2, 54), counts)
+    ]
+    peers = listings_against_peers(report_of(spark, states, rows))
+    found = values(peers, "region_name", "size_band", "peer_count", "relative_factor")
+    assert (found[0], found[3]) == (("A", "medium", 2, 1.5), ("D", "small", 0, None))
