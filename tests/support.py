@@ -156,10 +156,10 @@ def data_files(folder: Path | str) -> dict[Path, int]:
     }
 
 
-def defined_result(name: str, data_dir: Path | str) -> pa.Table:
+def defined_result(name: str, data_dir: Path | str, tables: Iterable[str] = TABLES) -> pa.Table:
     """What a query's SQL definition gives on a folder of tables."""
     with duckdb.connect() as database:
-        for table in TABLES:
+        for table in tables:
             source = f"read_parquet('{data_dir}/{table}.parquet', hive_partitioning = false)"
             database.execute(f"CREATE VIEW {table} AS FROM {source}")
         return pa.table(database.sql(definition(name)))
