@@ -4,11 +4,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from housetide.llm.corpus import read_table
 from housetide.llm.queries import nearest_vectors
 from housetide.llm.search import pivot_table, quantize, search_tile, top_inner_products
 from tests.llm import plain
-from tests.support import values
+from tests.support import assert_same_rows, defined_result, values
 
 VECTORS = "vec_id long, embedding array<long>"
 
@@ -50,7 +49,7 @@ def test_without_a_query_or_a_candidate_nothing_is_found(spark, rows):
     assert not top_inner_products(table, F.col("vec_id") == 0, k=1).collect()
 
 
-def test_the_sample_embeddings_give_the_brute_force_result(spark, sample_tables):
-    rows = values(read_table(spark, str(sample_tables), "embeddings"), "vec_id", "embedding")
-    whole = [(number, [math.floor(256 * x) for x in vector]) for number, vector in rows]
-    assert values(nearest_vectors(spark, str(sample_tables))) == plain.top_products(whole, 50, 5)
+def test_the_sample_embeddings_give_what_plain_sql_gives(spark, sample_tables):
+    expected = defined_result("nearest_vectors", sample_tables, ["embeddings"])
+    assert expected.num_rows > 0
+    assert_same_rows(nearest_vectors(spark, str(sample_tables)).toArrow(), expected)
