@@ -1,8 +1,8 @@
 """Language identification by cross-parsing, after Ziv and Merhav (1993).
 
-A text is cut, from left to right, into the longest phrases that occur in a language's reference
-text. The bits that it takes to name those phrases estimate the cross entropy, and the language that
-needs the fewest wins.
+Each language has an exemplar, made of passages of its labelled texts. A text is cut, from left to
+right, into the longest phrases that occur in an exemplar. The bits that it takes to name those
+phrases estimate the cross entropy, and the language that needs the fewest wins.
 """
 
 import math
@@ -34,29 +34,29 @@ _PASSAGE = re.compile(rb"(?: [^ ]+){1,32}")
 # Texts are parsed side by side, so slices are large. Below so many, a plain loop is faster.
 _SLICE_BYTES = 20 << 20
 _MIN_ABREAST = 48
-# A phrase is named by its place in the reference, and by this much for its length or a new byte.
+# A phrase is named by its place in the exemplar, and by this much for its length or a new byte.
 _BITS_PER_LENGTH = 8
 
 
 @dataclass(frozen=True)
 class SuffixAutomaton:
-    """The suffix automaton of a reference text: rows of state, byte and next state.
+    """The suffix automaton of an exemplar text: rows of state, byte and next state.
 
     States 0 to 255 mean that a phrase has just begun with that byte. Every missing edge leads to
     one of them, so a single table lookup either extends the match or starts the next phrase.
     """
 
     edges: np.ndarray
-    reference_bytes: int
+    exemplar_bytes: int
 
     @classmethod
-    def of(cls, reference: bytes) -> "SuffixAutomaton":
-        """Build the automaton in time linear in the reference."""
-        follow = _suffix_transitions(reference)
+    def of(cls, exemplar: bytes) -> "SuffixAutomaton":
+        """Build the automaton in time linear in the exemplar."""
+        follow = _suffix_transitions(exemplar)
         rows = [(byte, follow[state]) for byte, state in follow[0].items()]
         rows += enumerate(follow, 256)
         edges = [(state, byte, 256 + to) for state, row in rows for byte, to in row.items()]
-        return cls(np.array(edges, np.int32).reshape(-1, 3), len(reference))
+        return cls(np.array(edges, np.int32).reshape(-1, 3), len(exemplar))
 
     def count_phrases(self, texts: "_Abreast") -> np.ndarray:
         """The number of longest matches that each text falls into; an unknown byte is one too."""
@@ -109,7 +109,7 @@ def fit_languages(
     docs: DataFrame,
     label_column: str = "lang",
     text_column: str = "text",
-    reference_bytes: int = 128 << 10,
+    exemplar_bytes: int = 128 << 10,
     sample_texts: int = 1_000,
     sample_bytes: int = 8 << 20,
     max_languages: int = 200,
@@ -117,8 +117,8 @@ def fit_languages(
     """Build each language's automaton, in a task, from a sample of its texts.
 
     About ``sample_texts`` texts are drawn per language, up to ``sample_bytes``, and passages from
-    all over them make a reference of at most ``reference_bytes``. The model takes under 40 bytes
-    per byte of reference and travels to the tasks, so more than ``max_languages`` are refused.
+    all over them make an exemplar of at most ``exemplar_bytes``. The model takes under 40 bytes
+    per byte of exemplar and travels to the tasks, so more than ``max_languages`` are refused.
     Rows without a label or without a letter are ignored, and copies of a text count once.
     """
     labelled = docs.select(
@@ -134,8 +134,8 @@ def fit_languages(
     )
 
     def build(table: pa.Table) -> pa.Table:
-        automaton = SuffixAutomaton.of(_reference(table["text"].combine_chunks(), reference_bytes))
-        edges, size = automaton.edges.tobytes(), automaton.reference_bytes
+        automaton = SuffixAutomaton.of(_exemplar(table["text"].combine_chunks(), exemplar_bytes))
+        edges, size = automaton.edges.tobytes(), automaton.exemplar_bytes
         return pa.table({"label": table["label"][:1], "edges": [edges], "size": [size]})
 
     sample = within_bytes(drawn, F.col("label"), sample_bytes)
@@ -178,7 +178,7 @@ def _identify(automata: dict[str, SuffixAutomaton], texts: pa.Array) -> pa.Array
     languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
     if automata:
         known = np.asarray(pc.match_substring_regex(texts, _LETTER))
-        costs = [math.log2(one.reference_bytes) + _BITS_PER_LENGTH for one in automata.values()]
+        costs = [math.log2(one.exemplar_bytes) + _BITS_PER_LENGTH for one in automata.values()]
         bits = (phrase_counts(_words(texts), list(automata.values())) * costs)[known]
         languages[known] = np.array(list(automata), object)[bits.argmin(axis=1)]
         scores[known] = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
@@ -194,7 +194,7 @@ def _words(texts: pa.Array) -> list[bytes]:
     ]
 
 
-def _reference(texts: pa.Array, size: int) -> bytes:
+def _exemplar(texts: pa.Array, size: int) -> bytes:
     passages = {passage for text in _words(texts) for passage in _PASSAGE.findall(text)}
     shuffled = sorted(passages, key=lambda passage: (zlib.crc32(passage), passage))
     return b"".join([*shuffled, b" "])[:size]

@@ -21,7 +21,8 @@ def line_up(rows: DataFrame, group: str, length: str, keys: Sequence[str], seed:
 
     No group passes through one task. The hash's leading bits cut it into about as many cells as
     the session has shuffle partitions, and only the cells' totals meet in a group-wide window.
-    The offsets do not depend on that number. ``rows`` is read twice and shuffled once.
+    The offsets do not depend on that number. Rows that agree in all ``keys`` share a cell, so one
+    of those should be an id. ``rows`` is read twice and shuffled once.
     """
     bits = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length()
     draw = F.xxhash64(F.lit(seed), *keys)

@@ -124,9 +124,9 @@ def fit_quality(
 ) -> QualityModel:
     """Fit a model on a sample of the documents that ``labels`` marks as 0 or 1.
 
-    The sample has at most ``max_examples`` labels and stops at ``max_bytes`` of text, so the texts
-    are read once and never shuffled. Other labels and null ids are ignored, and a null text is an
-    empty one. Copies of a text count once for each label that they have.
+    The sample has at most ``max_examples`` labels and stops at ``max_bytes`` of text, and only its
+    texts are shuffled. Other labels and null ids are ignored, and a null text is an empty one.
+    Copies of a text count once for each label that they have.
     """
     chosen = (
         labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label"))

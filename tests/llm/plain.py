@@ -59,11 +59,11 @@ def base_spans(text: str | None) -> list[tuple[str, int, int]]:
     ]
 
 
-def phrase_count(text: bytes, reference: bytes) -> int:
+def phrase_count(text: bytes, exemplar: bytes) -> int:
     phrases = start = 0
     while start < len(text):
         end = start + 1
-        while end < len(text) and text[start : end + 1] in reference:
+        while end < len(text) and text[start : end + 1] in exemplar:
             end += 1
         phrases, start = phrases + 1, end
     return phrases

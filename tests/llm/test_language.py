@@ -25,12 +25,12 @@ def labelled(spark):
 @pytest.mark.parametrize("count", [1, 30, 300])
 def test_phrases_are_the_longest_matches_however_many_texts_are_parsed_together(count):
     chance = random.Random(count)
-    references = [bytes(chance.choices(b"abc", k=length)) for length in (0, 1, 7, 400)]
-    references += [b"a" * 50, b"ab" * 30]
+    exemplars = [bytes(chance.choices(b"abc", k=length)) for length in (0, 1, 7, 400)]
+    exemplars += [b"a" * 50, b"ab" * 30]
     texts = [bytes(chance.choices(b"aaabbcd", k=chance.randrange(120))) for _ in range(count)]
-    texts += [b"", references[3], b"a" * 500]
-    counts = phrase_counts(texts, [SuffixAutomaton.of(reference) for reference in references])
-    expected = [[plain.phrase_count(text, one) for one in references] for text in texts]
+    texts += [b"", exemplars[3], b"a" * 500]
+    counts = phrase_counts(texts, [SuffixAutomaton.of(exemplar) for exemplar in exemplars])
+    expected = [[plain.phrase_count(text, one) for one in exemplars] for text in texts]
     assert counts.tolist() == expected
 
 
@@ -51,8 +51,8 @@ def test_a_tie_goes_to_the_first_name_with_half_the_probability(spark):
 
 
 def test_the_model_is_bounded(labelled):
-    model = fit_languages(labelled, reference_bytes=300, sample_texts=8)
-    assert max(one.reference_bytes for one in model.automata.values()) == 300
+    model = fit_languages(labelled, exemplar_bytes=300, sample_texts=8)
+    assert max(one.exemplar_bytes for one in model.automata.values()) == 300
     with pytest.raises(ValueError, match="more than 3"):
         fit_languages(labelled, max_languages=3)
 
