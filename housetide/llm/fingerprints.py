@@ -10,6 +10,7 @@ row, so nothing is shuffled and repeated rows get equal results.
 
 from bisect import bisect_left
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from housetide.session import runs_in_tasks
 MODULI = (4_294_967_291, 4_294_967_279)
 BASES = (2_654_435_761, 2_246_822_519)
 
+_POWERS_AT_ONCE = 1 << 21
+
 
 def fingerprint(text: Column | str) -> Column:
     """The text's length, a colon, and its hashes under both moduli as 16 hex digits."""
@@ -41,8 +44,9 @@ def compare_texts(text: Column | str, *others: Column | str) -> Column:
     """
 
     def compare(hasher: Hasher, texts: list[str]) -> list[tuple]:
-        hashed = [hasher(one) for one in texts]
-        return [(other.fingerprint(), *hashed[0].shared_ends(other)) for other in hashed]
+        own = hasher(texts[0])
+        hashed = chain([own], map(hasher, texts[1:]))
+        return [(other.fingerprint(), *own.shared_ends(other)) for other in hashed]
 
     returns = "array<struct<fingerprint string, prefix long, suffix long, likeness double>>"
     return _per_row(compare, returns)(F.array(*map(text_or_empty, (text, *others))))
@@ -119,15 +123,19 @@ class Hasher:
 
     def __init__(self):
         self._moduli = np.array(MODULI, np.uint64)[:, None]
-        self._powers = np.ones((len(MODULI), 1), np.uint64)
+        self._powers = np.ones((len(MODULI), 1), np.uint32)
 
     def __call__(self, text: str) -> PrefixHashes:
         while self._powers.shape[1] <= len(text):
             step = self._powers[:, -1:] * np.array(BASES, np.uint64)[:, None] % self._moduli
-            self._powers = np.hstack([self._powers, self._powers * step % self._moduli])
-        points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+            higher = self._powers[:, :_POWERS_AT_ONCE] * step % self._moduli
+            self._powers = np.hstack([self._powers, higher.astype(np.uint32)])
         sums = np.zeros((len(MODULI), len(text) + 1), np.uint64)
-        np.cumsum(self._powers[:, : len(text)] * points % self._moduli, axis=1, out=sums[:, 1:])
+        terms = sums[:, 1:]
+        terms[:] = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        terms *= self._powers[:, : len(text)]
+        terms %= self._moduli
+        np.cumsum(sums, axis=1, out=sums)
         return PrefixHashes(sums, self._powers)
 
 
