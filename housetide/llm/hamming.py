@@ -25,7 +25,7 @@ _ROWS_PER_CALL = 50_000
 _PAIRS_PER_STEP = 1 << 16
 
 
-def spanning_links(fingerprints: DataFrame, max_distance: int, max_leaves: int = 2048) -> DataFrame:
+def spanning_links(fingerprints: DataFrame, max_distance: int, max_leaves: int = 8192) -> DataFrame:
     """Pairs that connect exactly the fingerprints that a chain of close ones connects.
 
     ``fingerprints`` has one column of longs. Each task reduces the close pairs that it finds to a
