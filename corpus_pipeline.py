@@ -5,6 +5,8 @@ All but the last return the columns that they were given, extra ones included. T
 are taken whole, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from housetide.llm.expressions import pack, unpack, word_count
 from housetide.llm.mixing import whole_documents
 from housetide.llm.pii import find_spans, redact
 from housetide.llm.simhash import drop_near_duplicates
+from housetide.session import start_session
 from housetide.sources.scratch import materialize
 
 
@@ -75,3 +78,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a folder of tables and write the token ids as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data-dir", required=True, help="the folder of documents and labels")
+    parser.add_argument("--output", required=True, help="a new folder for the result")
+    options = parser.parse_args()
+    run(start_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
