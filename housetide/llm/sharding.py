@@ -8,6 +8,7 @@ groups are differenced in parallel, then blocks of blocks, until one partition i
 
 import heapq
 import math
+from bisect import insort
 from collections.abc import Sequence
 from itertools import count
 
@@ -25,6 +26,8 @@ from housetide.sources.scratch import materialize
 
 # So many of the heaviest groups per shard are placed first, and the others are shaped around them.
 _LEADING_PER_SHARD = 32
+# A block of blocks has a load per shard for each of its items, so it takes fewer of them.
+_LOADS_PER_BLOCK = 500_000
 # An item's loads go to these bins of its block. One row of each block also has the block's loads.
 _LEVEL_SCHEMA = "item long, block long, bins array<int>, loads array<long>"
 
@@ -76,22 +79,24 @@ def difference(partitions: Sequence[Sequence[float]], bins: int) -> np.ndarray:
     """Combine partial partitions into one, and return the bin of each load in the order given."""
 
     def entry(parts: list[tuple[float, int]]) -> tuple[float, list[tuple[float, int]]]:
-        parts.sort(reverse=True)
-        lightest = parts[-1][0] if len(parts) == bins else 0
-        return lightest - parts[0][0], parts
+        lightest = parts[0][0] if len(parts) == bins else 0
+        return lightest - parts[-1][0], parts
 
     numbers = count()
-    heap = [entry([(load, next(numbers)) for load in loads]) for loads in partitions]
+    heap = [entry(sorted((load, next(numbers)) for load in loads)) for loads in partitions]
     heapq.heapify(heap)
     joined_to = list(range(next(numbers)))
     while len(heap) > 1:
-        one, other = heapq.heappop(heap)[1], heapq.heappop(heap)[1]
-        # The heaviest parts of each side face the other side's empty bins.
-        one_alone, other_alone = bins - len(other), bins - len(one)
-        parts = one[:one_alone] + other[:other_alone]
-        for (load, part), (added, partner) in zip(one[one_alone:], reversed(other[other_alone:])):
+        fewer, parts = sorted((heapq.heappop(heap)[1] for _ in range(2)), key=len)
+        # The heaviest parts of each side face the other's empty bins, so only the lightest meet.
+        met = max(len(parts) + len(fewer) - bins, 0)
+        added = fewer[met:]
+        for (load, part), (other_load, partner) in zip(parts, reversed(fewer[:met])):
             joined_to[partner] = part
-            parts.append((load + added, part))
+            added.append((load + other_load, part))
+        del parts[:met]
+        for part in added:
+            insort(parts, part)
         heapq.heappush(heap, entry(parts))
     return np.unique(roots(np.array(joined_to)), return_inverse=True)[1]
 
@@ -110,6 +115,7 @@ def _place_groups(groups: DataFrame, shards: int, block_size: int) -> DataFrame:
         item_count = max(1, math.ceil(item_count / block_size))
         levels.append(_combine(items, F.pmod(F.xxhash64("item"), item_count), shards, handicap))
         items = _blocks(levels[-1])
+        block_size = max(2, min(block_size, _LOADS_PER_BLOCK // shards))
 
     placed = top = _combine(items.union(_blocks(leading)), F.lit(0), shards)
     for level in reversed(levels):

@@ -47,6 +47,11 @@ def test_differencing_is_tighter_than_filling_the_lightest_shard():
     assert 10 * np.ptp(differenced) < np.ptp(greedy)
 
 
+def test_thousands_of_shards_are_filled_evenly():
+    sizes = random.Random(2).choices(range(1, 1000), k=50_000)
+    assert np.ptp(np.bincount(difference([[size] for size in sizes], 5000), sizes)) < 50
+
+
 def test_blocks_of_blocks_make_up_for_heavy_groups_however_the_rows_are_split(spark):
     chance = random.Random(1)
     rows = [(number, number, chance.randint(1, 100)) for number in range(3000)]
