@@ -22,8 +22,8 @@ _LARGEST_SQUARED_NORM = float(1 << 62)
 _NO_SCORE = np.iinfo(np.int64).min
 # Distances are floats. Bounds are loosened by this share, far more than rounding can move them.
 _SLACK = 1e-9
-_QUERIES_PER_STEP = 16
-_CANDIDATES_PER_STEP = 128
+_PAIRS_AT_ONCE = 1 << 16
+_CANDIDATES_PER_STEP = 256
 
 
 def quantize(vector: Column | str, scale: float) -> Column:
@@ -72,7 +72,7 @@ def pivot_table(
 
 
 def top_inner_products(
-    table: DataFrame, is_query: Column, k: int, block_size: int = 4_096
+    table: DataFrame, is_query: Column, k: int, block_size: int = 16_384
 ) -> DataFrame:
     """The ``k`` best matches of the rows of a ``pivot_table`` for which ``is_query`` holds.
 
@@ -80,13 +80,14 @@ def top_inner_products(
     id is a candidate, ties go to the smaller id, and a query with fewer candidates gets them all.
     A repeated row counts each time, as a query and as a candidate. No queries give no rows.
 
-    Queries and candidates meet in tiles of about ``block_size`` rows a side, and only ``k`` rows
-    per query leave a tile.
+    Queries and candidates meet in tiles of up to about ``block_size`` rows a side, and only ``k``
+    rows per query leave a tile.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     counts = table.agg(F.count_if(is_query), F.count("*")).first()
     query_blocks, candidate_blocks = (max(1, math.ceil(n / block_size)) for n in counts)
+    candidate_blocks = max(candidate_blocks, table.sparkSession.sparkContext.defaultParallelism)
 
     def tiled(rows: DataFrame, own_blocks: int, other_blocks: int) -> DataFrame:
         own = F.pmod(F.xxhash64("row_key"), own_blocks).cast("int")
@@ -110,8 +111,9 @@ def search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> tuple[pa.Tab
     names, found, scored = ["row_key", "query_id", "vec_id", "score"], [], 0
     if len(queries) and len(candidates):
         others = _Block(candidates)
-        for start in range(0, len(queries), _QUERIES_PER_STEP):
-            asked = _Block(queries.slice(start, _QUERIES_PER_STEP))
+        at_once = math.ceil(_PAIRS_AT_ONCE / len(candidates))
+        for start in range(0, len(queries), at_once):
+            asked = _Block(queries.slice(start, at_once))
             scores, thresholds = _scores_in_bound_order(asked, others, k)
             known = scores > _NO_SCORE
             scored += np.count_nonzero(known)
