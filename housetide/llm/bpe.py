@@ -33,7 +33,8 @@ _BEFORE_WORD = re.compile(r" (?=\S)")
 class Tokenizer:
     """Column functions for one vocabulary. Executors need not see the file at ``path``.
 
-    Both work within the row, so nothing is shuffled and repeated rows get equal results.
+    Both take a text of any length whole. They see no other column and shuffle nothing, so repeated
+    rows get equal results and no rows give no rows.
     """
 
     def __init__(self, path: str | Path):

@@ -4,8 +4,9 @@ One pass turns a text into an array of the hashes of all its prefixes. After tha
 are compared in constant time, and a longest common extension takes a binary search. The hashes
 have 64 bits and fixed bases: they guard against chance collisions, not against forged ones.
 
-Positions count code points from 0, and a null text is an empty one. All functions work within the
-row, so nothing is shuffled and repeated rows get equal results.
+Positions count code points from 0, and a null text is an empty one. The column functions take texts
+of any length whole. They see no other column and shuffle nothing, so repeated rows get equal
+results and no rows give no rows.
 """
 
 from bisect import bisect_left

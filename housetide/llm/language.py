@@ -99,7 +99,8 @@ class LanguageModel:
 
         Case, ASCII digits and ASCII punctuation are ignored, and a tie goes to the first name. A
         text that is null or has no letter is ``und`` with score 0, and so is every text under a
-        model without languages. The result depends on the text alone and needs no shuffle.
+        model without languages. The result depends on the whole text, however long, and on nothing
+        else, so repeated rows get equal results and no rows give no rows.
         """
         identify, returns = partial(_identify, self.automata), "language string, score double"
         return sliced_udf(identify, returns, _SLICE_BYTES)(text_or_empty(text))

@@ -1,8 +1,8 @@
 """Finding and masking personal data with built-in Spark functions alone.
 
 A regular expression proposes spans, a validator confirms them, and the words around each span move
-its score. All of it happens within the row, so nothing is shuffled and repeated rows get equal
-results.
+its score. These are column functions of one whole text, however long. They see no other column
+and shuffle nothing, so repeated rows get equal results and no rows give no rows.
 """
 
 from collections.abc import Callable, Sequence

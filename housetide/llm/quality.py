@@ -99,9 +99,10 @@ class QualityModel:
     example_count: int
 
     def score(self, text: Column | str) -> Column:
-        """The probability of label 1, which depends on the text alone and needs no shuffle.
+        """The probability of label 1, from the whole text, however long, and from nothing else.
 
-        A null or empty text is scored by the bias. A model without examples scores 0.5.
+        Repeated rows score alike, and no rows give no rows. A null or empty text is scored by the
+        bias. A model without examples scores 0.5.
         """
         probabilities = partial(_probabilities, self.features, self.weights)
         return sliced_udf(probabilities, "double")(text_or_empty(text))

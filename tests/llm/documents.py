@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for working columns, and one that needs quoting.
-CLASHING = ("row", "id", "item", "cell", "offset", "key", "copy", "label", "ends", "a.b")
+CLASHING = ("row", "id", "item", "cell", "offset", "key", "copy", "label", "ends", "x", "a.b")
 
 
 def prose(seed: int, words: int = 60, letters: str = "aeinorst") -> str:
@@ -38,7 +38,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 
 def numbered(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
-    return documents(spark, enumerate(texts))
+    return with_clashing_columns(documents(spark, enumerate(texts)))
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
