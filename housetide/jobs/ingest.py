@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from housetide.functions.keys import all_present
-from housetide.operators.joins import join_on, keys_lacking, with_keys_of, without_keys_of
+from housetide.operators.joins import join_on, keys_lacking, thinned_to, without_keys_of
 from housetide.schema import LAKE_KEY
 from housetide.sources.lake import Append, Lake
 from housetide.sources.scratch import materialize
@@ -35,13 +35,9 @@ def new_rows(rows: DataFrame, known: DataFrame, match_null_keys: bool = True) ->
     return join_on(rows, keys_lacking(rows, known, LAKE_KEY), LAKE_KEY, "left_semi")
 
 
-def unseen_rows(stored_rows: DataFrame, known: DataFrame) -> DataFrame:
-    """``new_rows`` for stored rows that are few beside ``known``, such as one week's delivery.
-
-    ``known`` is thinned to their keys first, so it is not shuffled if those can be broadcast.
-    """
-    seen = with_keys_of(known.select(*LAKE_KEY), stored_rows, LAKE_KEY)
-    return without_keys_of(stored_rows, seen, LAKE_KEY)
+def unseen_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """``new_rows`` for rows that are few beside ``known``, which is thinned to their keys first."""
+    return without_keys_of(rows, thinned_to(known, rows, LAKE_KEY), LAKE_KEY)
 
 
 def ingest(snapshot: str, lake: Lake, match_null_keys: bool = True) -> Load:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from housetide.functions.names import place_name
 from housetide.jobs.ingest import unseen_rows
-from housetide.operators.joins import join_on, with_keys_of, without_keys_of
+from housetide.operators.joins import join_on, thinned_to, with_keys_of, without_keys_of
 from housetide.operators.relations import stack
 from housetide.plans.cleaning import DUPLICATE_KEY, candidates, clean, survivors
 from housetide.plans.reports import PRICE_METRICS, PRICE_REPORT_SCHEMA, REPORT_KEY, price_report
@@ -63,7 +63,7 @@ class LiveReport:
             if not (self.report.has_applied(lake_size) and self._members.has_applied(lake_size)):
                 log.info("Rebuilding %s, which is out of step with the lake", self.report.location)
                 self.rebuild()
-            delivered = materialize(delivery.selectExpr(*FEED_COLUMNS))
+            delivered = delivery.selectExpr(*FEED_COLUMNS)
             added = materialize(unseen_rows(delivered, stored.where(_in_periods_of(delivered))))
             if added_size := added.count():
                 self._patch(stored, added, lake_size + added_size)
@@ -101,8 +101,9 @@ class LiveReport:
     def _turnover(self, stored: DataFrame, added: DataFrame) -> DataFrame:
         """In each set of duplicates that gains a row: the old survivor as -1, the new one as +1."""
         arrivals = candidates(added, self.states, ["active_listings"])
-        rivals = candidates(stored, self.states, ["active_listings"])
-        old = survivors(with_keys_of(rivals, arrivals, DUPLICATE_KEY))
+        alike = ("period_begin", "duration", place_name("region_name"), "active_listings")
+        rivals = candidates(thinned_to(stored, added, alike), self.states, ["active_listings"])
+        old = materialize(with_keys_of(survivors(rivals), arrivals, DUPLICATE_KEY))
         new = survivors(old.unionByName(arrivals))
         return old.withColumn("facts", F.lit(-1)).unionByName(new.withColumn("facts", F.lit(1)))
 

@@ -42,7 +42,7 @@ def publish_new_rows(
     dies before that, call it again; if it dies while Spark swaps their folders, ``publish``
     restores the table from the lake.
     """
-    delivered = materialize(delivery.selectExpr(*FEED_COLUMNS))
+    delivered = delivery.selectExpr(*FEED_COLUMNS)
     in_reach = _in_months(_months_of(with_month(delivered)))
     with lake.writing():
         lake.append(unseen_rows(delivered, with_month(lake.read()).where(in_reach)))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from housetide.sources.scratch import materialize
+
 
 def join_on(
     rows: DataFrame,
@@ -39,6 +41,16 @@ def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
     return join_on(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
+def thinned_to(rows: DataFrame, other: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+    """``with_keys_of`` for a much smaller ``other``, except that a few more rows may pass.
+
+    Only the keys' hashes are stored and compared. Spark can broadcast about a million of those
+    under its default threshold, and ``rows`` is then not shuffled.
+    """
+    hashes = materialize(other.select(F.xxhash64(*keys).alias("_hash")).distinct())
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+
+
 def keys_lacking(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct keys of ``rows`` that do not occur in ``other``; null matches null.
 

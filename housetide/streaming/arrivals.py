@@ -61,7 +61,7 @@ def monitor_lateness(deliveries: DataFrame, location: str, lake_rows: DataFrame)
 
 def _unseen_keys(rows: DataFrame, lake_rows: DataFrame) -> DataFrame:
     """The delivered keys that the lake lacks, with their first delivery."""
-    return unseen_rows(materialize(_first_deliveries(rows)), lake_rows)
+    return unseen_rows(_first_deliveries(rows), lake_rows)
 
 
 def _first_deliveries(rows: DataFrame) -> DataFrame:

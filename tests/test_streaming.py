@@ -9,7 +9,6 @@ from pyspark.errors import StreamingQueryException
 from housetide.jobs.ingest import unseen_rows
 from housetide.sources.deliveries import stream_deliveries
 from housetide.sources.merge_table import MergeTable
-from housetide.sources.scratch import materialize
 from housetide.sources.storage import Storage
 from housetide.streaming.alerts import raise_revision_alerts
 from housetide.streaming.arrivals import load_arrivals, monitor_lateness
@@ -61,7 +60,7 @@ def test_a_key_loads_once_from_its_first_delivery_despite_a_crash(spark, run, tm
 
 def test_the_lake_is_thinned_to_a_small_delivery_s_keys_before_any_shuffle(spark, tmp_path):
     lake = lake_of(spark, tmp_path, map(feed_row, range(9)))
-    unseen = unseen_rows(materialize(feed(spark, [feed_row(8), feed_row(9, 2.0)])), lake.read())
+    unseen = unseen_rows(feed(spark, [feed_row(8), feed_row(9, 2.0)]), lake.read())
     with settings(spark, {"spark.sql.maxMetadataStringLength": "4000"}):
         above_scan = executed_plan(unseen).partition(lake.location)[0]
     assert above_scan.rfind("BroadcastHashJoin") > above_scan.rfind("Exchange hashpartitioning")
