@@ -53,12 +53,12 @@ def exact(column: str) -> Column:
     """
     is_simple = f"abs({column}) < 4e6 AND {_has_nine_places(column)}"
     billionths = f"CAST(bigint(rint({column} * 1e9)) AS decimal(28,0))"
-    misses = (f"int(double(format_string('%.{n}e', {column})) != {column})" for n in (14, 15))
-    shortest = f"format_string('%.' || (14 + {' + '.join(misses)}) || 'e', {column})"
-    is_large = f"abs({column}) >= 1e15 AND abs({column}) < double('inf')"
+    spellings = f"transform(array('%.14e', '%.15e', '%.16e'), f -> format_string(f, {column}))"
+    shortest = f"filter({spellings}, spelling -> double(spelling) = {column})[0]"
     return F.expr(
         f"CASE WHEN {is_simple} THEN {billionths} * 0.000000001BD "
-        f"WHEN {is_large} THEN CAST({shortest} AS {EXACT}) ELSE CAST({column} AS {EXACT}) END"
+        f"WHEN abs({column}) >= 1e15 AND abs({column}) < double('inf') "
+        f"THEN CAST({shortest} AS {EXACT}) ELSE CAST({column} AS {EXACT}) END"
     )
 
 
