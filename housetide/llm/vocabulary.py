@@ -12,11 +12,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from housetide.functions.names import WHITE_SPACE
 from housetide.session import runs_in_tasks
 
 BYTES = 256
-# The characters with Unicode's White_Space property.
-_SPACES = r"\t-\r \x85\xa0  -     　"
 # The bytes that the file writes as themselves; the others take the code points from 256 upwards.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -72,8 +71,9 @@ def piece_pattern() -> re.Pattern:
     """
     letters, numbers = _character_class(pc.utf8_is_alpha), _character_class(pc.utf8_is_numeric)
     return re.compile(
-        f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{_SPACES}{letters}{numbers}]+"
-        f"|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+"
+        f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+"
+        f"| ?[^{WHITE_SPACE}{letters}{numbers}]+"
+        f"|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+"
     )
 
 
