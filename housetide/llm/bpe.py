@@ -24,10 +24,10 @@ from housetide.llm.expressions import text_or_empty
 from housetide.llm.vocabulary import BYTES, Vocabulary, piece_pattern, read_vocabulary
 from housetide.session import runs_in_tasks
 
-_MEMO_ENTRIES = 340_000
+_MEMO_ENTRIES = 690_000
 _MEMO_KEY_LENGTH = 40
 # A piece always begins at a space that is followed by something other than white space.
-_BEFORE_WORD = re.compile(r" (?=\S)")
+_WORD = re.compile(r"(?s).[^ ]*(?: (?!\S)[^ ]*)*")
 
 
 class Tokenizer:
@@ -71,11 +71,11 @@ class Encoder:
         # The automaton works on strings, so each byte stands as its Latin-1 character.
         tokens = [spellings[number].decode("latin-1") for number in self._ids]
         usable = {tokens[rank]: rank for rank in self._reachable_ranks()}
-        self._lengths = [len(token) for token in tokens]
+        self._lengths = array("H", map(len, tokens))
         self._shorter = [_longest_prefix(token, usable) for token in tokens]
         self._automaton = ahocorasick.Automaton()
         for token, rank in usable.items():
-            self._automaton.add_word(token, rank)
+            self._automaton.add_word(token, (len(token) - 1, rank))
         self._automaton.make_automaton()
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -90,27 +90,31 @@ class Encoder:
             if part in self._added:
                 encoded.append(array("i", [self._added[part]]))
             else:
-                first, *words = _BEFORE_WORD.split(part)
-                encoded += [self._encode_pieces(first), *map(self._words.__getitem__, words)]
+                encoded += map(self._encoded.__getitem__, _WORD.findall(part))
         return b"".join(encoded)
 
-    def _encode_pieces(self, text: str) -> bytes:
-        return b"".join(map(self._known_pieces.__getitem__, self._pieces.findall(text)))
+    def _encode_word(self, word: str) -> bytes:
+        pieces = [word] if word.removeprefix(" ").isalpha() else self._pieces.findall(word)
+        if len(pieces) == 1:
+            return self._backtrack(word)
+        return b"".join(map(self._encoded.__getitem__, pieces))
 
     def _backtrack(self, piece: str) -> bytes:
         data = piece.encode().decode("latin-1")
         lengths, shorter, compatible = self._lengths, self._shorter, self._compatible
         # Matches come in order of their ends, so the last one for each start is the longest.
-        longest = {last + 1 - lengths[rank]: rank for last, rank in self._automaton.iter(data)}
-        chosen, dead_ends = [], set()
+        longest = [None] * (len(data) + 1)
+        for last, (reach, rank) in self._automaton.iter(data):
+            longest[last - reach] = rank
+        chosen, is_dead_end = [], bytearray(len(longest))
         position, token = 0, longest[0]
         while token is not None:
             end = position + lengths[token]
-            if end not in dead_ends and (not chosen or compatible[chosen[-1], token]):
+            if not is_dead_end[end] and (not chosen or compatible[chosen[-1], token]):
                 chosen.append(token)
-                position, token = end, longest.get(end)
+                position, token = end, longest[end]
             elif (token := shorter[token]) is None:
-                dead_ends.add(position)
+                is_dead_end[position] = True
                 token = chosen.pop()
                 position -= lengths[token]
         return array("i", [self._ids[rank] for rank in chosen]).tobytes()
@@ -143,12 +147,8 @@ class Encoder:
         return _Memo(lambda pair: self._stay_apart(*pair, len(self._halves)))
 
     @cached_property
-    def _known_pieces(self) -> dict[str, bytes]:
-        return _Memo(self._backtrack)
-
-    @cached_property
-    def _words(self) -> dict[str, bytes]:
-        return _Memo(lambda word: self._encode_pieces(" " + word))
+    def _encoded(self) -> dict[str, bytes]:
+        return _Memo(self._encode_word)
 
 
 class Decoder:
