@@ -1,4 +1,4 @@
-"""Column expressions that several corpus operators share."""
+"""Expressions and small steps that several corpus operators share."""
 
 from collections.abc import Callable
 
@@ -31,6 +31,15 @@ def unpack(packed: DataFrame, *results: str) -> DataFrame:
     return packed.select(*(F.col("row")[name].alias(name) for name in kept), *results)
 
 
+def join_by_struct(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """An inner join on a struct, after which a window over that struct needs no second shuffle.
+
+    Spark casts structs that differ only in which fields may be null, and then no longer knows
+    that the rows are partitioned by the key. So the cast is made beforehand.
+    """
+    return rows.withColumn(key, F.col(key).cast(other.schema[key].dataType)).join(other, key)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once, however often ``body`` mentions it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from housetide.llm.expressions import join_by_struct
 from housetide.sources.scratch import materialize
 
 
@@ -39,6 +40,6 @@ def line_up(rows: DataFrame, group: str, length: str, keys: Sequence[str], seed:
     )
     offset = F.col("offset") + F.sum(length).over(in_cell) - F.col(length)
     return Lineup(
-        drawn.join(starts, "cell").withColumn("offset", offset).drop("cell"),
+        join_by_struct(drawn, starts, "cell").withColumn("offset", offset).drop("cell"),
         cells.groupBy(F.col("cell.group").alias("group")).agg(F.sum("total").alias("total")),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from housetide.llm.arrays import sliced_udf
-from housetide.llm.expressions import pack, text_or_empty, unpack
+from housetide.llm.expressions import join_by_struct, pack, text_or_empty, unpack
 from housetide.llm.hamming import spanning_links
 from housetide.operators.components import connected_components
 from housetide.operators.joins import join_on
@@ -70,7 +70,7 @@ def drop_near_duplicates(
     leaders = _leaders(_components(members, max_distance)).selectExpr("leader AS key")
     keyed = pack(docs, key=_key(id_column, text_column))
     repeats = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
-    kept = keyed.join(leaders, "key", "left_semi").withColumn("copy", F.row_number().over(repeats))
+    kept = join_by_struct(keyed, leaders, "key").withColumn("copy", F.row_number().over(repeats))
     return unpack(kept.where("copy = 1"))
 
 

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from housetide.llm.arrays import raw_bytes, slices
 from housetide.llm.expressions import count_up_to, running, text_or_empty, word_count
+from housetide.llm.lineup import line_up
 from housetide.llm.sampling import within_bytes
 from tests.llm.documents import per_text
+from tests.support import executed_plan, settings, values
 
 
 def test_running_totals_of_arrays_of_every_length(spark):
@@ -46,3 +48,17 @@ def test_a_sample_stops_at_the_text_that_crosses_its_bound(spark):
     examples = spark.createDataFrame(rows, "text string, label string")
     sample = within_bytes(examples, F.col("label"), 45).collect()
     assert sorted(row.label for row in set(sample)) == ["a"] * 5 + ["b"] * 5
+
+
+def test_a_hot_group_is_lined_up_in_many_tasks_after_one_shuffle(spark):
+    rows = spark.range(500).selectExpr("id", "CAST(NULL AS STRING) AS team", "2 AS length")
+    apart = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, apart):
+        lineup = line_up(rows, "team", "length", ["id"], seed=0)
+        assert "Exchange" not in executed_plan(lineup.rows).partition("SortMergeJoin")[0]
+        offsets, tasks = zip(*values(lineup.rows.select("offset", F.spark_partition_id())))
+    assert offsets == tuple(range(0, 1000, 2)) and len(set(tasks)) > 4
+    assert values(lineup.totals) == [(None, 1000)]

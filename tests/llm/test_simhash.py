@@ -18,7 +18,7 @@ from tests.llm.documents import (
     prose,
     with_clashing_columns,
 )
-from tests.support import values
+from tests.support import executed_plan, settings, values
 
 
 def wandering_values(count, seed):
@@ -74,11 +74,14 @@ def test_odd_rows_are_grouped_as_by_brute_force(spark):
     assert Counter(unsigned) == Counter(expected_groups(ODD_ROWS))
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays_after_one_shuffle_of_the_texts(spark):
     text = prose(7, 2000)
     copies = [(20, text + " end"), (None, text), *((21 + n, text.upper()) for n in range(30))]
     docs = with_clashing_columns(documents(spark, ODD_ROWS + copies))
-    kept = drop_near_duplicates(docs).collect()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        unique = drop_near_duplicates(docs)
+        assert "Exchange" not in executed_plan(unique).partition("SortMergeJoin")[0]
+    kept = unique.collect()
     ids = [1, None, None, 4, 4, 5, 20, -(2**63), 2**63 - 1]
     assert Counter(row.doc_id for row in kept) == Counter(ids)
     assert list(kept[0].asDict()) == docs.columns and keeps_clashing_columns(kept)
