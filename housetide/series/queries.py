@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from housetide.series import episodes, growth, regimes, seasons, smoothing
+from housetide.series import episodes, growth, leads, regimes, seasons, smoothing
 from housetide.series.weekly import weekly_prices
 from housetide.sources.inputs import Inputs
 
@@ -57,5 +57,10 @@ def market_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return regimes.turning_points(Inputs(spark, data_dir).lake())
 
 
+def leading_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each metric's yearly change correlates with that of sale prices 0 to 52 weeks later."""
+    return leads.lead_correlations(Inputs(spark, data_dir).lake())
+
+
 def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_prices(Inputs(spark, data_dir).lake())
