@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from housetide.dashboard import selections, summaries, trends
+from housetide.dashboard import panels, selections, summaries, trends
 from housetide.plans.layers import price_report_rows
+from housetide.plans.marts import PRICE_REPORT
 from housetide.sources.inputs import Inputs
 from housetide.sources.scratch import materialize
+from housetide.sources.warehouse import Warehouse
 
 
 def state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +56,13 @@ def drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
     return selections.selected_rows(price_report_rows(spark, data_dir), saved)
 
 
+def serve_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the report once, then give each saved selection its rankings and trend lines."""
+    warehouse = Warehouse.for_one_run(spark)
+    warehouse.replace(PRICE_REPORT, price_report_rows(spark, data_dir))
+    return panels.serve_saved(warehouse, Inputs(spark, data_dir).selections())
+
+
 def compare_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first three metros of each saved selection side by side, week by week."""
     saved = Inputs(spark, data_dir).selections()
