@@ -23,16 +23,19 @@ from housetide.jobs.publish import (
 )
 from housetide.jobs.refresh import LAKE, refresh
 from housetide.jobs.upsert import open_revised_table, revised_as_of, upsert
+from housetide.jobs.withdrawal import withdraw
 from housetide.operators.relations import row_counts, stack
 from housetide.plans import marts
 from housetide.plans.reports import PRICE_METRICS, price_report
 from housetide.plans.star import star_of_feed
+from housetide.schema import DELIVERY_SCHEMA, FEED_COLUMNS
 from housetide.sources.deliveries import latest_delivery
 from housetide.sources.inputs import Inputs
 from housetide.sources.lake import Lake
 from housetide.sources.scratch import materialize, run_folder
 from housetide.sources.snapshot import read_snapshot
 from housetide.sources.warehouse import Warehouse
+from housetide.streaming.arrivals import append_arrivals
 
 # As many files as half a year of weekly appends leaves at the least.
 _SMALL_FILES = 26
@@ -160,6 +163,17 @@ def report_as_of(
     return price_report(star_of_feed(feed, inputs.states(), PRICE_METRICS))
 
 
+def rollback_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake after loading all deliveries and withdrawing the second, with each row's origin."""
+    inputs = Inputs(spark, data_dir)
+    lake, deliveries = inputs.growable_lake(), inputs.deliveries()
+    append_arrivals(deliveries, lake)
+    times = deliveries.select("delivered_at").distinct().orderBy("delivered_at")
+    if second := times.offset(1).first():
+        withdraw(lake, deliveries, second.delivered_at, run_folder(spark, "quarantine"))
+    return lake.read(DELIVERY_SCHEMA).select(*FEED_COLUMNS, "delivered_at")
+
+
 def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts per month around compacting the lake from many small files."""
     rows = Inputs(spark, data_dir).lake()

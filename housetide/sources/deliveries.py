@@ -1,17 +1,23 @@
 """Typed deliveries as Parquet, one folder each, and such folders as a stream."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from housetide.schema import DELIVERY_SCHEMA
+from housetide.functions.dates import clock_value
+from housetide.schema import DELIVERY_SCHEMA, LAKE_KEY
+from housetide.sources.lake import Lake
 from housetide.sources.scratch import write_table
 from housetide.sources.storage import Storage
 
 log = logging.getLogger(__name__)
 
 _FOLDER = "delivery"
+# The hidden folder of a lake that has an empty file for each withdrawn delivery, named by its time.
+_WITHDRAWN = "_withdrawn"
+_TIME_AS_NAME = "%Y%m%dT%H%M%S.%f"
 
 
 def latest_delivery(deliveries: DataFrame) -> DataFrame:
@@ -24,6 +30,26 @@ def earlier_deliveries(deliveries: DataFrame) -> DataFrame:
     return deliveries.where(F.col("delivered_at") < _latest_time(deliveries))
 
 
+def first_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Each key with the earliest ``delivered_at`` among its rows."""
+    return deliveries.groupBy(*LAKE_KEY).agg(F.min("delivered_at").alias("delivered_at"))
+
+
+def mark_withdrawn(lake: Lake, delivered_at: datetime) -> None:
+    """Record that a delivery must not enter the lake again."""
+    storage = Storage(lake.spark, lake.location)
+    mark = f"{lake.location}/{_WITHDRAWN}/{delivered_at:{_TIME_AS_NAME}}"
+    if not storage.exists(mark):
+        storage.write_text(mark)
+
+
+def not_withdrawn(deliveries: DataFrame, lake: Lake) -> DataFrame:
+    """The rows of all deliveries but those that were withdrawn from the lake."""
+    marks = Storage(lake.spark, lake.location).glob(f"{lake.location}/{_WITHDRAWN}/[0-9]*")
+    moments = [clock_value(datetime.strptime(mark.name, _TIME_AS_NAME)) for mark in marks]
+    return deliveries.where(~F.col("delivered_at").isin(moments)) if moments else deliveries
+
+
 def land_deliveries(deliveries: DataFrame, landing: str) -> None:
     """Give each delivery a folder below ``landing``.
 
@@ -50,6 +76,11 @@ def land_deliveries(deliveries: DataFrame, landing: str) -> None:
     incoming.discard()
 
 
+def read_deliveries(spark: SparkSession, landing: str) -> DataFrame:
+    """All deliveries that are kept below a landing folder."""
+    return spark.read.schema(DELIVERY_SCHEMA).parquet(landing, recursiveFileLookup=True)
+
+
 def stream_deliveries(spark: SparkSession, landing: str) -> DataFrame:
     """The files that appear below a landing folder, as a stream with the declared schema."""
     return spark.readStream.schema(DELIVERY_SCHEMA).parquet(landing, recursiveFileLookup=True)

@@ -1,12 +1,14 @@
 """The append-only Parquet lake of feed rows."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import NamedTuple
+from urllib.parse import unquote
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from housetide.schema import FEED_COLUMNS, FEED_SCHEMA, FEED_TYPES, KEY_SCHEMA, LAKE_KEY
@@ -18,6 +20,7 @@ log = logging.getLogger(__name__)
 
 _STAGE_PREFIX = "_append-"
 _SEAL = "_SEALED"
+_REPLACED = "_replaced"
 # An object store moves a file by copying it, which is slow one at a time.
 _MOVES_AT_ONCE = 16
 # For each type in the key, a value that sorts after those of any real row.
@@ -94,6 +97,21 @@ class Lake:
         reader = self._reader().schema(FEED_SCHEMA)
         return reader.parquet(self.location, pathGlobFilter=f"{append.append_id}-*")
 
+    def files_with(self, condition: Column, schema: str = FEED_SCHEMA) -> list[str]:
+        """The names of the files that hold a matching row; raises if the archive holds one."""
+        paths = self.read(schema).where(condition).select("_metadata.file_path").distinct()
+        own_folder, names = self._storage.qualified(self.location), []
+        for (path,) in paths.collect():
+            folder, _, name = unquote(path).rpartition("/")
+            if Storage(self.spark, folder).qualified(folder) != own_folder:
+                raise PermissionError(f"{path} is only read; it is no file of {self.location}")
+            names.append(name)
+        return sorted(names)
+
+    def read_files(self, names: Sequence[str], schema: str = FEED_SCHEMA) -> DataFrame:
+        """All rows of the named files."""
+        return self._reader().schema(schema).parquet(*(f"{self.location}/{name}" for name in names))
+
     @contextmanager
     def writing(self) -> Iterator[None]:
         """Be the lake's only writer for the length of the block, starting from a whole lake."""
@@ -103,14 +121,16 @@ class Lake:
                 self._move_in(append_id)
             yield
 
-    def append(self, rows: DataFrame) -> Append:
+    def append(self, rows: DataFrame, replacing: Sequence[str] = ()) -> Append:
         """Add rows, one file per partition, or nothing if there are none. Call while ``writing``.
 
-        The rows are computed once and may depend on the lake itself.
+        The rows are computed once and may depend on the lake itself. The seal also covers the
+        files named in ``replacing``, which are set aside in the hidden ``_replaced`` and kept.
         """
         stage = self._storage.new_path(f"{self.location}/{_STAGE_PREFIX}")
         row_count = write_table(rows, f"{stage.path}/rows").count()
-        if row_count:
+        if row_count or replacing:
+            self._storage.write_text(f"{stage.path}/{_REPLACED}", "\n".join(replacing))
             self._storage.write_text(f"{stage.path}/{_SEAL}")
             self._move_in(stage.token)
         stage.discard()
@@ -119,7 +139,7 @@ class Lake:
 
     def _reader(self) -> DataFrameReader:
         if self._unfinished_appends():
-            raise UnreadableLakeError(f"an append to {self.location} is unfinished; ingest again")
+            raise UnreadableLakeError(f"an append to {self.location} is unfinished; run it again")
         return self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
 
     def _data_locations(self) -> list[str]:
@@ -140,6 +160,21 @@ class Lake:
         return [append_id for append_id in sealed if self._pending_moves(append_id)]
 
     def _pending_moves(self, append_id: str) -> dict[str, str]:
+        """The files that a sealed append has yet to move, and where each goes."""
+        return self._files_to_set_aside(append_id) | self._files_to_add(append_id)
+
+    def _files_to_set_aside(self, append_id: str) -> dict[str, str]:
+        """Each attempt takes new names, since a stopped move may have left a copy behind."""
+        listing = f"{self._stage(append_id)}/{_REPLACED}"
+        if not self._storage.exists(listing):
+            return {}
+        return {
+            f"{self.location}/{name}": f"{self.location}/{_REPLACED}/{uuid4().hex}-{name}"
+            for name in self._storage.read_text(listing).splitlines()
+            if self._storage.exists(f"{self.location}/{name}")
+        }
+
+    def _files_to_add(self, append_id: str) -> dict[str, str]:
         """Staged files and their places in the lake. An object store may leave a file in both."""
         staged = self._storage.glob(f"{self._stage(append_id)}/rows/part-*")
         moves = {file.path: f"{self.location}/{append_id}-{file.name}" for file in staged}
@@ -147,5 +182,7 @@ class Lake:
 
     def _move_in(self, append_id: str) -> None:
         moves = self._pending_moves(append_id)
+        for folder in {target.rpartition("/")[0] for target in moves.values()}:
+            self._storage.make_folder(folder)
         with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
             list(pool.map(self._storage.move, moves, moves.values()))

@@ -7,6 +7,7 @@ from housetide.functions.keys import all_present
 from housetide.jobs.ingest import unseen_rows
 from housetide.operators.joins import join_on
 from housetide.schema import DELIVERY_SCHEMA, KEY_SCHEMA, LAKE_KEY
+from housetide.sources.deliveries import first_deliveries, not_withdrawn
 from housetide.sources.lake import Lake
 from housetide.sources.merge_table import MergeTable
 from housetide.sources.scratch import materialize
@@ -17,20 +18,22 @@ ON_TIME_DAYS = 7
 LATE_DAYS = 56
 
 
-def load_arrivals(deliveries: DataFrame, location: str, lake: Lake) -> DataFrame:
-    """Append each unseen key with the rows of its first delivery; return all rows so appended.
+def append_arrivals(deliveries: DataFrame, lake: Lake) -> None:
+    """Append each unseen key with the rows of its first delivery that was not withdrawn.
 
     The lake's new files also hold ``delivered_at``, which readers of the feed's schema ignore.
     A replayed batch finds its keys in the lake and adds nothing.
     """
+    with lake.writing():
+        rows = not_withdrawn(deliveries, lake)
+        unseen = _unseen_keys(rows, lake.read())
+        added = join_on(rows, unseen, [*LAKE_KEY, "delivered_at"], "left_semi")
+        lake.append(added.hint("rebalance"))
 
-    def append_new(rows: DataFrame, _batch: int) -> None:
-        with lake.writing():
-            unseen = _unseen_keys(rows, lake.read())
-            added = join_on(rows, unseen, [*LAKE_KEY, "delivered_at"], "left_semi")
-            lake.append(added.hint("rebalance"))
 
-    drain(deliveries, location, append_new)
+def load_arrivals(deliveries: DataFrame, location: str, lake: Lake) -> DataFrame:
+    """Apply ``append_arrivals`` to each batch of a stream; return all rows so appended."""
+    drain(deliveries, location, lambda rows, _batch: append_arrivals(rows, lake))
     without_archive = Lake(lake.spark, lake.location)
     return without_archive.read(DELIVERY_SCHEMA).where(all_present("delivered_at"))
 
@@ -46,7 +49,7 @@ def monitor_lateness(deliveries: DataFrame, location: str, lake_rows: DataFrame)
 
     def record(keys: DataFrame, batch: int) -> None:
         unseen = materialize(_unseen_keys(keys, lake_rows))
-        first_seen.merge(unseen, _first_deliveries, batch)
+        first_seen.merge(unseen, first_deliveries, batch)
 
     keyed = deliveries.where(all_present(*LAKE_KEY))
     drain(keyed.select(*LAKE_KEY, "delivered_at"), location, record)
@@ -61,8 +64,4 @@ def monitor_lateness(deliveries: DataFrame, location: str, lake_rows: DataFrame)
 
 def _unseen_keys(rows: DataFrame, lake_rows: DataFrame) -> DataFrame:
     """The delivered keys that the lake lacks, with their first delivery."""
-    return unseen_rows(_first_deliveries(rows), lake_rows)
-
-
-def _first_deliveries(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*LAKE_KEY).agg(F.min("delivered_at").alias("delivered_at"))
+    return unseen_rows(first_deliveries(rows), lake_rows)
