@@ -5,9 +5,10 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from housetide.catalog import named_queries
+from housetide.dashboard.panels import serve, serve_saved
 from housetide.dashboard.selections import narrowed
 from housetide.dashboard.views import dashboard_views
 from housetide.functions.dates import clock_value
@@ -16,10 +17,12 @@ from housetide.jobs.compaction import compact
 from housetide.jobs.ingest import ingest
 from housetide.jobs.publish import CONSOLIDATED, publish
 from housetide.jobs.refresh import refresh
+from housetide.jobs.withdrawal import withdraw
 from housetide.plans.marts import PRICE_REPORT
 from housetide.quality.lines import validate_lines
 from housetide.session import start_session
-from housetide.sources.deliveries import land_deliveries, stream_deliveries
+from housetide.sources.deliveries import land_deliveries, read_deliveries, stream_deliveries
+from housetide.sources.inputs import SELECTION_SCHEMA
 from housetide.sources.lake import Lake, UnreadableLakeError
 from housetide.sources.lock import LocationBusyError
 from housetide.sources.merge_table import MergeTable
@@ -42,7 +45,7 @@ _OPTIONS = {
     "table": {"default": CONSOLIDATED, "help": "the name of the consolidated table"},
     "states": {"help": "the list of states, as a CSV file with a header; the US's by default"},
     "reload-null-keys": {"action": "store_true", "help": "always append rows with a null key part"},
-    "quarantine": {"required": True, "help": "a new folder for the faulty lines"},
+    "quarantine": {"required": True, "help": "the folder for faulty lines or withdrawn rows"},
     "accepted": {"required": True, "help": "a new folder for the other lines, as typed rows"},
     "data-dir": {"required": True, "help": "the folder of input tables"},
     "output": {"help": "a new folder for the result as Parquet; without it, rows are shown"},
@@ -50,12 +53,21 @@ _OPTIONS = {
     "metro": {"action": "append", "default": [], "help": "a metro's name; may be repeated"},
     "since": {"type": date.fromisoformat, "help": "the first day on which a week may begin"},
     "until": {"type": date.fromisoformat, "help": "the last day on which a week may begin"},
+    "saved": {"help": "a Parquet table of saved selections, to answer all of them"},
     "top": {"type": int, "default": 10, "help": "the length of each ranking"},
     "location": {"required": True, "help": "the folder of a table that takes upserts"},
 }
 _LAKE = ("lake", "archive")
 _WAREHOUSE = ("warehouse", "database")
+_SELECTION = ("state", "metro", "since", "until")
 _ROWS_SHOWN = 60
+_REFUSALS = (
+    LocationBusyError,
+    UnreadableLakeError,
+    FileExistsError,
+    FileNotFoundError,
+    PermissionError,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -69,7 +81,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("housetide").setLevel(logging.INFO)
     try:
         options.run(SparkSession.getActiveSession() or start_session(), options)
-    except (LocationBusyError, UnreadableLakeError, FileExistsError, FileNotFoundError) as error:
+    except _REFUSALS as error:
         raise SystemExit(f"housetide: {error}") from error
 
 
@@ -91,10 +103,12 @@ def _parser() -> argparse.ArgumentParser:
     add("validate", _validate, "snapshot", "quarantine", "accepted")
     add("deliver", _deliver, "snapshot", "landing", "at")
     add("arrivals", _arrivals, "landing", "progress", *_LAKE)
+    add("withdraw", _withdraw, *_LAKE, "landing", "at", "quarantine")
     add("compact", _compact, *_LAKE, "target")
     add("fold", _fold, "location")
     add("superseded", _superseded, *_WAREHOUSE)
-    add("dashboard", _dashboard, *_WAREHOUSE, "state", "metro", "since", "until", "top", "output")
+    add("dashboard", _dashboard, *_WAREHOUSE, *_SELECTION, "top", "output")
+    add("panels", _panels, *_WAREHOUSE, *_SELECTION, "saved", "output")
     query = add("query", _query, "data-dir", "output")
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
     commands.add_parser("list", help="List the named queries.")
@@ -141,6 +155,12 @@ def _arrivals(spark: SparkSession, options: argparse.Namespace) -> None:
     load_arrivals(deliveries, options.progress, _lake(spark, options))
 
 
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take a delivery back out of the lake, and fill its keys from later ones."""
+    kept = read_deliveries(spark, options.landing)
+    withdraw(_lake(spark, options), kept, options.at, options.quarantine)
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy the lake into fewer files, without exact copies of rows."""
     compact(_lake(spark, options), Lake(spark, options.target))
@@ -170,11 +190,27 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
             rows.show(_ROWS_SHOWN, truncate=False)
 
 
+def _panels(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Give the dashboard's panels as one table, for one selection or for all saved ones."""
+    chosen = [getattr(options, name) for name in _SELECTION]
+    if options.saved and any(chosen):
+        raise SystemExit("housetide: give either --saved, or states, metros and dates")
+    warehouse = _warehouse(spark, options)
+    if options.saved:
+        rows = serve_saved(warehouse, spark.read.schema(SELECTION_SCHEMA).parquet(options.saved))
+    else:
+        rows = serve(warehouse, *chosen)
+    _store_or_show(rows, options.output)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query on a folder of input tables."""
-    rows = named_queries()[options.name](spark, options.data_dir)
-    if options.output:
-        rows.write.parquet(options.output)
+    _store_or_show(named_queries()[options.name](spark, options.data_dir), options.output)
+
+
+def _store_or_show(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
     else:
         rows.show()
 
