@@ -10,6 +10,7 @@ from housetide.plans.reports import MEASURES
 
 _LISTS_REGIONS = "coalesce(array_size(region_names), 0) > 0"
 _LISTS_STATES = "coalesce(array_size(state_names), 0) > 0"
+_SALTS = 64
 
 
 def narrowed(
@@ -74,6 +75,8 @@ def _matches(report: DataFrame, selections: DataFrame) -> DataFrame:
 
     A selection is filed under its narrowest condition: each of its metros, else each of its
     states, else ``all``. A report row looks under its own metro, its own state and ``all``.
+    Those headings are few and uneven, so a salt splits each, for when the selections are too many
+    to broadcast.
     """
     filed_under = F.expr(f"""
         CASE WHEN {_LISTS_REGIONS} THEN transform(region_names, name -> 'metro ' || name)
@@ -81,9 +84,12 @@ def _matches(report: DataFrame, selections: DataFrame) -> DataFrame:
              ELSE array('all') END
     """)
     looks_under = F.expr("array('metro ' || region_name, 'state ' || state_name, 'all')")
+    filed = selections.withColumn("heading", F.explode(F.array_distinct(filed_under)))
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
     return (
-        report.withColumn("heading", F.explode(looks_under))
-        .join(selections.withColumn("heading", F.explode(F.array_distinct(filed_under))), "heading")
+        report.withColumn("salt", F.pmod(F.hash("region_name", "period_begin"), _SALTS))
+        .withColumn("heading", F.explode(looks_under))
+        .join(filed.withColumn("salt", every_salt), ["heading", "salt"])
         .where(f"NOT {_LISTS_STATES} OR array_contains(state_names, state_name)")
         .where("date_from IS NULL OR to_date(period_begin) >= date_from")
         .where("date_to IS NULL OR to_date(period_begin) <= date_to")
