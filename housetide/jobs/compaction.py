@@ -2,6 +2,8 @@
 
 from pyspark.sql import functions as F
 
+from housetide.schema import DELIVERY_SCHEMA, FEED_COLUMNS
+from housetide.sources.deliveries import mark_withdrawn, withdrawn_times
 from housetide.sources.lake import Append, Lake
 from housetide.sources.sizing import files_for
 
@@ -11,12 +13,19 @@ def compact(lake: Lake, target: Lake) -> Append:
 
     The old lake is never changed, so readers keep using it until they are pointed at the new one.
     Each file holds a sorted range of periods and regions, so a scan of some periods skips the rest.
+
+    Withdrawals carry over, and deliveries can still be withdrawn: a row keeps the earliest
+    ``delivered_at`` of its copies, or none if one of them came without a delivery.
     """
     with lake.writing(), target.writing():
         if not target.is_empty():
             raise FileExistsError(f"{target.location} already holds a lake")
-        rows = lake.read()
+        for delivered_at in withdrawn_times(lake):
+            mark_withdrawn(target, delivered_at)
+        rows = lake.read(DELIVERY_SCHEMA)
+        origin = "IF(every(delivered_at IS NOT NULL), min(delivered_at), NULL) AS delivered_at"
+        distinct = rows.groupBy(*FEED_COLUMNS).agg(F.expr(origin))
         # The hash lets a region with more rows in a period than fit a file span several.
-        order = ("period_begin", "region_id", F.xxhash64(*rows.columns))
-        ranged = rows.distinct().repartitionByRange(files_for(rows.count()), *order)
+        order = ("period_begin", "region_id", F.xxhash64(*FEED_COLUMNS))
+        ranged = distinct.repartitionByRange(files_for(rows.count()), *order)
         return target.append(ranged.sortWithinPartitions(*order[:2]))

@@ -29,7 +29,7 @@ def withdraw(lake: Lake, deliveries: DataFrame, delivered_at: datetime, quaranti
     replayed stream nor another withdrawal brings the delivery back.
 
     Every step can be repeated: run a stopped withdrawal again, and a finished one changes nothing.
-    Only rows that carry their ``delivered_at`` are found, which those of a compacted lake do not.
+    Only rows that carry their ``delivered_at`` are found, as those of ``append_arrivals`` do.
     """
     moment = clock_value(delivered_at)
     is_bad = F.col("delivered_at").eqNullSafe(moment)

@@ -43,10 +43,15 @@ def mark_withdrawn(lake: Lake, delivered_at: datetime) -> None:
         storage.write_text(mark)
 
 
+def withdrawn_times(lake: Lake) -> list[datetime]:
+    """The ``delivered_at`` of each delivery that was withdrawn from the lake."""
+    marks = Storage(lake.spark, lake.location).glob(f"{lake.location}/{_WITHDRAWN}/[0-9]*")
+    return [datetime.strptime(mark.name, _TIME_AS_NAME) for mark in marks]
+
+
 def not_withdrawn(deliveries: DataFrame, lake: Lake) -> DataFrame:
     """The rows of all deliveries but those that were withdrawn from the lake."""
-    marks = Storage(lake.spark, lake.location).glob(f"{lake.location}/{_WITHDRAWN}/[0-9]*")
-    moments = [clock_value(datetime.strptime(mark.name, _TIME_AS_NAME)) for mark in marks]
+    moments = list(map(clock_value, withdrawn_times(lake)))
     return deliveries.where(~F.col("delivered_at").isin(moments)) if moments else deliveries
 
 

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from housetide.cli import main
+from housetide.jobs.compaction import compact
 from housetide.jobs.withdrawal import withdraw
 from housetide.sources.deliveries import land_deliveries, read_deliveries
 from housetide.sources.lake import Lake, UnreadableLakeError
@@ -100,6 +101,14 @@ def test_a_withdrawn_delivery_neither_fills_keys_nor_loads_again(lake, kept, tmp
     assert prices(lake.read()) == [0, 0, 1, 32, 34]
 
 
+def test_compaction_keeps_withdrawals_and_the_origins_of_rows(spark, lake, kept, tmp_path):
+    compacted = Lake(spark, f"{tmp_path}/compacted")
+    withdraw(lake, kept, delivery_time(2), f"{tmp_path}/quarantine")
+    compact(lake, compacted)
+    withdraw(compacted, kept, delivery_time(1), f"{tmp_path}/quarantine")
+    assert prices(compacted.read()) == [0, 1, 32, 34]
+
+
 def test_withdrawing_the_only_delivery_leaves_no_rows(spark, tmp_path):
     lake, only = Lake(spark, f"{tmp_path}/lake"), deliveries(spark, [delivered(0)])
     append_arrivals(only, lake)
