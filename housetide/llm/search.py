@@ -22,8 +22,10 @@ _LARGEST_SQUARED_NORM = float(1 << 62)
 _NO_SCORE = np.iinfo(np.int64).min
 # Distances are floats. Bounds are loosened by this share, far more than rounding can move them.
 _SLACK = 1e-9
+# Below this norm every partial sum of an inner product is an integer that 32-bit floats hold.
+_SMALL_NORM = 1 << 12
 _PAIRS_AT_ONCE = 1 << 16
-_CANDIDATES_PER_STEP = 256
+_FIRST_STEP = 64
 
 
 def quantize(vector: Column | str, scale: float) -> Column:
@@ -126,28 +128,38 @@ def search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> tuple[pa.Tab
 
 
 class _Block:
-    """Rows of a pivot table as arrays. ``distances`` has a row per pivot; the first holds norms."""
+    """Rows of a pivot table as arrays. ``distances`` has a row per pivot; the first holds norms.
+
+    Small vectors are kept as 32-bit floats, which are faster. Their products stay exact, also with
+    those of a block of integers, which NumPy computes in doubles.
+    """
 
     def __init__(self, table: pa.Table):
         vectors, distances = (table[name].combine_chunks() for name in ("vector", "distances"))
         self.keys, self.ids = table["row_key"].to_numpy(), table["vec_id"].to_numpy()
-        self.vectors = _matrix(vectors, len(vectors[0]))
         self.distances = np.ascontiguousarray(_matrix(distances, len(distances[0])).T)
+        exact_type = np.float32 if self.distances[0].max() < _SMALL_NORM else np.int64
+        self.vectors = _matrix(vectors, len(vectors[0])).astype(exact_type, copy=False)
 
 
 def _scores_in_bound_order(asked: _Block, others: _Block, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The scores of the pairs that no bound eliminates, and each query's k-th best."""
+    """The scores of the pairs that no bound eliminates, and each query's k-th best.
+
+    Steps grow by half, so a search that can stop early does, and one that cannot takes few steps.
+    """
     bounds = _score_bounds(asked.distances, others.distances)
     order = np.argsort(-bounds, axis=1)
     scores = np.full(bounds.shape, _NO_SCORE)
     best = np.full((len(bounds), k), _NO_SCORE)
-    active = np.arange(len(bounds))
-    for start in range(0, order.shape[1], _CANDIDATES_PER_STEP):
+    active, end = np.arange(len(bounds)), 0
+    while end < order.shape[1]:
+        start, end = end, end + end // 2 + _FIRST_STEP
         active = active[bounds[active, order[active, start]] >= best[active, 0]]
         if not len(active):
             break
-        columns = order[active, start : start + _CANDIDATES_PER_STEP]
-        new = np.einsum("qcd,qd->qc", others.vectors[columns], asked.vectors[active])
+        columns = order[active, start:end]
+        products = others.vectors.take(columns, axis=0) @ asked.vectors[active, :, None]
+        new = products[..., 0].astype(np.int64)
         new[others.ids[columns] == asked.ids[active, None]] = _NO_SCORE
         scores[active[:, None], columns] = new
         best[active] = np.partition(np.hstack([best[active], new]), -k, axis=1)[:, -k:]

@@ -32,6 +32,21 @@ def test_bounds_spare_most_pairs_in_few_dimensions_and_lose_none(spark, scale):
     assert scored < 0.2 * 30 * 3000
 
 
+@pytest.mark.parametrize(
+    ("query_size", "candidate_size"),
+    [(2047, 2047), (2100, 2100), (2047, 10**9), (10**9, 2047), (10**9, 10**9)],
+)
+def test_scores_stay_exact_where_floats_would_round(spark, query_size, candidate_size):
+    chance = random.Random(2)
+    sizes = [query_size, *[candidate_size] * 40]
+    rows = list(enumerate([size - chance.randrange(9) for _ in range(4)] for size in sizes))
+    table = pivot_table(spark.createDataFrame(rows, VECTORS), F.col("embedding"))
+    indexed = table.toArrow().sort_by("vec_id")
+    found, _ = search_tile(indexed[:1], indexed[1:], k=40)
+    expected = [(query, *match) for query, _, *match in plain.top_products(rows, every=100, k=40)]
+    assert sorted(tuple(row.values())[1:] for row in found.to_pylist()) == sorted(expected)
+
+
 def test_odd_vectors_have_defined_results(spark):
     usable = [(0, [1.0, -0.1]), (1, [2.0]), (1, [2.0]), (2, []), (3, [-1.0, 1.0])]
     unusable = [None, [1.0, None], [math.nan, 1.0], [math.inf], [-math.inf], [1e30], [2e9, 2e9]]
