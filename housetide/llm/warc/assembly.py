@@ -30,19 +30,23 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     )
     kind = F.col("record.record_type")
     responses = nested.where(kind.isin(*_RESPONSE_TYPES))
-    members = responses.select(_own_and_named().alias("member"), F.col("id").alias("found"))
+    members = responses.select(_own_and_named().alias("member"), _capture(F.col("id"), stray=False))
     requests = _attach(nested.where(kind == "request"), members)
     members = members.union(requests.select("id", "found"))
     metadata = _attach(nested.where(kind == "metadata"), members)
 
     companions = (
         requests.union(metadata)
-        .groupBy(F.col("found").alias("capture_id"))
+        .groupBy("found.stray", "found.capture_id")
         .agg(_listed("request").alias("requests"), _listed("metadata").alias("metadata"))
     )
     captures = responses.selectExpr("id AS capture_id", "record AS response")
-    return captures.join(companions, "capture_id", "full").withColumns(
-        {name: F.coalesce(name, F.array()) for name in ("requests", "metadata")}
+    # A full join would say the same, but Spark cannot split its hot keys.
+    return (
+        join_on(captures, companions, ["capture_id"], "left")
+        .unionByName(companions.where("stray"), allowMissingColumns=True)
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("requests", "metadata")})
+        .drop("stray")
     )
 
 
@@ -65,12 +69,20 @@ def _own_and_named() -> Column:
     return F.explode(F.array_prepend("named", F.col("id")))
 
 
+def _capture(capture_id: Column, stray: bool) -> Column:
+    """A capture's id, and whether it lacks a response. Those that have one sort first."""
+    return F.struct(F.lit(stray).alias("stray"), capture_id.alias("capture_id")).alias("found")
+
+
 def _attach(records: DataFrame, members: DataFrame) -> DataFrame:
-    """Each record with the capture ``found`` for it, or else the lowest id it names, or its own."""
-    fallback = F.min(F.coalesce(F.array_min("named"), "id"))
+    """Each record with the capture ``found`` for it, or else the lowest id it names, or its own.
+
+    Each member is first reduced to one capture, so repeats on both sides do not multiply.
+    """
+    lowest = members.groupBy("member").agg(F.min("found").alias("found"))
+    fallback = _capture(F.min(F.coalesce(F.array_min("named"), "id")), stray=True)
     return (
-        records.withColumn("member", _own_and_named())
-        .join(members, "member", "left")
+        join_on(records.withColumn("member", _own_and_named()), lowest, ["member"], "left")
         .groupBy("id")
         .agg(F.coalesce(F.min("found"), fallback).alias("found"), F.first("record").alias("record"))
     )

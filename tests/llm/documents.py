@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for working columns, and one that needs quoting.
 CLASHING = ("row", "id", "item", "cell", "offset", "key", "copy", "label", "ends", "x", "a.b")
+# Settings under which a few thousand rows are planned as a large table would be.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+}
 
 
 def prose(seed: int, words: int = 60, letters: str = "aeinorst") -> str:

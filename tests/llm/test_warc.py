@@ -14,8 +14,8 @@ from pyspark.errors import AnalysisException, PythonException
 from housetide.llm.warc.assembly import assemble_captures, with_originals
 from housetide.llm.warc.reading import read_warc
 from housetide.llm.warc.writing import write_warc
-from tests.llm.documents import with_clashing_columns
-from tests.support import values
+from tests.llm.documents import AS_IF_LARGE, with_clashing_columns
+from tests.support import executed_plan, settings, values
 
 CAPTURES = (
     "capture_id long, url string, date timestamp, response_head string, request string, "
@@ -163,3 +163,13 @@ def test_links_count_in_either_direction_and_strays_are_kept(spark):
         ("lost", None, ["lost-request"], ["lost-note"]),
         ("stray", None, [], ["stray"]),
     ]
+
+
+def test_a_capture_repeated_very_often_is_neither_squared_nor_left_to_one_task(spark):
+    rows = [("a", "response", []), ("a-request", "request", ["a"]), ("a-note", "metadata", ["a"])]
+    records = spark.createDataFrame(rows * 20_000, RECORDS)
+    with settings(spark, AS_IF_LARGE):
+        captures = assemble_captures(records)
+        assert executed_plan(captures).count("SortMergeJoin(skew=true)") >= 3
+        found = captures.selectExpr("requests.record_id AS asked", "metadata.record_id AS noted")
+        assert values(found) == [(["a-request"], ["a-note"])] * 20_000
