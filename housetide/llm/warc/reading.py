@@ -1,9 +1,10 @@
-"""Reading compressed WARC files as one row per record."""
+"""Reading WARC files, compressed or plain, as one row per record."""
 
 import base64
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -38,7 +39,7 @@ Fields = list[tuple[str, str]]
 
 
 def read_warc(spark: SparkSession, location: str) -> DataFrame:
-    """The records of the ``.warc.gz`` files at a location, each file streamed by one task.
+    """The records of a location's ``.warc.gz`` and ``.warc`` files, each streamed by one task.
 
     The block of an HTTP record is split into ``http_head`` and ``payload``; any other block is all
     payload, and named fields are also parsed into ``fields``, with names in lower case.
@@ -46,19 +47,36 @@ def read_warc(spark: SparkSession, location: str) -> DataFrame:
     header claims. Absent headers are null, and empty files give no rows. A file that is cut off or
     is not an archive fails the job, so that no record is lost unnoticed.
     """
-    pieces = spark.read.text(location, lineSep=_BLANK_LINE.decode(), pathGlobFilter="*.warc.gz")
-    rows = pieces.selectExpr("CAST(value AS BINARY) AS piece", "_metadata.file_path AS file")
-    return rows.mapInArrow(_parse, from_arrow_schema(_RECORD))
+    compressed = _pieces(spark, location, "*.warc.gz", _BLANK_LINE)
+    # Spark splits a plain file anywhere, so a shuffle rejoins its parts. They are cut into lines,
+    # since two parts might not agree on where a run of blank lines is to be cut.
+    plain = _pieces(spark, location, "*.warc", b"\n").repartition("file")
+    rejoined = plain.sortWithinPartitions("file", "first_byte", "position")
+    return _records(compressed, _BLANK_LINE).union(_records(rejoined, b"\n"))
+
+
+def _pieces(spark: SparkSession, location: str, names: str, separator: bytes) -> DataFrame:
+    return spark.read.text(location, lineSep=separator.decode(), pathGlobFilter=names).selectExpr(
+        "CAST(value AS BINARY) AS piece",
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS first_byte",
+        "monotonically_increasing_id() AS position",
+    )
+
+
+def _records(pieces: DataFrame, separator: bytes) -> DataFrame:
+    parse = partial(_parse, separator)
+    return pieces.select("piece", "file").mapInArrow(parse, from_arrow_schema(_RECORD))
 
 
 @runs_in_tasks
-def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parse(separator: bytes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     framer = _Framer("")
     for file, pieces in _runs(batches):
         if file != framer.file:
             framer.close()
             framer = _Framer(file)
-        data = _BLANK_LINE.join([*pieces.to_pylist(), b""])
+        data = separator.join([*pieces.to_pylist(), b""])
         records = [_record(*framed) for framed in framer.feed(data)]
         yield pa.RecordBatch.from_pylist(records, _RECORD)
     framer.close()

@@ -119,6 +119,17 @@ def test_archives_of_other_writers_are_read(spark, tmp_path):
     assert (second.record_id, second.payload_bytes) == (None, 0)
 
 
+def test_plain_files_are_read_whole_however_spark_splits_them(spark, tmp_path):
+    chance = random.Random(1)
+    blocks = [bytes(chance.choices(b"\r\n\r\n\0\xffa", k=size)) for size in range(300)]
+    (tmp_path / "one.warc").write_bytes(b"".join(map(record, blocks[:100])))
+    (tmp_path / "two.warc").write_bytes(b"".join(map(record, blocks[100:200])))
+    (tmp_path / "three.warc.gz").write_bytes(gzip.compress(b"".join(map(record, blocks[200:]))))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "997"}):
+        found = read_warc(spark, str(tmp_path)).collect()
+    assert sorted(bytes(row.payload) for row in found) == sorted(blocks)
+
+
 @pytest.mark.parametrize(
     "damaged",
     [
