@@ -5,14 +5,15 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from housetide.llm.arrays import sliced_udf
-from housetide.llm.expressions import join_by_struct, pack, text_or_empty, unpack
+from housetide.llm.expressions import pack, text_or_empty, unpack
 from housetide.llm.hamming import spanning_links
 from housetide.operators.components import connected_components
 from housetide.operators.joins import join_on
+from housetide.operators.ranking import first_row
 from housetide.session import runs_in_tasks
 from housetide.sources.scratch import materialize
 
@@ -64,14 +65,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one whole row of each of the ``near_duplicate_groups``: that with the smallest id.
 
-    Among rows that tie on the id, hashes of the text and then of the whole row decide.
+    Among rows that tie on the id, hashes of the text and then of the whole row decide. Only those
+    rows are ranked, apart from the join, so that Spark can split a row that is repeated very often.
     """
     members = _members(docs, shingle_words, id_column, text_column)
     leaders = _leaders(_components(members, max_distance)).selectExpr("leader AS key")
+    counted = materialize(join_on(members, leaders, ["key"], "left_semi").groupBy("key").count())
     keyed = pack(docs, key=_key(id_column, text_column))
-    repeats = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
-    kept = join_by_struct(keyed, leaders, "key").withColumn("copy", F.row_number().over(repeats))
-    return unpack(kept.where("copy = 1"))
+    single = join_on(keyed, counted.where("count = 1"), ["key"], "left_semi")
+    repeated = join_on(keyed, materialize(counted.where("count > 1")), ["key"], "left_semi")
+    return unpack(single.union(first_row(repeated, ["key"], ["xxhash64(CAST(row AS STRING))"])))
 
 
 def _key(id_column: str, text_column: str) -> Column:

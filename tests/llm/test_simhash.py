@@ -11,6 +11,7 @@ from housetide.llm.queries import near_duplicates
 from housetide.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 from tests.llm import plain
 from tests.llm.documents import (
+    AS_IF_LARGE,
     ODD_ROWS,
     documents,
     keeps_clashing_columns,
@@ -87,6 +88,14 @@ def test_exactly_one_row_of_each_group_stays_after_one_shuffle_of_the_texts(spar
     assert list(kept[0].asDict()) == docs.columns and keeps_clashing_columns(kept)
 
 
+def test_a_row_repeated_very_often_is_spread_over_tasks_and_stays_once(spark):
+    rows = [(number, prose(number)) for number in range(20)]
+    with settings(spark, AS_IF_LARGE):
+        unique = drop_near_duplicates(documents(spark, rows + rows[:1] * 5_000))
+        assert "SortMergeJoin(skew=true)" in executed_plan(unique)
+        assert values(unique, "doc_id", "text") == rows
+
+
 def test_no_rows_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
