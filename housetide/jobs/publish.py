@@ -23,6 +23,8 @@ MONTH = "period_month"
 
 # Beyond this many ranges a shuffle's blocks get too small, so each task writes several files.
 _MOST_RANGES = 20_000
+# Small months share a range until it holds about this many rows.
+_ROWS_WORTH_A_TASK = 200_000
 
 
 def publish(lake: Lake, warehouse: Warehouse, table: str = CONSOLIDATED) -> DataFrame:
@@ -85,15 +87,24 @@ def _clustered(rows: DataFrame) -> DataFrame:
     The input partition is the last range key, so a region that outgrows a file is spread over
     several, even if its rows are all alike.
     """
-    ranges = min(files_for(rows.count()), _MOST_RANGES)
     return (
         rows.withColumn("_input", F.spark_partition_id())
-        .repartitionByRange(ranges, MONTH, "region_name", "_input")
+        .repartitionByRange(_range_count(rows), MONTH, "region_name", "_input")
         .drop("_input")
         .sortWithinPartitions(MONTH, "region_name")
     )
 
 
+def _range_count(rows: DataFrame) -> int:
+    """About one range per month, and more where months outgrow a file.
+
+    No file spans months, so a task that took many would only sort more, not write larger files.
+    """
+    row_count, months = rows.select(F.count("*"), F.count_distinct(MONTH)).first()
+    by_month = min(months, row_count // _ROWS_WORTH_A_TASK)
+    return min(max(files_for(row_count), by_month), _MOST_RANGES)
+
+
 def _months_of(rows: DataFrame) -> set[date | None]:
     return {row[MONTH] for row in rows.select(MONTH).distinct().collect()}
 

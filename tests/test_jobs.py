@@ -129,6 +129,20 @@ def test_published_files_cover_separate_ranges_of_names(spark, tmp_path, warehou
     assert sum(names, []) == sorted(row["region_name"] for row in rows)
 
 
+def test_publishing_spreads_many_months_over_as_many_tasks(spark, tmp_path, warehouse):
+    months, rows_per_month = 12, 200_000
+    regions = spark.range(months * rows_per_month).selectExpr(
+        f"make_timestamp_ntz(2024, id % {months} + 1, 1, 0, 0, 0) AS period_begin",
+        "concat('Town ', id % 997, ', TX') AS region_name",
+    )
+    lake = Lake(spark, str(tmp_path / "lake"))
+    regions.unionByName(feed(spark, []), allowMissingColumns=True).write.parquet(lake.location)
+    task = F.substring_index("_metadata.file_name", "-", 2)
+    written = values(publish(lake, warehouse).groupBy(task).count(), "count")
+    assert len(written) == months
+    assert sum(count for (count,) in written) == months * rows_per_month
+
+
 def test_a_truncated_download_loads_nothing(spark, tmp_path):
     # A download that broke off, made up for the test.
     snapshot = Path(write_snapshot(tmp_path / "week.gz", map(feed_row, range(500))))
