@@ -50,13 +50,19 @@ def exact(column: str) -> Column:
     Spark's cast goes through text. Most figures are a whole number of billionths that a double
     holds exactly, and get the same decimal faster by arithmetic. From 10^15 on that text is not
     always the shortest, so the first of the 15, 16 and 17 digits that read back right is taken.
+
+    Whole millionths need no decimal arithmetic at all: as the microseconds of an interval, they
+    cast straight to the decimal of its seconds.
     """
+    is_short = f"abs({column}) < 4e6 AND rint({column} * 1e6) / 1e6 = {column}"
+    seconds = f"INTERVAL '0.000001' SECOND * bigint(rint({column} * 1e6))"
     is_simple = f"abs({column}) < 4e6 AND {_has_nine_places(column)}"
     billionths = f"CAST(bigint(rint({column} * 1e9)) AS decimal(28,0))"
     spellings = f"transform(array('%.14e', '%.15e', '%.16e'), f -> format_string(f, {column}))"
     shortest = f"filter({spellings}, spelling -> double(spelling) = {column})[0]"
     return F.expr(
-        f"CASE WHEN {is_simple} THEN {billionths} * 0.000000001BD "
+        f"CASE WHEN {is_short} THEN CAST({seconds} AS {EXACT}) "
+        f"WHEN {is_simple} THEN {billionths} * 0.000000001BD "
         f"WHEN abs({column}) >= 1e15 AND abs({column}) < double('inf') "
         f"THEN CAST({shortest} AS {EXACT}) ELSE CAST({column} AS {EXACT}) END"
     )
@@ -66,9 +72,11 @@ def nine_places(column: str) -> Column:
     """A double that compares and sorts exactly as its ``exact`` decimal does.
 
     It is half the size in a shuffle, and only the rare values with more than nine places pay for
-    a decimal conversion.
+    a decimal conversion. That stands in a lambda, which keeps Spark from fusing the conversions
+    of all metrics into one method too long for the JVM to compile.
     """
-    return F.expr(f"IF({_has_nine_places(column)}, {column}, double(CAST({column} AS {EXACT})))")
+    rounded = f"transform(array({column}), figure -> double(CAST(figure AS {EXACT})))[0]"
+    return F.expr(f"IF({column} IS NULL OR {_has_nine_places(column)}, {column}, {rounded})")
 
 
 def exact_mean(total: str, count: str) -> Column:

@@ -5,9 +5,12 @@ import re
 import pytest
 
 from housetide.catalog import named_queries
-from tests.support import executed_plan, settings
+from housetide.plans.cleaning import clean
+from tests.support import executed_plan, feed_row, lake_of, settings
 
 QUERIES = named_queries()
+# Bytes of code beyond which the JVM only interprets a method.
+LONGEST_COMPILED_METHOD = 8000
 
 
 def plan_of(spark, tables, name):
@@ -27,6 +30,16 @@ def test_the_price_report_prunes_and_thins_its_rows_before_shuffling(spark, samp
     assert "SortMergeJoin" not in plan
 
 
+def test_cleaning_makes_no_method_too_long_to_compile(spark, tmp_path, states, capsys):
+    lake = lake_of(spark, tmp_path, [feed_row()])
+    # Spark's default limit, and a plan whose code is generated before it runs.
+    fused = {"spark.sql.codegen.hugeMethodLimit": "65535", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, fused):
+        clean(lake.read(), states).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= LONGEST_COMPILED_METHOD
+
+
 def test_series_read_four_columns_and_aggregate_before_any_window(spark, sample_tables):
     plan = plan_of(spark, sample_tables, "price_moving_averages")
     assert "GreaterThan(median_sale_price,0.0)" in lake_scan(plan)
