@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from housetide.functions.dates import clock_value, month_of
-from housetide.jobs.ingest import new_rows, unseen_rows
-from housetide.operators.joins import with_keys_of
+from housetide.jobs.ingest import unseen_rows
+from housetide.operators.joins import keys_lacking, thinned_to, with_keys_of
 from housetide.schema import FEED_COLUMNS, LAKE_KEY
 from housetide.sources.lake import Lake
 from housetide.sources.scratch import materialize
@@ -48,9 +48,9 @@ def publish_new_rows(
     in_reach = _in_months(_months_of(with_month(delivered)))
     with lake.writing():
         lake.append(unseen_rows(delivered, with_month(lake.read()).where(in_reach)))
-        loaded = with_keys_of(with_month(lake.read()).where(in_reach), delivered, LAKE_KEY)
         stored = warehouse.table(table)
-        added = materialize(new_rows(loaded, stored.where(in_reach)))
+        unpublished = materialize(keys_lacking(delivered, stored.where(in_reach), LAKE_KEY))
+        added = materialize(_fetch(with_month(lake.read()).where(in_reach), unpublished))
         if months := _months_of(added):
             rewritten = stored.where(_in_months(months)).unionByName(added)
             warehouse.replace_partitions(table, _clustered(rewritten), MONTH)
@@ -81,6 +81,19 @@ def with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn(MONTH, month_of("period_begin"))
 
 
+def _fetch(lake_rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The lake rows with the given keys; of files that hold none, only the keys are read.
+
+    A few late rows put every month in a delivery's reach, so joining whole rows would shuffle
+    the whole lake, although those wanted usually lie in the few files of its last append.
+    """
+    path = F.col("_metadata.file_path")
+    found = thinned_to(lake_rows.select(*LAKE_KEY, path), keys, LAKE_KEY)
+    files = [row.file_path for row in found.select("file_path").distinct().collect()]
+    # Stored keys compress so well that Spark would broadcast millions of them.
+    return with_keys_of(lake_rows.where(path.isin(files)), keys.hint("merge"), LAKE_KEY)
+
+
 def _clustered(rows: DataFrame) -> DataFrame:
     """Give each file a narrow range of names within its month.
 

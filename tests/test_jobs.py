@@ -191,6 +191,35 @@ def test_new_rows_that_reached_only_the_lake_are_published_by_a_retry(spark, tmp
     assert lake.read().count() == warehouse.table(CONSOLIDATED).count() == 3
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_only_keys_are_read_from_lake_files_without_new_rows(
+    spark, tmp_path, warehouse, broadcast_limit
+):
+    folder = tmp_path / "weekly lake"
+    folder.mkdir()
+    history = pa.Table.from_pylist([feed_row(0, 1.0)], FEED)
+    pq.write_table(history, folder / "history.parquet")
+    lake = Lake(spark, str(folder))
+    publish(lake, warehouse)
+    # A price that fails whoever reads it, made up for the test.
+    price = FEED.get_field_index("median_sale_price")
+    unreadable = history.set_column(price, "median_sale_price", pa.array(["no number"]))
+    pq.write_table(unreadable, folder / "history.parquet")
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        publish_new_rows(feed(spark, [feed_row(0, 2.0), feed_row(1, 3.0)]), lake, warehouse)
+    assert values(warehouse.table(CONSOLIDATED), "median_sale_price") == [(1,), (3,)]
+
+
+def test_a_lake_file_gives_only_its_unpublished_rows_of_delivered_keys(spark, tmp_path, warehouse):
+    publish(lake_of(spark, tmp_path / "old", [feed_row(0, 1.0)]), warehouse)
+    unpublished = [feed_row(1, 2.0), *[feed_row(2, 3.0, region_id=None)] * 2]
+    lake = lake_of(spark, tmp_path / "new", [feed_row(0, 1.0), *unpublished])
+    delivery = [feed_row(0, 4.0), feed_row(2, 5.0, region_id=None), feed_row(3, 6.0)]
+    added = publish_new_rows(feed(spark, delivery), lake, warehouse)
+    assert values(added, "median_sale_price") == [(3,), (3,), (6,)]
+
+
 def test_no_report_is_built_on_a_failed_fact(spark, warehouse, states_csv):
     warehouse.replace(CONSOLIDATED, feed(spark, [feed_row(price=1e30)]))
     with pytest.raises(ArithmeticException):
